@@ -116,19 +116,33 @@ def _clear_composite(spark, root, start, end):
     s, e = ts_bounds(start, end)
     from ..operators.scenes import select_scenes
 
-    scenes = select_scenes(table(spark, root, "scene_catalog"), "optical_l2a", s, e, None)
+    scenes = select_scenes(table(spark, root, "scene_catalog"), None, s, e, None)
     px = selected_pixels(spark, root, scenes=scenes)
     q = link_quality(px, table(spark, root, "cloud_scores"))
     return comp.median_composite(q.select("scene_id", "px", "py", *BANDS), with_count=False)
 
 
-def urban_change(spark: SparkSession, root: str, period_a=("2021-01-01", "2021-02-01"),
-                 period_b=("2024-01-01", "2024-02-01"), iso3: str | None = None,
-                 out: str | None = None) -> DataFrame:
+def january_periods(spark: SparkSession, root: str) -> tuple[tuple[str, str], tuple[str, str]]:
+    """The earliest and the latest January that have scenes in the catalogue."""
+    years = [r[0] for r in table(spark, root, "scene_catalog").where(F.month("acquired") == 1)
+             .select(F.year("acquired")).distinct().orderBy(1).collect()]
+    if not years:
+        raise ValueError("the catalogue has no January scene")
+    a, b = years[0], years[-1]
+    return (f"{a}-01-01", f"{a}-02-01"), (f"{b}-01-01", f"{b}-02-01")
+
+
+def urban_change(spark: SparkSession, root: str, period_a=None, period_b=None,
+                 iso3: str | None = None, out: str | None = None) -> DataFrame:
     """Change / no-change classes from two stacked January composites.
 
-    The changed area in hectares is stored beside the classified pixels.
+    Without explicit periods, the earliest and the latest January with
+    scenes are compared.  The changed area in hectares is stored beside the
+    classified pixels.
     """
+    if period_a is None or period_b is None:
+        da, db = january_periods(spark, root)
+        period_a, period_b = period_a or da, period_b or db
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     grid = base(spark, root)
