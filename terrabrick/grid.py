@@ -79,6 +79,10 @@ BASE_LAYER_ID = "base_optical"
 
 
 def grid_rows(catalog: DataFrame, layer_id: str) -> list:
+    return list(_grid_rows(catalog, layer_id))
+
+
+def _grid_rows(catalog: DataFrame, layer_id: str) -> tuple:
     """Catalogue rows of one layer, NULL year first, then by year.
 
     The catalogue is a small, fixed-size manifest, so reading its rows on
@@ -95,7 +99,7 @@ def grid_rows(catalog: DataFrame, layer_id: str) -> list:
     )
     if not rows:
         raise KeyError(f"layer {layer_id!r} is not in the catalogue")
-    return rows
+    return tuple(rows)
 
 
 def grid_from_row(r) -> Grid:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.bands import BANDS, valid_reflectance
-from .sizing import broadcast_if_small
+from .sizing import broadcast_if_small, small_key_list
 
 PIXEL_KEY = ("scene_id", "px", "py")
 
@@ -22,9 +22,16 @@ def clean_bands(px: DataFrame, bands=BANDS) -> DataFrame:
 
 
 def pixels_of_scenes(px: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Pixel rows of the given scenes (semi-join on a size-checked scene list)."""
-    ids = broadcast_if_small(scenes.select("scene_id").distinct())
-    return px.join(ids, "scene_id", "left_semi")
+    """Pixel rows of the given scenes.
+
+    A short scene list becomes an ``IN`` filter that reaches the Parquet
+    scan (row groups outside the scene-id range are skipped); a long one is
+    a semi-join against a size-checked broadcast.
+    """
+    ids = small_key_list(scenes, "scene_id")
+    if ids is not None:
+        return px.where(F.col("scene_id").isin(ids))
+    return px.join(broadcast_if_small(scenes.select("scene_id").distinct()), "scene_id", "left_semi")
 
 
 def unique_scores(scores: DataFrame) -> DataFrame:

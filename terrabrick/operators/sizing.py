@@ -1,8 +1,11 @@
-"""Size checks that guard every broadcast.
+"""Size checks that guard every broadcast, and materialisation of small derived tables.
 
 A side is broadcast only after an exact row count proves it small; beyond
 the bound the join stays a shuffle join (sort-merge, with adaptive skew
-handling when the session enables it).
+handling when the session enables it).  Derived tables that are counted
+and then joined are first materialised with a reliable checkpoint, so the
+count and the join read the same stored rows instead of computing them
+twice.
 """
 
 from __future__ import annotations
@@ -10,11 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 # Largest row count broadcast to every executor for a join side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest key list pushed into a Parquet scan as an IN filter.
+MAX_PUSHED_KEYS = 10_000
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (checkpoint in the session's folder)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_key_list(df: DataFrame, col: str, max_keys: int = MAX_PUSHED_KEYS) -> list | None:
+    """The distinct values of ``col`` when there are at most ``max_keys``, else None."""
+    keys = df.select(col).distinct().limit(max_keys + 1).collect()
+    return None if len(keys) > max_keys else [r[0] for r in keys]

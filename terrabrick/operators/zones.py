@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..grid import Grid
-from .sizing import broadcast_if_small
+from .sizing import broadcast_if_small, materialize
 
 # Width in pixels of the column tiles that spans are split at for the join.
 TILE = 256
@@ -149,7 +149,7 @@ def tile_spans(spans: DataFrame, tile: int = TILE) -> DataFrame:
 
 
 def _span_join(pixels: DataFrame, spans: DataFrame, how: str, tile: int) -> DataFrame:
-    s = broadcast_if_small(tile_spans(spans, tile)).select(
+    s = broadcast_if_small(materialize(tile_spans(spans, tile))).select(
         F.col("zone_id").alias("_zone_id"), F.col("py").alias("_s_py"),
         F.col("tile_x").alias("_s_tile"), F.col("px_start").alias("_s0"),
         F.col("px_end").alias("_s1"),
@@ -240,7 +240,7 @@ def locate_points(points: DataFrame, zones: DataFrame, point_id: str,
     even-odd ray cast over all rings of the part, so holes are excluded.
     Points on a boundary may go either way.
     """
-    parts = _part_edges(zones, id_col)
+    parts = materialize(_part_edges(zones, id_col))
     cell = _cell_size(parts)
     cells = parts.select(
         "zone_id", "edges", "xmin", "xmax", "ymin", "ymax",
@@ -254,7 +254,7 @@ def locate_points(points: DataFrame, zones: DataFrame, point_id: str,
         F.floor(F.col(x) / cell).cast("long").alias("cx"),
         F.floor(F.col(y) / cell).cast("long").alias("cy"),
     )
-    cand = pts.join(broadcast_if_small(cells), ["cx", "cy"], "inner").where(
+    cand = pts.join(broadcast_if_small(materialize(cells)), ["cx", "cy"], "inner").where(
         F.col("_x").between(F.col("xmin"), F.col("xmax"))
         & F.col("_y").between(F.col("ymin"), F.col("ymax"))
     )
@@ -301,7 +301,7 @@ def rect_meets_part(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
 def rectangles_meeting_zones(rects: DataFrame, rect_id: str, zones: DataFrame,
                              bbox_col: str = "footprint") -> DataFrame:
     """Ids of rectangles that share at least one point with any zone polygon."""
-    parts = _part_edges(zones)
+    parts = materialize(_part_edges(zones))
     cell = _cell_size(parts)
     pc = parts.select(
         "edges", "xmin", "xmax", "ymin", "ymax",
@@ -324,7 +324,7 @@ def rectangles_meeting_zones(rects: DataFrame, rect_id: str, zones: DataFrame,
         F.explode(F.sequence(F.floor(F.col("_y0") / cell).cast("long"),
                              F.floor(F.col("_y1") / cell).cast("long"))).alias("cy"),
     )
-    cand = rc.join(broadcast_if_small(pc), ["cx", "cy"]).where(
+    cand = rc.join(broadcast_if_small(materialize(pc)), ["cx", "cy"]).where(
         (F.col("_x0") <= F.col("xmax")) & (F.col("_x1") >= F.col("xmin"))
         & (F.col("_y0") <= F.col("ymax")) & (F.col("_y1") >= F.col("ymin"))
     )

@@ -13,6 +13,7 @@ from ..operators import zones as zn
 from ..operators.pixels import link_quality
 from ..sources import snapshots as snap
 from ..sources.files import write_raster
+from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, first_iso3, region_zones, selected_pixels, table, ts_bounds
 
@@ -86,6 +87,7 @@ def land_cover_map(spark: SparkSession, root: str, year: int = 2023, iso3: str |
         F.greatest(*[F.col(b).isNull() for b in BANDS]) == F.lit(False))
     pred = cl.classify(model, region.select("px", "py", *BANDS)).select("px", "py", "classification")
     if out is not False:
+        pred = materialize(pred)
         folder = out or new_run_folder(spark, "land_cover_map")
         model.write().save(f"{folder}/model")
         write_raster(pred, grid, f"{folder}/classified")
@@ -159,6 +161,7 @@ def urban_change(spark: SparkSession, root: str, period_a=None, period_b=None,
     pred = cl.classify(model, region.select("px", "py", *bands10), "change").select(
         "px", "py", "change")
     if out is not False:
+        pred = materialize(pred)
         folder = out or new_run_folder(spark, "urban_change")
         area = pred.where(F.col("change") == 1).agg(
             (F.coalesce(F.sum(grid_cell_area_m2(grid)), F.lit(0.0)) / 1e4).alias("changed_ha"))

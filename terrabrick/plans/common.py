@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..grid import Grid, base_grid, layer_grid
+from ..grid import Grid, layer_grid
 from ..operators.pixels import clean_bands, pixels_of_scenes
 from ..operators.scenes import select_scenes
 from ..sources.tables import read_table
@@ -17,12 +17,22 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def base(spark: SparkSession, root: str) -> Grid:
-    return base_grid(table(spark, root, "layer_catalog"))
+# Grids read from a workspace's catalogue, per session, workspace, layer and band.  The
+# catalogue is a small manifest, so one read per layer serves every job of a session.
+_GRIDS: dict[tuple, Grid] = {}
 
 
 def grid_of(spark: SparkSession, root: str, layer_id: str, band: str | None = None) -> Grid:
-    return layer_grid(table(spark, root, "layer_catalog"), layer_id, band)
+    key = (spark.sparkContext.applicationId, root, layer_id, band)
+    if key not in _GRIDS:
+        _GRIDS[key] = layer_grid(table(spark, root, "layer_catalog"), layer_id, band)
+    return _GRIDS[key]
+
+
+def base(spark: SparkSession, root: str) -> Grid:
+    from ..grid import BASE_LAYER_ID
+
+    return grid_of(spark, root, BASE_LAYER_ID)
 
 
 def first_iso3(zones: DataFrame) -> str:

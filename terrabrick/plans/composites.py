@@ -15,6 +15,7 @@ from ..operators.resample import coarsen_mean as coarsen
 from ..operators.scenes import footprint_contains, select_scenes, unique_scenes
 from ..operators.zonal import zonal_stats
 from ..sources.files import write_raster
+from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, first_iso3, region_zones, selected_pixels, table, ts_bounds
 
@@ -56,6 +57,7 @@ def clipped_composite(spark: SparkSession, root: str, year: int = 2023, iso3: st
     c, grid = _clipped(spark, root, year, iso3, max_cloud)
     c = c.select("px", "py", *BANDS)
     if out is not False:
+        c = materialize(c)
         write_raster(c, grid, out or new_run_folder(spark, "clipped_composite"))
     return c
 
@@ -170,6 +172,7 @@ def export_clipped_raster(spark: SparkSession, root: str, scene_id: int | None =
     r = px.select("px", "py", grid.centre_x("px").alias("x"), grid.centre_y("py").alias("y"),
                   *[F.when(~F.isnan(b), F.col(b)).alias(b) for b in BANDS])
     if out is not False:
+        r = materialize(r)
         write_raster(r, grid, out or new_run_folder(spark, "export_clipped_raster"))
     return r
 

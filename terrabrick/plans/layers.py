@@ -12,7 +12,7 @@ from ..operators import resample as rs
 from ..operators import zones as zn
 from ..operators.classify import confusion_matrix as confusion
 from ..operators.classify import accuracy
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import materialize
 from ..sources.files import write_raster, write_features
 from ..session import new_run_folder
 from .common import base, first_iso3, grid_of, region_zones, table, ts_bounds
@@ -142,6 +142,7 @@ def first_scene_extract(spark: SparkSession, root: str, iso3: str | None = None,
     c = zn.clip(c, zn.region_spans(region_zones(zones, iso3), g))
     r = c.select("ts", "px", "py", F.when(~F.isnan("value"), F.col("value")).alias("avg_rad"))
     if out is not False:
+        r = materialize(r)
         write_raster(r, g, out or new_run_folder(spark, "first_scene_extract"))
     return r
 
@@ -205,6 +206,7 @@ def class_area_report(spark: SparkSession, root: str, iso3: str | None = None,
                  F.try_element_at(names, F.col("class")).alias("class_name"),
                  F.col("area_km2").alias("area"))
     if out is not False:
+        r = materialize(r)
         write_features(r, out or new_run_folder(spark, "class_area_report"))
     return r
 

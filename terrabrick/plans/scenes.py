@@ -52,14 +52,28 @@ def ingest_band_pixels(spark: SparkSession, root: str, out: str | None = None) -
     """
     px = table(spark, root, "band_pixels")
     t = clean_pixel_table(px, table(spark, root, "scene_catalog"))
-    if out is not False:
-        folder = out or new_run_folder(spark, "ingest_band_pixels")
-        (t.withColumn("month", F.date_format("acquired", "yyyy-MM"))
-          .repartition("month").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("month")
-          .parquet(f"{folder}/pixels"))
-        invalid_band_counts(px).write.mode("overwrite").parquet(f"{folder}/invalid_counts")
-    return t
+    if out is False:
+        return t
+    folder = out or new_run_folder(spark, "ingest_band_pixels")
+    (t.withColumn("month", F.date_format("acquired", "yyyy-MM"))
+      .repartition("month").write.mode("overwrite")
+      .option("partitionOverwriteMode", "dynamic").partitionBy("month")
+      .parquet(f"{folder}/pixels"))
+    invalid_band_counts(px).write.mode("overwrite").parquet(f"{folder}/invalid_counts")
+    return read_clean_pixels(spark, f"{folder}/pixels")
+
+
+# Schema of the stored clean pixel table (partition column month excluded).
+CLEAN_SCHEMA = ("scene_id BIGINT, acquired TIMESTAMP_NTZ, px BIGINT, py BIGINT, B2 DOUBLE, "
+                "B3 DOUBLE, B4 DOUBLE, B8 DOUBLE, B12 DOUBLE, ingested_at TIMESTAMP_NTZ, "
+                "collection STRING, cloud_pct DOUBLE, orphan BOOLEAN")
+
+
+def read_clean_pixels(spark: SparkSession, path: str) -> DataFrame:
+    """The stored clean pixel table, read with its explicit schema."""
+    from ..sources.tables import _fields
+
+    return spark.read.schema(_fields(CLEAN_SCHEMA + ", month STRING")).parquet(path).drop("month")
 
 
 def scene_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ..operators import resample as rs
 from ..operators import zonal as zs
 from ..operators import zones as zn
 from ..sources.files import write_stats_csv
+from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, table
 from .layers import _base_cells, _method, align_layers_with_rejects
@@ -75,6 +76,7 @@ def zonal_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     rep = zs.finalize_stats(keys.join(st, ["region", "layer"], "left")).select(
         "region", "layer", *zs.STATS)
     if out is not False:
+        rep = materialize(rep)
         write_stats_csv(rep, out or new_run_folder(spark, "zonal_report"))
     return rep
 
@@ -155,6 +157,7 @@ def catalog_zonal_report(spark: SparkSession, root: str, out: str | None = None)
         "zone_id", "adm3_name", "layer", "mean", "sum", "min", "max", "stdDev",
         F.coalesce("count", F.lit(0).cast("long")).alias("count"))
     if out is not False:
+        rep = materialize(rep)
         folder = out or new_run_folder(spark, "catalog_zonal_report")
         stats = ("mean", "sum", "min", "max", "stdDev", "count")
         wide = rep.groupBy("zone_id", "adm3_name").pivot("layer", names).agg(
