@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,10 @@ def _name_key_udf(s: pd.Series) -> pd.Series:
     return s.map(normalize_name, na_action="ignore")
 
 
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def name_key(c: Column | str) -> Column:
     """Column of normalised name keys."""
     c = F.col(c) if isinstance(c, str) else c

@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def d(v: float) -> str:
+    """A double literal for SQL text (a bare 0.5 would be a DECIMAL)."""
+    return f"{float(v)!r}D"
+
+
 @dataclass(frozen=True)
 class Grid:
     x0: float
@@ -24,6 +29,27 @@ class Grid:
     height: int | None = None
     crs: str = "EPSG:4326"
 
+    # SQL-text forms: one parsed expression instead of a py4j call per operator.
+    def cx_sql(self, px: str = "px") -> str:
+        return f"({d(self.x0)} + (CAST({px} AS DOUBLE) + 0.5D) * {d(self.dx)})"
+
+    def cy_sql(self, py: str = "py") -> str:
+        return f"({d(self.y0)} + (CAST({py} AS DOUBLE) + 0.5D) * {d(self.dy)})"
+
+    def col_sql(self, x: str) -> str:
+        return f"CAST(FLOOR(({x} - {d(self.x0)}) / {d(self.dx)}) AS BIGINT)"
+
+    def row_sql(self, y: str) -> str:
+        return f"CAST(FLOOR(({y} - {d(self.y0)}) / {d(self.dy)}) AS BIGINT)"
+
+    def extent_sql(self, px: str = "px", py: str = "py") -> str:
+        cond = f"{px} >= 0 AND {py} >= 0"
+        if self.width is not None:
+            cond += f" AND {px} < {int(self.width)}"
+        if self.height is not None:
+            cond += f" AND {py} < {int(self.height)}"
+        return f"({cond})"
+
     def centre_x(self, px: Column | str = "px") -> Column:
         px = F.col(px) if isinstance(px, str) else px
         return F.lit(self.x0) + (px.cast("double") + F.lit(0.5)) * F.lit(self.dx)

@@ -4,28 +4,24 @@ Each method starts from the source cells and emits only the target pixels
 they feed, so the work grows with the output, not with a dense target grid.
 Candidate target indices come from a one-pixel-wide margin around the
 covered interval and are then settled by the exact floor formula, so
-floating-point rounding at cell edges cannot move a pixel.
+floating-point rounding at cell edges cannot move a pixel.  Expressions are
+written as SQL text so that a plan is built with a handful of calls.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..grid import Grid
+from ..grid import Grid, d
 
 
-def _candidates(edge_a: Column, edge_b: Column, origin: float, step: float) -> Column:
-    """Target indices whose centre may fall between two map coordinates (+- 1)."""
-    ta = (edge_a - F.lit(origin)) / F.lit(step) - 0.5
-    tb = (edge_b - F.lit(origin)) / F.lit(step) - 0.5
-    lo = F.floor(F.least(ta, tb)).cast("long")
-    hi = F.ceil(F.greatest(ta, tb)).cast("long")
-    return F.sequence(lo, hi)
-
-
-def _in_extent(dst: Grid) -> Column:
-    return dst.on_grid("px", "py")
+def _candidates(edge_a: str, edge_b: str, origin: float, step: float) -> str:
+    """SQL for the target indices whose centre may fall between two coordinates (+- 1)."""
+    ta = f"(({edge_a}) - {d(origin)}) / {d(step)} - 0.5D"
+    tb = f"(({edge_b}) - {d(origin)}) / {d(step)} - 0.5D"
+    return (f"sequence(CAST(FLOOR(least({ta}, {tb})) AS BIGINT), "
+            f"CAST(CEIL(greatest({ta}, {tb})) AS BIGINT))")
 
 
 def resample_nearest(cells: DataFrame, src: Grid, dst: Grid, value: str = "value") -> DataFrame:
@@ -35,64 +31,53 @@ def resample_nearest(cells: DataFrame, src: Grid, dst: Grid, value: str = "value
     every target pixel in ``dst``'s extent whose source cell exists; a NULL
     or NaN cell value gives NULL.
     """
-    c = cells.select(F.col("px").alias("cx"), F.col("py").alias("cy"),
-                     F.when(~F.isnan(value), F.col(value)).alias("value"))
-    xa = F.lit(src.x0) + F.col("cx").cast("double") * F.lit(src.dx)
-    ya = F.lit(src.y0) + F.col("cy").cast("double") * F.lit(src.dy)
-    c = c.select(
-        "cx", "cy", "value",
-        F.explode(_candidates(xa, xa + F.lit(src.dx), dst.x0, dst.dx)).alias("px"),
-    ).select(
-        "*", F.explode(_candidates(ya, ya + F.lit(src.dy), dst.y0, dst.dy)).alias("py")
-    )
-    exact = (src.col_of(dst.centre_x("px")) == F.col("cx")) & (
-        src.row_of(dst.centre_y("py")) == F.col("cy")
-    )
-    return c.where(exact & _in_extent(dst)).select("px", "py", "value")
+    xa = f"({d(src.x0)} + CAST(cx AS DOUBLE) * {d(src.dx)})"
+    ya = f"({d(src.y0)} + CAST(cy AS DOUBLE) * {d(src.dy)})"
+    c = cells.selectExpr("px AS cx", "py AS cy", f"IF(isnan({value}), NULL, {value}) AS value")
+    c = c.selectExpr("cx", "cy", "value",
+                     f"explode({_candidates(xa, f'{xa} + {d(src.dx)}', dst.x0, dst.dx)}) AS px")
+    c = c.selectExpr("*", f"explode({_candidates(ya, f'{ya} + {d(src.dy)}', dst.y0, dst.dy)}) AS py")
+    exact = (f"{src.col_sql(dst.cx_sql('px'))} = cx AND {src.row_sql(dst.cy_sql('py'))} = cy "
+             f"AND {dst.extent_sql()}")
+    return c.where(exact).select("px", "py", "value")
 
 
 def resample_bilinear(cells: DataFrame, src: Grid, dst: Grid, value: str = "value",
                       invalid: tuple[float, ...] = (-32768.0,)) -> DataFrame:
     """Bilinear interpolation from the four source cell centres around each pixel.
 
-    ``cells`` must hold one row per source (px, py).
-
-    Each source cell is sent to the four anchors (lower-left corners of the
-    2 x 2 blocks) it belongs to; one aggregation gathers every block, and
-    each complete block then emits the target pixels whose centre lies in
-    it.  A block with a missing, NULL, NaN or fill-valued cell gives NULL.
+    ``cells`` must hold one row per source (px, py).  Each source cell is
+    sent to the four anchors (lower-left corners of the 2 x 2 blocks) it
+    belongs to; one aggregation gathers every block, and each complete
+    block then emits the target pixels whose centre lies in it.  A block
+    with a missing, NULL, NaN or fill-valued cell gives NULL.
     """
-    v = F.col(value)
-    bad = v.isNull() | F.isnan(v) | v.isin(*[F.lit(x) for x in invalid])
-    roles = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
-                      for dj in (0, 1) for di in (0, 1)])
-    sent = cells.select(
-        "px", "py", F.when(~bad, v).alias("v"), bad.alias("bad"), F.explode(roles).alias("r")
-    ).select(
-        (F.col("px") - F.col("r.di")).alias("ax"), (F.col("py") - F.col("r.dj")).alias("ay"),
-        (F.col("r.di") + 2 * F.col("r.dj")).alias("role"), "v", "bad",
-    )
+    fills = ", ".join(d(x) for x in invalid)
+    bad = f"({value} IS NULL OR isnan({value}) OR {value} IN ({fills}))"
+    sent = cells.selectExpr(
+        "px", "py", f"IF({bad}, NULL, {value}) AS v", f"{bad} AS bad",
+        "explode(array(named_struct('di', 0, 'dj', 0), named_struct('di', 1, 'dj', 0), "
+        "named_struct('di', 0, 'dj', 1), named_struct('di', 1, 'dj', 1))) AS r",
+    ).selectExpr("px - r.di AS ax", "py - r.dj AS ay", "r.di + 2 * r.dj AS role", "v", "bad")
     blocks = sent.groupBy("ax", "ay").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.col("bad").cast("int")).alias("bad"),
-        *[F.max(F.when(F.col("role") == k, F.col("v"))).alias(f"v{k}") for k in range(4)],
-    ).where(F.col("n") == 4)
+        *[F.expr(f"max(IF(role = {k}, v, NULL))").alias(f"v{k}") for k in range(4)],
+    ).where("n = 4")
     # Centres of the anchor cell and of the one diagonally after it.
-    xa = F.lit(src.x0) + (F.col("ax").cast("double") + 0.5) * F.lit(src.dx)
-    ya = F.lit(src.y0) + (F.col("ay").cast("double") + 0.5) * F.lit(src.dy)
-    out = blocks.select(
-        "*", F.explode(_candidates(xa, xa + F.lit(src.dx), dst.x0, dst.dx)).alias("px")
-    ).select("*", F.explode(_candidates(ya, ya + F.lit(src.dy), dst.y0, dst.dy)).alias("py"))
-    u = (dst.centre_x("px") - F.lit(src.x0)) / F.lit(src.dx) - 0.5
-    w = (dst.centre_y("py") - F.lit(src.y0)) / F.lit(src.dy) - 0.5
-    out = out.withColumn("_u", u).withColumn("_w", w).where(
-        (F.floor("_u") == F.col("ax")) & (F.floor("_w") == F.col("ay")) & _in_extent(dst)
-    )
-    fu = F.col("_u") - F.col("ax")
-    fw = F.col("_w") - F.col("ay")
-    val = ((1 - fu) * (1 - fw) * F.col("v0") + fu * (1 - fw) * F.col("v1")
-           + (1 - fu) * fw * F.col("v2") + fu * fw * F.col("v3"))
-    return out.select("px", "py", F.when(F.col("bad") == 0, val).alias("value"))
+    xa = f"({d(src.x0)} + (CAST(ax AS DOUBLE) + 0.5D) * {d(src.dx)})"
+    ya = f"({d(src.y0)} + (CAST(ay AS DOUBLE) + 0.5D) * {d(src.dy)})"
+    out = blocks.selectExpr(
+        "*", f"explode({_candidates(xa, f'{xa} + {d(src.dx)}', dst.x0, dst.dx)}) AS px")
+    out = out.selectExpr(
+        "*", f"explode({_candidates(ya, f'{ya} + {d(src.dy)}', dst.y0, dst.dy)}) AS py")
+    u = f"({dst.cx_sql('px')} - {d(src.x0)}) / {d(src.dx)} - 0.5D"
+    w = f"({dst.cy_sql('py')} - {d(src.y0)}) / {d(src.dy)} - 0.5D"
+    out = out.selectExpr("*", f"{u} AS _u", f"{w} AS _w").where(
+        f"FLOOR(_u) = ax AND FLOOR(_w) = ay AND {dst.extent_sql()}")
+    val = ("(1 - (_u - ax)) * (1 - (_w - ay)) * v0 + (_u - ax) * (1 - (_w - ay)) * v1"
+           " + (1 - (_u - ax)) * (_w - ay) * v2 + (_u - ax) * (_w - ay) * v3")
+    return out.selectExpr("px", "py", f"IF(bad = 0, {val}, NULL) AS value")
 
 
 def resample_sum(cells: DataFrame, src: Grid, dst: Grid, value: str = "value") -> DataFrame:
@@ -101,23 +86,19 @@ def resample_sum(cells: DataFrame, src: Grid, dst: Grid, value: str = "value") -
     Totals are kept for every cell whose centre lies in the target extent.
     Output (px, py, value, n_cells) for pixels receiving a valid value.
     """
-    v = F.col(value)
-    c = cells.where(v.isNotNull() & ~F.isnan(v)).select(
-        dst.col_of(src.centre_x("px")).alias("px"),
-        dst.row_of(src.centre_y("py")).alias("py"),
-        v.alias("value"),
-    ).where(_in_extent(dst))
+    c = cells.where(f"{value} IS NOT NULL AND NOT isnan({value})").selectExpr(
+        f"{dst.col_sql(src.cx_sql('px'))} AS px", f"{dst.row_sql(src.cy_sql('py'))} AS py",
+        f"{value} AS value",
+    ).where(dst.extent_sql())
     return c.groupBy("px", "py").agg(F.sum("value").alias("value"),
                                      F.count(F.lit(1)).alias("n_cells"))
 
 
 def coarsen_mean(raster: DataFrame, k: int, value: str = "value") -> DataFrame:
     """Mean overview at integer factor ``k``: cells (floor(px / k), floor(py / k))."""
-    v = F.col(value)
-    r = raster.where(v.isNotNull()).select(
-        F.floor(F.col("px") / k).cast("long").alias("cx"),
-        F.floor(F.col("py") / k).cast("long").alias("cy"), v.alias("value"),
-    )
+    r = raster.where(f"{value} IS NOT NULL").selectExpr(
+        f"CAST(FLOOR(px / {int(k)}) AS BIGINT) AS cx", f"CAST(FLOOR(py / {int(k)}) AS BIGINT) AS cy",
+        f"{value} AS value")
     return r.groupBy("cx", "cy").agg(F.avg("value").alias("value"),
                                      F.count(F.lit(1)).alias("n"))
 

@@ -243,6 +243,13 @@ def overall_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return accuracy(confusion_matrix(spark, root))
 
 
+def _candidate_cols(a, b, origin: float, step: float):
+    """Target indices whose centre may fall between two projected coordinates (+- 1)."""
+    ta = (a - F.lit(origin)) / F.lit(step) - 0.5
+    tb = (b - F.lit(origin)) / F.lit(step) - 0.5
+    return F.sequence(F.floor(F.least(ta, tb)).cast("long"), F.ceil(F.greatest(ta, tb)).cast("long"))
+
+
 def reproject_raster(spark: SparkSession, root: str, layer_id: str = "elevation",
                      dst_crs: str = "EPSG:3857", scale_m: float | None = None) -> DataFrame:
     """A static layer moved to another reference system and scale (nearest cell).
@@ -274,8 +281,8 @@ def reproject_raster(spark: SparkSession, root: str, layer_id: str = "elevation"
     xa, ya = crs.project(lon_a, lat_a, dst_crs)
     xb, yb = crs.project(lon_a + F.lit(src.dx), lat_a + F.lit(src.dy), dst_crs)
     c = cells.select(F.col("px").alias("cx"), F.col("py").alias("cy"), "value")
-    c = c.select("*", F.explode(rs._candidates(xa, xb, dst.x0, dst.dx)).alias("px"))
-    c = c.select("*", F.explode(rs._candidates(ya, yb, dst.y0, dst.dy)).alias("py"))
+    c = c.select("*", F.explode(_candidate_cols(xa, xb, dst.x0, dst.dx)).alias("px"))
+    c = c.select("*", F.explode(_candidate_cols(ya, yb, dst.y0, dst.dy)).alias("py"))
     lon, lat = crs.unproject(dst.centre_x("px"), dst.centre_y("py"), dst_crs)
     exact = (src.col_of(lon) == F.col("cx")) & (src.row_of(lat) == F.col("cy"))
     out = c.where(exact & dst.on_grid("px", "py"))
