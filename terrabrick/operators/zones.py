@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..grid import Grid
+from ..grid import Grid, d
 from .sizing import broadcast_if_small, materialize
 
 # Width in pixels of the column tiles that spans are split at for the join.
@@ -39,51 +39,44 @@ def polygon_rings(zones: DataFrame, id_col: str = "zone_id") -> DataFrame:
     )
 
 
+_EDGES_SQL = (
+    "transform(sequence(0, size(coords) - 1), i -> named_struct("
+    "'ax', coords[i][0], 'ay', coords[i][1], "
+    "'bx', coords[(i + 1) % size(coords)][0], 'by', coords[(i + 1) % size(coords)][1]))"
+)
+
+
 def _edges(rings: DataFrame) -> DataFrame:
     """One row per ring edge (ax, ay) -> (bx, by); open and closed rings both work."""
-    e = F.expr(
-        "transform(sequence(0, size(coords) - 1), i -> named_struct("
-        "'ax', coords[i][0], 'ay', coords[i][1], "
-        "'bx', coords[(i + 1) % size(coords)][0], 'by', coords[(i + 1) % size(coords)][1]))"
-    )
-    return rings.select("zone_id", "part", "ring", F.explode(e).alias("e")).select(
-        "zone_id", "part", "ring", "e.*"
-    )
+    return rings.selectExpr("zone_id", "part", "ring", f"explode({_EDGES_SQL}) AS e").selectExpr(
+        "zone_id", "part", "ring", "e.*")
 
 
 def row_crossings(zones: DataFrame, grid: Grid, id_col: str = "zone_id") -> DataFrame:
     """Crossings of polygon edges with pixel-row centre lines, in pixel space.
 
     Returns (zone_id, part, py, xc): ``xc`` is the pixel-space x where an edge
-    crosses the line y = py + 0.5.
+    crosses the line y = py + 0.5.  Each edge is first oriented by y (then x)
+    so that the two zones sharing it compute the same crossing.
     """
     ed = _edges(polygon_rings(zones, id_col))
-    X1, Y1 = grid.to_px(F.col("ax")), grid.to_py(F.col("ay"))
-    X2, Y2 = grid.to_px(F.col("bx")), grid.to_py(F.col("by"))
-    swap = (Y1 > Y2) | ((Y1 == Y2) & (X1 > X2))
-    ed = ed.select(
-        "zone_id", "part",
-        F.when(swap, X2).otherwise(X1).alias("x1"),
-        F.when(swap, Y2).otherwise(Y1).alias("y1"),
-        F.when(swap, X1).otherwise(X2).alias("x2"),
-        F.when(swap, Y1).otherwise(Y2).alias("y2"),
-    )
-    lo = F.ceil(F.col("y1") - 0.5).cast("long")
-    hi = (F.ceil(F.col("y2") - 0.5) - 1).cast("long")
+    X = lambda c: f"(({c} - {d(grid.x0)}) / {d(grid.dx)})"
+    Y = lambda c: f"(({c} - {d(grid.y0)}) / {d(grid.dy)})"
+    ed = ed.selectExpr("zone_id", "part", f"{X('ax')} AS X1", f"{Y('ay')} AS Y1",
+                       f"{X('bx')} AS X2", f"{Y('by')} AS Y2")
+    swap = "(Y1 > Y2 OR (Y1 = Y2 AND X1 > X2))"
+    ed = ed.selectExpr("zone_id", "part", f"IF({swap}, X2, X1) AS x1", f"IF({swap}, Y2, Y1) AS y1",
+                       f"IF({swap}, X1, X2) AS x2", f"IF({swap}, Y1, Y2) AS y2")
+    lo = "CAST(CEIL(y1 - 0.5D) AS BIGINT)"
+    hi = "CAST(CEIL(y2 - 0.5D) - 1 AS BIGINT)"
     if grid.height is not None:
-        lo = F.greatest(lo, F.lit(0).cast("long"))
-        hi = F.least(hi, F.lit(grid.height - 1).cast("long"))
-    ed = ed.withColumn("lo", lo).withColumn("hi", hi).where(
-        (F.col("y1") < F.col("y2")) & (F.col("lo") <= F.col("hi"))
-    )
-    rows = ed.select(
-        "zone_id", "part", "x1", "y1", "x2", "y2",
-        F.explode(F.sequence("lo", "hi")).alias("py"),
-    )
-    xc = F.col("x1") + (F.col("py").cast("double") + 0.5 - F.col("y1")) * (
-        F.col("x2") - F.col("x1")
-    ) / (F.col("y2") - F.col("y1"))
-    return rows.select("zone_id", "part", "py", xc.alias("xc"))
+        lo = f"greatest({lo}, CAST(0 AS BIGINT))"
+        hi = f"least({hi}, CAST({int(grid.height) - 1} AS BIGINT))"
+    ed = ed.selectExpr("*", f"{lo} AS lo", f"{hi} AS hi").where("y1 < y2 AND lo <= hi")
+    rows = ed.selectExpr("zone_id", "part", "x1", "y1", "x2", "y2", "explode(sequence(lo, hi)) AS py")
+    return rows.selectExpr(
+        "zone_id", "part", "py",
+        "x1 + (CAST(py AS DOUBLE) + 0.5D - y1) * (x2 - x1) / (y2 - y1) AS xc")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -108,23 +101,17 @@ def zone_spans(zones: DataFrame, grid: Grid, id_col: str = "zone_id",
     xs = row_crossings(zones, grid, id_col).groupBy("zone_id", "part", "py").agg(
         F.sort_array(F.collect_list("xc")).alias("xs")
     )
-    pairs = xs.where(F.size("xs") >= 2).select(
+    pairs = xs.where("size(xs) >= 2").selectExpr(
         "zone_id", "py",
-        F.explode(
-            F.expr(
-                "transform(sequence(0, cast(size(xs) / 2 as int) - 1), "
-                "i -> named_struct('a', xs[2 * i], 'b', xs[2 * i + 1]))"
-            )
-        ).alias("p"),
-    )
-    start = F.ceil(F.col("p.a") - 0.5).cast("long")
-    end = (F.ceil(F.col("p.b") - 0.5) - 1).cast("long")
+        "explode(transform(sequence(0, CAST(size(xs) / 2 AS INT) - 1), "
+        "i -> named_struct('a', xs[2 * i], 'b', xs[2 * i + 1]))) AS p")
+    start = "CAST(CEIL(p.a - 0.5D) AS BIGINT)"
+    end = "CAST(CEIL(p.b - 0.5D) - 1 AS BIGINT)"
     if grid.width is not None:
-        start = F.greatest(start, F.lit(0).cast("long"))
-        end = F.least(end, F.lit(grid.width - 1).cast("long"))
-    spans = pairs.select("zone_id", "py", start.alias("px_start"), end.alias("px_end")).where(
-        F.col("px_start") <= F.col("px_end")
-    )
+        start = f"greatest({start}, CAST(0 AS BIGINT))"
+        end = f"least({end}, CAST({int(grid.width) - 1} AS BIGINT))"
+    spans = pairs.selectExpr("zone_id", "py", f"{start} AS px_start", f"{end} AS px_end").where(
+        "px_start <= px_end")
     return _merge_spans(spans) if merge else spans
 
 
@@ -192,11 +179,7 @@ def spans_to_pixels(spans: DataFrame) -> DataFrame:
 def _part_edges(zones: DataFrame, id_col: str = "zone_id") -> DataFrame:
     """One row per (zone, part) with the edges of all its rings and its bbox."""
     rings = polygon_rings(zones, id_col)
-    ring_edges = F.expr(
-        "transform(sequence(0, size(coords) - 1), i -> named_struct("
-        "'ax', coords[i][0], 'ay', coords[i][1], "
-        "'bx', coords[(i + 1) % size(coords)][0], 'by', coords[(i + 1) % size(coords)][1]))"
-    )
+    ring_edges = F.expr(_EDGES_SQL)
     per_ring = rings.select(
         "zone_id", "part", ring_edges.alias("edges"),
         F.expr("array_min(transform(coords, v -> v[0]))").alias("xmin"),

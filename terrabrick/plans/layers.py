@@ -95,6 +95,12 @@ def _method(r) -> str | None:
 
 def align_layers_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Static layers on the base grid, and the entries rejected with a reason."""
+    aligned, rej, _ = align_layers_named(spark, root)
+    return aligned, rej
+
+
+def align_layers_named(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Aligned static layers, rejected entries, and the names of the aligned layers."""
     dst = base(spark, root)
     rejects, parts, done = [], [], set()
     for r in catalog_entries(spark, root, static=True):
@@ -116,7 +122,7 @@ def align_layers_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame
     aligned = aligned.where(F.col("value").isNotNull())
     rej = spark.createDataFrame(
         rejects, "layer_id string, band string, year int, resample_method string, reason string")
-    return aligned, rej
+    return aligned, rej, sorted(done)
 
 
 def align_layers(spark: SparkSession, root: str) -> DataFrame:

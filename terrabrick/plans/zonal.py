@@ -15,7 +15,7 @@ from ..sources.files import write_stats_csv
 from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, table
-from .layers import _base_cells, _method, align_layers_with_rejects
+from .layers import _method, align_layers_named
 
 
 def zone_cover(spark: SparkSession, root: str) -> DataFrame:
@@ -61,11 +61,10 @@ def zonal_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     """
     zones = table(spark, root, "admin_zones").withColumn("region", name_key("adm3_name"))
     grid = base(spark, root)
-    aligned, _ = align_layers_with_rejects(spark, root)
+    aligned, _, layers = align_layers_named(spark, root)
     bad = F.isnan("value") | F.col("value").isin(*[F.lit(v) for v in FILL_VALUES]) | (
         F.col("value") == 0)
     vals = aligned.where(~bad).withColumnRenamed("layer_id", "layer")
-    layers = sorted({r["layer_id"] for r in _layer_ids(spark, root)})
     spans = zn.zone_spans(zones.select(F.col("region").alias("zone_id"), "geom"), grid)
     st = zn.assign_zones(vals, spans).groupBy(F.col("zone_id").alias("region"), "layer").agg(
         F.avg("value").alias("mean"), F.sum("value").alias("sum"), F.min("value").alias("min"),
@@ -81,12 +80,6 @@ def zonal_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     return rep
 
 
-def _layer_ids(spark, root):
-    from .layers import catalog_entries
-
-    return [r for r in catalog_entries(spark, root, static=True) if _method(r) is not None]
-
-
 def catalog_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Every (layer_id, band) entry of the catalogue on the base grid.
 
