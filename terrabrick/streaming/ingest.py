@@ -17,10 +17,18 @@ from ..functions.bands import BANDS, valid_reflectance
 from ..operators import composite as comp
 from ..operators.pixels import PIXEL_KEY
 from ..operators.scenes import unique_scenes
-from ..sources.tables import SCHEMAS
+from ..sources.tables import SCHEMAS, _fields
 
 TILE = 256
 
+# Stored stack rows (batch, tile_y and tile_x are partition columns of the folders).
+_STACK = _fields("scene_id BIGINT, px BIGINT, py BIGINT, B2 DOUBLE, B3 DOUBLE, B4 DOUBLE, "
+                 "B8 DOUBLE, B12 DOUBLE, batch BIGINT, tile_y BIGINT, tile_x BIGINT")
+_BATCH_STACK = _fields("scene_id BIGINT, px BIGINT, py BIGINT, B2 DOUBLE, B3 DOUBLE, B4 DOUBLE, "
+                       "B8 DOUBLE, B12 DOUBLE, tile_y BIGINT, tile_x BIGINT")
+_GENERATIONS = _fields("px BIGINT, py BIGINT, B2 DOUBLE, B3 DOUBLE, B4 DOUBLE, B8 DOUBLE, "
+                       "B12 DOUBLE, n_scenes BIGINT, generation BIGINT, batch BIGINT")
+
 
 def _stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(SCHEMAS["band_pixels"])
@@ -64,9 +72,10 @@ def run_incremental_composite(spark: SparkSession, source: str, scenes: DataFram
     """Keep a per-pixel median composite current as pixel rows stream in.
 
     Each batch appends its rows of the selected scenes to a stack table
-    partitioned by tile, then recomputes the median only for the pixels the
-    batch touched and writes those pixels as a new generation.  Reading
-    takes each pixel's latest generation.  Returns the current composite.
+    partitioned by batch and tile, then recomputes the median only for the
+    pixels the batch touched, reading only the stack tiles it touched, and
+    writes those pixels as a new generation.  Reading takes each pixel's
+    latest generation.  Returns the current composite.
     """
     ids = unique_scenes(scenes).select("scene_id")
 
@@ -74,14 +83,18 @@ def run_incremental_composite(spark: SparkSession, source: str, scenes: DataFram
         rows = (batch.join(F.broadcast(ids), "scene_id", "left_semi")
                 .dropDuplicates(list(PIXEL_KEY))
                 .select(*PIXEL_KEY, *[valid_reflectance(b).alias(b) for b in BANDS])
-                .withColumn("tile_x", F.floor(F.col("px") / TILE).cast("long"))
-                .withColumn("tile_y", F.floor(F.col("py") / TILE).cast("long")))
-        rows.write.mode("overwrite").parquet(f"{out}/stack/batch={batch_id}")
-        stack = spark.read.parquet(f"{out}/stack").where(F.col("batch") <= batch_id).drop("batch")
-        touched = spark.read.parquet(f"{out}/stack/batch={batch_id}").select(
-            "tile_x", "tile_y", "px", "py").distinct()
-        affected = stack.join(touched, ["tile_x", "tile_y", "px", "py"], "left_semi")
-        med = comp.median_composite(comp.stack_by_pixel(affected.drop("tile_x", "tile_y")))
+                .withColumn("tile_y", F.floor(F.col("py") / TILE).cast("long"))
+                .withColumn("tile_x", F.floor(F.col("px") / TILE).cast("long")))
+        (rows.write.mode("overwrite").partitionBy("tile_y", "tile_x")
+             .parquet(f"{out}/stack/batch={batch_id}"))
+        touched = spark.read.schema(_BATCH_STACK).parquet(f"{out}/stack/batch={batch_id}").select(
+            "tile_y", "tile_x", "px", "py").distinct()
+        tiles = touched.select("tile_y", "tile_x").distinct()
+        # Tiles are partition columns, so the broadcast tile list prunes the stack scan.
+        stack = (spark.read.schema(_STACK).parquet(f"{out}/stack").where(F.col("batch") <= batch_id)
+                 .join(F.broadcast(tiles), ["tile_y", "tile_x"], "left_semi"))
+        affected = stack.join(touched, ["tile_y", "tile_x", "px", "py"], "left_semi")
+        med = comp.median_composite(comp.stack_by_pixel(affected.drop("batch", "tile_x", "tile_y")))
         med.withColumn("generation", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{out}/composite/batch={batch_id}")
 
@@ -93,7 +106,7 @@ def run_incremental_composite(spark: SparkSession, source: str, scenes: DataFram
 
 def read_composite(spark: SparkSession, out: str) -> DataFrame:
     """Current composite: each pixel's row from the latest batch that rewrote it."""
-    gens = spark.read.parquet(f"{out}/composite").drop("batch")
+    gens = spark.read.schema(_GENERATIONS).parquet(f"{out}/composite").drop("batch")
     cols = [*BANDS, "n_scenes"]
     latest = gens.groupBy("px", "py").agg(
         F.max_by(F.struct(*cols), "generation").alias("r"))
