@@ -31,15 +31,19 @@ def filter_date(df: DataFrame, start, end, col: str = "acquired") -> DataFrame:
 
 def select_scenes(catalog: DataFrame, collection: str | None = "optical_l2a",
                   start=None, end=None, max_cloud: float | None = 30.0) -> DataFrame:
-    """Scenes of a collection, in [start, end), strictly under ``max_cloud``."""
-    out = unique_scenes(catalog)
+    """Scenes of a collection, in [start, end), strictly under ``max_cloud``.
+
+    Repeated catalogue rows are copies, so the filters run before the
+    de-duplication and reach the Parquet scan.
+    """
+    out = catalog
     if collection is not None:
         out = filter_collection(out, collection)
     if start is not None and end is not None:
         out = filter_date(out, start, end)
     if max_cloud is not None:
         out = filter_cloud(out, max_cloud)
-    return out
+    return unique_scenes(out)
 
 
 def footprint_contains(lon: float, lat: float, col: str = "footprint"):
