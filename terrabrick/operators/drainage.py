@@ -13,7 +13,8 @@ upstream of ``d`` (itself included),
 
 so the number of rounds is logarithmic in the longest flow path.  Each
 round is one aggregation and two joins; lineage is cut with a reliable
-checkpoint every round.
+checkpoint every round.  The pointer join is many-to-one and its hot keys
+(cells many others pass through) are split off and broadcast.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .sizing import hot_keys_of, join_splitting_hot_keys
 
 # Neighbour offsets (dx, dy) in tie-break order N, NE, E, SE, S, SW, W, NW; N is py - 1.
 D8 = ((0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1))
@@ -50,18 +52,19 @@ def flow_directions(cells: DataFrame, value: str = "value") -> DataFrame:
         F.max(F.when(F.col("d") == -1, F.col("z"))).alias("own"),
         *[F.max(F.when(F.col("d") == i, F.col("z"))).alias(f"z{i}") for i in range(8)],
     ).where(F.col("own").isNotNull())
-    cands = []
+    drops = []
     for i, (ox, oy) in enumerate(D8):
-        dist = math.sqrt(2.0) if ox and oy else 1.0
-        drop = (F.col("own") - F.col(f"z{i}")) / F.lit(dist)
-        cands.append(F.when(drop > 0, F.struct(drop.alias("drop"), F.lit(-i).alias("rank"),
-                                               F.lit(ox).alias("ox"), F.lit(oy).alias("oy"))))
-    best = hood.select("cx", "cy", F.array_max(F.array(*cands)).alias("b")).where(
-        F.col("b").isNotNull())
-    return best.select(
-        F.col("cx").alias("src_px"), F.col("cy").alias("src_py"),
-        (F.col("cx") + F.col("b.ox")).alias("dst_px"), (F.col("cy") + F.col("b.oy")).alias("dst_py"),
-    )
+        dist = repr(math.sqrt(2.0) if ox and oy else 1.0) + "D"
+        drops.append(f"(own - z{i}) / {dist}")
+    hood = hood.selectExpr("cx", "cy", *[f"{e} AS d{i}" for i, e in enumerate(drops)])
+    # greatest() skips NULL neighbours; the first direction reaching it wins ties.
+    hood = hood.selectExpr("*", f"greatest({', '.join(f'd{i}' for i in range(8))}) AS best").where(
+        "best > 0")
+    pick = "CASE " + " ".join(f"WHEN d{i} = best THEN {i}" for i in range(8)) + " END"
+    ox = "CASE k " + " ".join(f"WHEN {i} THEN {o}" for i, (o, _) in enumerate(D8)) + " END"
+    oy = "CASE k " + " ".join(f"WHEN {i} THEN {o}" for i, (_, o) in enumerate(D8)) + " END"
+    return hood.selectExpr("cx", "cy", f"{pick} AS k").selectExpr(
+        "cx AS src_px", "cy AS src_py", f"cx + {ox} AS dst_px", f"cy + {oy} AS dst_py")
 
 
 def flow_accumulation(cells: DataFrame, directions: DataFrame,
@@ -85,15 +88,20 @@ def flow_accumulation(cells: DataFrame, directions: DataFrame,
     )
     state = nodes.join(ptr, "c", "left").checkpoint()
     for _ in range(max_rounds):
-        if state.where(F.col("p").isNotNull()).limit(1).count() == 0:
-            break
+        # One row per ancestor with the totals arriving from exactly 2^k upstream
+        # and how many cells send them; it also tells when every pointer is gone.
         inflow = state.where(F.col("p").isNotNull()).groupBy(F.col("p").alias("c")).agg(
-            *[F.sum(n).alias(f"_in_{n}") for n in names]
-        )
+            *[F.sum(n).alias(f"_in_{n}") for n in names], F.count(F.lit(1)).alias("_n")
+        ).checkpoint()
+        total, hot = hot_keys_of(inflow.withColumnRenamed("c", "p"), "p", "_n")
+        if total == 0:
+            break
         hop = state.select(F.col("c").alias("p"), F.col("p").alias("_pp"))
+        # Many cells can share one ancestor (a large basin's outlet), so the
+        # pointer join splits hot ancestors off the shuffle.
         nxt = (
-            state.join(inflow, "c", "left")
-            .join(hop, "p", "left")
+            join_splitting_hot_keys(state, hop, "p", hot, "left")
+            .join(inflow, "c", "left")
             .select(
                 "c",
                 *[(F.col(n) + F.coalesce(F.col(f"_in_{n}"), F.lit(0.0))).alias(n) for n in names],

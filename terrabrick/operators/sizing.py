@@ -37,3 +37,49 @@ def small_key_list(df: DataFrame, col: str, max_keys: int = MAX_PUSHED_KEYS) ->
     """The distinct values of ``col`` when there are at most ``max_keys``, else None."""
     keys = df.select(col).distinct().limit(max_keys + 1).collect()
     return None if len(keys) > max_keys else [r[0] for r in keys]
+
+
+def join_splitting_hot_keys(many: DataFrame, one: DataFrame, key: str, hot_keys: list,
+                            how: str = "left") -> DataFrame:
+    """Many-to-one join on ``key`` with the given hot keys split off the shuffle.
+
+    Rows of ``one`` for the hot keys are broadcast and joined map-side;
+    every other key takes a shuffle join, in which no task receives a hot
+    key.  ``one`` must hold one row per key; ``hot_keys`` must be short.
+    """
+    if not hot_keys:
+        return many.join(one, key, how)
+    spark = many.sparkSession
+    key_type = many.schema[key].dataType
+    from pyspark.sql import types as T
+
+    hot_df = F.broadcast(spark.createDataFrame([(k,) for k in hot_keys],
+                                               T.StructType([T.StructField(key, key_type)])))
+    hot_one = F.broadcast(one.join(hot_df, key, "left_semi"))
+    part_hot = many.join(hot_df, key, "left_semi").join(hot_one, key, how)
+    part_cold = many.join(hot_df, key, "left_anti").join(one, key, how)
+    return part_hot.unionByName(part_cold)
+
+
+def hot_keys_of(counts: DataFrame, key: str, n: str = "n", hot_share: float = 0.001,
+                min_hot_rows: int = 100_000) -> tuple[int, list]:
+    """Total rows and the keys holding more than ``hot_share`` of them.
+
+    ``counts`` has one row per key with its row count ``n``; one job returns
+    the total and the candidate keys (at most total / ``min_hot_rows``).
+    """
+    r = counts.agg(
+        F.sum(n).alias("total"),
+        F.collect_list(F.when(F.col(n) > min_hot_rows, F.struct(key, n))).alias("cand"),
+    ).first()
+    total = int(r["total"] or 0)
+    bound = max(int(total * hot_share), min_hot_rows)
+    return total, [c[key] for c in (r["cand"] or []) if c[n] > bound]
+
+
+def skew_safe_join(many: DataFrame, one: DataFrame, key: str, how: str = "left",
+                   hot_share: float = 0.001, min_hot_rows: int = 100_000) -> DataFrame:
+    """Many-to-one join on ``key`` that finds hot keys and splits them off the shuffle."""
+    counts = many.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    _, hot = hot_keys_of(counts, key, "n", hot_share, min_hot_rows)
+    return join_splitting_hot_keys(many, one, key, hot, how)

@@ -112,3 +112,15 @@ def test_split_independent_of_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     share = a.where("train").count() / 500
     assert 0.5 < share < 0.7
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from terrabrick.operators.sizing import skew_safe_join
+
+    # A third of the rows share key 0.
+    many = spark.range(3000).select((F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))).alias("k"),
+                                    F.col("id").alias("v"))
+    one = spark.range(3000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    got = skew_safe_join(many, one, "k", "left", hot_share=0.1, min_hot_rows=10)
+    want = many.join(one, "k", "left")
+    assert sorted(got.select("k", "v", "w").collect()) == sorted(want.select("k", "v", "w").collect())
