@@ -15,6 +15,20 @@ so the number of rounds is logarithmic in the longest flow path.  Each
 round is one aggregation and two joins; lineage is cut with a reliable
 checkpoint every round.  The pointer join is many-to-one and its hot keys
 (cells many others pass through) are split off and broadcast.
+
+Dispersive routing sends one cell's flow to several neighbours, each with a
+fraction:
+
+* ``mfd`` (Quinn et al., 1991): every lower neighbour gets a share
+  proportional to ``(tan(slope) * contour length) ** p``, with contour
+  length 1/2 for edge and sqrt(2)/4 for corner neighbours and ``p = 1``.
+* ``dinf`` (Tarboton, 1997): the steepest downslope direction over the
+  eight triangular facets, its flow split between the facet's two cells by
+  angle.
+
+With several targets per cell the network is a DAG rather than a tree, so
+pointer doubling no longer applies; :func:`flow_accumulation_dag` settles
+cells in topological rounds instead (see there).
 """
 
 from __future__ import annotations
@@ -24,19 +38,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, new_run_folder
 from .sizing import hot_keys_of, join_splitting_hot_keys
 
 # Neighbour offsets (dx, dy) in tie-break order N, NE, E, SE, S, SW, W, NW; N is py - 1.
 D8 = ((0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1))
 
 
-def flow_directions(cells: DataFrame, value: str = "value") -> DataFrame:
-    """(src_px, src_py, dst_px, dst_py) of each non-sink cell.
+def _neighbourhood(cells: DataFrame, value: str) -> DataFrame:
+    """(cx, cy, own, z0..z7): each valid cell with the heights of its eight neighbours.
 
-    ``cells`` holds one row per valid cell.  drop = (own - neighbour) /
-    distance, 1 for edge and sqrt 2 for corner neighbours; ties go to the
-    first direction in N, NE, E, SE, S, SW, W, NW order.
+    Every cell sends its height to its neighbours and one aggregation
+    gathers them, so the neighbourhood costs one shuffle on the cell key.
+    A neighbour that is missing or invalid is NULL.
     """
     msgs = F.array(
         F.struct(F.lit(-1).alias("d"), F.lit(0).alias("ox"), F.lit(0).alias("oy")),
@@ -48,23 +62,125 @@ def flow_directions(cells: DataFrame, value: str = "value") -> DataFrame:
         (F.col("px") - F.col("m.ox")).alias("cx"), (F.col("py") - F.col("m.oy")).alias("cy"),
         F.col("m.d").alias("d"), "z",
     )
-    hood = sent.groupBy("cx", "cy").agg(
+    return sent.groupBy("cx", "cy").agg(
         F.max(F.when(F.col("d") == -1, F.col("z"))).alias("own"),
         *[F.max(F.when(F.col("d") == i, F.col("z"))).alias(f"z{i}") for i in range(8)],
     ).where(F.col("own").isNotNull())
+
+
+def _offset_case(k: str, axis: int) -> str:
+    """SQL CASE mapping a direction index to its x (axis 0) or y (axis 1) offset."""
+    return f"CASE {k} " + " ".join(f"WHEN {i} THEN {o[axis]}" for i, o in enumerate(D8)) + " END"
+
+
+def flow_directions(cells: DataFrame, value: str = "value") -> DataFrame:
+    """(src_px, src_py, dst_px, dst_py) of each non-sink cell.
+
+    ``cells`` holds one row per valid cell.  drop = (own - neighbour) /
+    distance, 1 for edge and sqrt 2 for corner neighbours; ties go to the
+    first direction in N, NE, E, SE, S, SW, W, NW order.
+    """
     drops = []
     for i, (ox, oy) in enumerate(D8):
         dist = repr(math.sqrt(2.0) if ox and oy else 1.0) + "D"
         drops.append(f"(own - z{i}) / {dist}")
-    hood = hood.selectExpr("cx", "cy", *[f"{e} AS d{i}" for i, e in enumerate(drops)])
+    hood = _neighbourhood(cells, value).selectExpr(
+        "cx", "cy", *[f"{e} AS d{i}" for i, e in enumerate(drops)])
     # greatest() skips NULL neighbours; the first direction reaching it wins ties.
     hood = hood.selectExpr("*", f"greatest({', '.join(f'd{i}' for i in range(8))}) AS best").where(
         "best > 0")
     pick = "CASE " + " ".join(f"WHEN d{i} = best THEN {i}" for i in range(8)) + " END"
-    ox = "CASE k " + " ".join(f"WHEN {i} THEN {o}" for i, (o, _) in enumerate(D8)) + " END"
-    oy = "CASE k " + " ".join(f"WHEN {i} THEN {o}" for i, (_, o) in enumerate(D8)) + " END"
     return hood.selectExpr("cx", "cy", f"{pick} AS k").selectExpr(
-        "cx AS src_px", "cy AS src_py", f"cx + {ox} AS dst_px", f"cy + {oy} AS dst_py")
+        "cx AS src_px", "cy AS src_py",
+        f"cx + {_offset_case('k', 0)} AS dst_px", f"cy + {_offset_case('k', 1)} AS dst_py")
+
+
+# Contour length of the cell edge facing each neighbour, in cell sizes (Quinn et al., 1991):
+# one half for the four edge neighbours, sqrt(2) / 4 for the four corner neighbours.
+MFD_CONTOUR_EDGE = 0.5
+MFD_CONTOUR_CORNER = math.sqrt(2.0) / 4.0
+
+# The eight triangular facets of D-infinity as (edge neighbour, corner neighbour)
+# direction indices, counter-clockwise from east: E-NE, N-NE, N-NW, W-NW, W-SW,
+# S-SW, S-SE, E-SE.  Ties between facets go to the first in this order.
+DINF_FACETS = ((2, 1), (0, 1), (0, 7), (6, 7), (6, 5), (4, 5), (4, 3), (2, 3))
+
+
+def _edges_from_targets(hood: DataFrame, targets: str) -> DataFrame:
+    """Explode an array<struct<k, w>> of direction indices and fractions into edge rows."""
+    return hood.selectExpr("cx", "cy", f"inline({targets})").where("w > 0").selectExpr(
+        "cx AS src_px", "cy AS src_py",
+        f"cx + {_offset_case('k', 0)} AS dst_px", f"cy + {_offset_case('k', 1)} AS dst_py",
+        "w AS fraction")
+
+
+def flow_edges_mfd(cells: DataFrame, value: str = "value", exponent: float = 1.0) -> DataFrame:
+    """Multiple-flow-direction edges (src, dst, fraction); fractions of a cell sum to 1.
+
+    Each neighbour with a positive slope tan = (own - neighbour) / distance
+    gets weight ``(tan * contour length) ** exponent``; a cell with no lower
+    neighbour is a sink and has no rows.
+    """
+    terms = []
+    for i, (ox, oy) in enumerate(D8):
+        corner = bool(ox and oy)
+        dist = repr(math.sqrt(2.0) if corner else 1.0) + "D"
+        length = repr(MFD_CONTOUR_CORNER if corner else MFD_CONTOUR_EDGE) + "D"
+        terms.append(f"CASE WHEN own > z{i} THEN power((own - z{i}) / {dist} * {length}, "
+                     f"{float(exponent)!r}D) ELSE 0D END")
+    hood = _neighbourhood(cells, value).selectExpr(
+        "cx", "cy", *[f"coalesce({t}, 0D) AS t{i}" for i, t in enumerate(terms)])
+    total = " + ".join(f"t{i}" for i in range(8))
+    hood = hood.selectExpr("*", f"{total} AS total").where("total > 0")
+    targets = "array(" + ", ".join(
+        f"named_struct('k', {i}, 'w', t{i} / total)" for i in range(8)) + ")"
+    return _edges_from_targets(hood, targets)
+
+
+def flow_edges_dinf(cells: DataFrame, value: str = "value") -> DataFrame:
+    """D-infinity edges (src, dst, fraction): at most two per cell, fractions summing to 1.
+
+    For facet (e1 edge, e2 corner) with unit cell sides: s1 = own - e1,
+    s2 = e1 - e2, angle r = atan2(s2, s1) and slope sqrt(s1^2 + s2^2); an
+    angle below 0 is clamped to the edge cell (slope s1), above pi/4 to the
+    corner cell (slope (own - e2) / sqrt 2).  The steepest facet with a
+    positive slope wins; a facet counts only when both of its cells are
+    valid.  Its flow goes ``1 - r / (pi/4)`` to the edge cell and
+    ``r / (pi/4)`` to the corner cell.
+    """
+    quarter = repr(math.pi / 4.0) + "D"
+    root2 = repr(math.sqrt(2.0)) + "D"
+    cols = []
+    for f, (e, c) in enumerate(DINF_FACETS):
+        s1, s2 = f"(own - z{e})", f"(z{e} - z{c})"
+        raw = f"atan2({s2}, {s1})"
+        cols.append(f"CASE WHEN {raw} < 0D THEN 0D WHEN {raw} > {quarter} THEN {quarter} "
+                    f"ELSE {raw} END AS r{f}")
+        cols.append(f"CASE WHEN {raw} < 0D THEN {s1} WHEN {raw} > {quarter} THEN "
+                    f"(own - z{c}) / {root2} ELSE sqrt({s1} * {s1} + {s2} * {s2}) END AS s{f}")
+    hood = _neighbourhood(cells, value).selectExpr("cx", "cy", *cols)
+    hood = hood.selectExpr("*", f"greatest({', '.join(f's{f}' for f in range(8))}) AS best").where(
+        "best > 0")
+    pick = "CASE " + " ".join(f"WHEN s{f} = best THEN {f}" for f in range(8)) + " END"
+    hood = hood.selectExpr("cx", "cy", f"{pick} AS f", *[f"r{f}" for f in range(8)])
+    angle = "CASE f " + " ".join(f"WHEN {f} THEN r{f}" for f in range(8)) + " END"
+    edge_k = "CASE f " + " ".join(f"WHEN {f} THEN {e}" for f, (e, _) in enumerate(DINF_FACETS)) + " END"
+    corner_k = "CASE f " + " ".join(f"WHEN {f} THEN {c}" for f, (_, c) in enumerate(DINF_FACETS)) + " END"
+    hood = hood.selectExpr("cx", "cy", f"{angle} / {quarter} AS a", f"{edge_k} AS ke",
+                           f"{corner_k} AS kc")
+    targets = "array(named_struct('k', ke, 'w', 1D - a), named_struct('k', kc, 'w', a))"
+    return _edges_from_targets(hood, targets)
+
+
+def flow_edges(cells: DataFrame, method: str = "d8", value: str = "value") -> DataFrame:
+    """Drainage edges (src_px, src_py, dst_px, dst_py, fraction) by ``d8``, ``mfd`` or ``dinf``."""
+    if method == "d8":
+        return flow_directions(cells, value).withColumn("fraction", F.lit(1.0))
+    if method == "mfd":
+        return flow_edges_mfd(cells, value)
+    if method == "dinf":
+        return flow_edges_dinf(cells, value)
+    raise ValueError(f"unknown flow routing method: {method!r} (use d8, mfd or dinf)")
 
 
 def flow_accumulation(cells: DataFrame, directions: DataFrame,
@@ -112,3 +228,65 @@ def flow_accumulation(cells: DataFrame, directions: DataFrame,
     else:
         raise RuntimeError("flow accumulation did not converge; is the network acyclic?")
     return state.select(F.col("c.px").alias("px"), F.col("c.py").alias("py"), *names)
+
+
+def flow_accumulation_dag(cells: DataFrame, edges: DataFrame,
+                          values: dict[str, F.Column] | None = None,
+                          max_rounds: int | None = None) -> DataFrame:
+    """Accumulate values downstream over fractional edges (src, dst, fraction).
+
+    accumulation(d) = value(d) + sum of fraction(e, d) * accumulation(e)
+    over the cells e draining into d.  Cells are settled in topological
+    rounds: a cell whose upstream cells are all settled is final, and it
+    pushes its total along its own out-edges, which it carries in the state
+    (at most eight), so no round rescans the edge table.  The state holds
+    only unsettled cells and shrinks every round; settled cells are written
+    to a run folder, one sub-folder per round.  Rounds equal the longest
+    flow path; edges going strictly downhill rule out cycles, and a round
+    that settles nothing raises.
+    """
+    spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    values = values or {"accumulation": F.lit(1.0)}
+    names = list(values)
+    key = F.struct("px", "py").alias("c")
+    nodes = cells.select(key, *[values[n].cast("double").alias(n) for n in names])
+    src = F.struct(F.col("src_px").alias("px"), F.col("src_py").alias("py"))
+    dst = F.struct(F.col("dst_px").alias("px"), F.col("dst_py").alias("py"))
+    e = edges.select(src.alias("c"), dst.alias("d"), F.col("fraction").cast("double").alias("w"))
+    e = e.join(nodes.select("c"), "c", "left_semi")
+    out = e.groupBy("c").agg(F.collect_list(F.struct("d", "w")).alias("out"))
+    indeg = e.groupBy(F.col("d").alias("c")).agg(F.count(F.lit(1)).alias("rem"))
+    state = nodes.join(out, "c", "left").join(indeg, "c", "left").select(
+        "c", *names, *[F.lit(0.0).alias(f"_r_{n}") for n in names],
+        F.coalesce("rem", F.lit(0)).alias("rem"), "out",
+    ).checkpoint()
+    folder = new_run_folder(spark, "flow_accumulation")
+    rounds = 0
+    while True:
+        left, ready = state.agg(F.count(F.lit(1)), F.count(F.when(F.col("rem") == 0, 1))).first()
+        if left == 0:
+            break
+        if ready == 0:
+            raise RuntimeError("flow accumulation stalled; is the network acyclic?")
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"flow accumulation needs more than {max_rounds} rounds")
+        done = state.where(F.col("rem") == 0).select(
+            "c", *[(F.col(n) + F.col(f"_r_{n}")).alias(n) for n in names], "out")
+        done.select(F.col("c.px").alias("px"), F.col("c.py").alias("py"), *names).write.parquet(
+            f"{folder}/round={rounds}")
+        sent = done.select(F.explode("out").alias("o"), *names).groupBy(F.col("o.d").alias("c")).agg(
+            *[F.sum(F.col(n) * F.col("o.w")).alias(f"_in_{n}") for n in names],
+            F.count(F.lit(1)).alias("_k"))
+        state = state.where(F.col("rem") > 0).join(sent, "c", "left").select(
+            "c", *names,
+            *[(F.col(f"_r_{n}") + F.coalesce(F.col(f"_in_{n}"), F.lit(0.0))).alias(f"_r_{n}")
+              for n in names],
+            (F.col("rem") - F.coalesce(F.col("_k"), F.lit(0))).alias("rem"), "out",
+        ).checkpoint()
+        rounds += 1
+    if rounds == 0:
+        # No valid cells: an empty result with the same columns.
+        return nodes.where(F.lit(False)).select(
+            F.col("c.px").alias("px"), F.col("c.py").alias("py"), *names)
+    return spark.read.parquet(folder).select("px", "py", *names)

@@ -28,18 +28,47 @@ def flow_directions(spark: SparkSession, root: str) -> DataFrame:
     return dr.flow_directions(valid_elevation(spark, root))
 
 
-def flow_accumulation(spark: SparkSession, root: str) -> DataFrame:
+def flow_edges_mfd(spark: SparkSession, root: str) -> DataFrame:
+    """Multiple-flow-direction edges of the elevation layer with their flow fractions."""
+    return dr.flow_edges(valid_elevation(spark, root), "mfd")
+
+
+def flow_edges_dinf(spark: SparkSession, root: str) -> DataFrame:
+    """D-infinity edges of the elevation layer: at most two per cell, with flow fractions."""
+    return dr.flow_edges(valid_elevation(spark, root), "dinf")
+
+
+def accumulate(cells: DataFrame, method: str, values: dict[str, F.Column] | None = None) -> DataFrame:
+    """Values summed downstream under ``d8`` (pointer doubling) or ``mfd`` / ``dinf`` routing."""
+    if method == "d8":
+        return dr.flow_accumulation(cells, dr.flow_directions(cells), values)
+    return dr.flow_accumulation_dag(cells, dr.flow_edges(cells, method), values)
+
+
+def flow_accumulation(spark: SparkSession, root: str, method: str = "d8") -> DataFrame:
     """Number of cells draining through each cell, itself included."""
-    cells = valid_elevation(spark, root)
-    return dr.flow_accumulation(cells, dr.flow_directions(cells))
+    return accumulate(valid_elevation(spark, root), method)
+
+
+def flow_accumulation_mfd(spark: SparkSession, root: str) -> DataFrame:
+    """Contributing cells of each cell when flow spreads over all lower neighbours."""
+    return flow_accumulation(spark, root, "mfd")
+
+
+def flow_accumulation_dinf(spark: SparkSession, root: str) -> DataFrame:
+    """Contributing cells of each cell under D-infinity routing."""
+    return flow_accumulation(spark, root, "dinf")
+
 
+def catchment_area_at_stations(spark: SparkSession, root: str, method: str = "d8") -> DataFrame:
+    """Upstream drainage area in square km and cell count at each gauge.
 
-def catchment_area_at_stations(spark: SparkSession, root: str) -> DataFrame:
-    """Upstream drainage area in square km and cell count at each gauge."""
+    Under ``mfd`` or ``dinf`` a cell counts by the share of its flow that
+    reaches the gauge, so ``n_cells`` is rounded down to whole cells.
+    """
     g = grid_of(spark, root, ELEVATION)
     cells = valid_elevation(spark, root)
-    acc = dr.flow_accumulation(cells, dr.flow_directions(cells), {
-        "catchment_km2": grid_cell_area_m2(g) / 1e6, "n_cells": F.lit(1.0)})
+    acc = accumulate(cells, method, {"catchment_km2": grid_cell_area_m2(g) / 1e6, "n_cells": F.lit(1.0)})
     st = table(spark, root, "gauge_stations").select(
         "station_id",
         F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(),
