@@ -28,7 +28,7 @@ fraction:
 
 With several targets per cell the network is a DAG rather than a tree, so
 pointer doubling no longer applies; :func:`flow_accumulation_dag` settles
-cells in topological rounds instead (see there).
+whole tiles in topological order and passes flow between tiles in rounds.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, new_run_folder
-from .sizing import hot_keys_of, join_splitting_hot_keys
+from .sizing import broadcast_if_small, hot_keys_of, join_splitting_hot_keys
 
 # Neighbour offsets (dx, dy) in tie-break order N, NE, E, SE, S, SW, W, NW; N is py - 1.
 D8 = ((0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1))
@@ -232,61 +232,71 @@ def flow_accumulation(cells: DataFrame, directions: DataFrame,
 
 def flow_accumulation_dag(cells: DataFrame, edges: DataFrame,
                           values: dict[str, F.Column] | None = None,
-                          max_rounds: int | None = None) -> DataFrame:
+                          tile: int = 256, max_rounds: int | None = None) -> DataFrame:
     """Accumulate values downstream over fractional edges (src, dst, fraction).
 
     accumulation(d) = value(d) + sum of fraction(e, d) * accumulation(e)
-    over the cells e draining into d.  Cells are settled in topological
-    rounds: a cell whose upstream cells are all settled is final, and it
-    pushes its total along its own out-edges, which it carries in the state
-    (at most eight), so no round rescans the edge table.  The state holds
-    only unsettled cells and shrinks every round; settled cells are written
-    to a run folder, one sub-folder per round.  Rounds equal the longest
-    flow path; edges going strictly downhill rule out cycles, and a round
-    that settles nothing raises.
+    over the cells e draining into d.  The grid is cut into ``tile`` x
+    ``tile`` tiles anchored at the data's corner, and each tile's graph (at
+    most eight out-edges per cell) is stored once, partitioned by tile.
+    Every round solves each tile that receives flow, in topological order
+    inside the tile (see :mod:`.tile_flow`), and sends on only the flow
+    that crosses a tile border.  Accumulation is linear, so a cell's result
+    is the sum of its amounts over all rounds, and each round may use its
+    own tiling: odd rounds use tiles shifted by half a tile, so flow running
+    along a border of one tiling moves inside the tiles of the other.
+    Rounds therefore follow the tile borders crossed along the longest flow
+    path, not its length in cells.  Each round's amounts go to a run folder
+    and its border flows are checkpointed.
     """
+    from . import tile_flow
+
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
     values = values or {"accumulation": F.lit(1.0)}
     names = list(values)
-    key = F.struct("px", "py").alias("c")
-    nodes = cells.select(key, *[values[n].cast("double").alias(n) for n in names])
-    src = F.struct(F.col("src_px").alias("px"), F.col("src_py").alias("py"))
-    dst = F.struct(F.col("dst_px").alias("px"), F.col("dst_py").alias("py"))
-    e = edges.select(src.alias("c"), dst.alias("d"), F.col("fraction").cast("double").alias("w"))
-    e = e.join(nodes.select("c"), "c", "left_semi")
-    out = e.groupBy("c").agg(F.collect_list(F.struct("d", "w")).alias("out"))
-    indeg = e.groupBy(F.col("d").alias("c")).agg(F.count(F.lit(1)).alias("rem"))
-    state = nodes.join(out, "c", "left").join(indeg, "c", "left").select(
-        "c", *names, *[F.lit(0.0).alias(f"_r_{n}") for n in names],
-        F.coalesce("rem", F.lit(0)).alias("rem"), "out",
-    ).checkpoint()
+    nodes = cells.select("px", "py", *[values[n].cast("double").alias(n) for n in names])
+    n_cells, x0, y0 = nodes.agg(F.count(F.lit(1)), F.min("px"), F.min("py")).first()
+    if n_cells == 0:
+        return nodes
+    half = tile // 2
+    origins = [(x0, y0), (x0 - half, y0 - half)] if half else [(x0, y0)]
+
+    def tiles(origin):
+        ox, oy = origin
+        return [F.floor((F.col("px") - F.lit(ox)) / tile).cast("long").alias("tile_x"),
+                F.floor((F.col("py") - F.lit(oy)) / tile).cast("long").alias("tile_y")]
+
+    e = edges.select(F.col("src_px").alias("px"), F.col("src_py").alias("py"), "dst_px", "dst_py",
+                     F.col("fraction").cast("double").alias("w"))
+    graph = nodes.select("px", "py").join(e, ["px", "py"], "left")
+    graphs = [graph.select(*tiles(o), "px", "py", "dst_px", "dst_py", "w")
+              .repartition("tile_x", "tile_y").checkpoint() for o in origins]
+    limit = n_cells + 1 if max_rounds is None else max_rounds
+    schema = "kind int, px long, py long, " + ", ".join(f"{n} double" for n in names)
+
+    def solver(origin):
+        def solve(g, arriving):
+            return tile_flow.solve_tile(g, arriving, names, tile, origin)
+        return solve
+
     folder = new_run_folder(spark, "flow_accumulation")
+    arriving = nodes
     rounds = 0
-    while True:
-        left, ready = state.agg(F.count(F.lit(1)), F.count(F.when(F.col("rem") == 0, 1))).first()
-        if left == 0:
-            break
-        if ready == 0:
-            raise RuntimeError("flow accumulation stalled; is the network acyclic?")
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"flow accumulation needs more than {max_rounds} rounds")
-        done = state.where(F.col("rem") == 0).select(
-            "c", *[(F.col(n) + F.col(f"_r_{n}")).alias(n) for n in names], "out")
-        done.select(F.col("c.px").alias("px"), F.col("c.py").alias("py"), *names).write.parquet(
-            f"{folder}/round={rounds}")
-        sent = done.select(F.explode("out").alias("o"), *names).groupBy(F.col("o.d").alias("c")).agg(
-            *[F.sum(F.col(n) * F.col("o.w")).alias(f"_in_{n}") for n in names],
-            F.count(F.lit(1)).alias("_k"))
-        state = state.where(F.col("rem") > 0).join(sent, "c", "left").select(
-            "c", *names,
-            *[(F.col(f"_r_{n}") + F.coalesce(F.col(f"_in_{n}"), F.lit(0.0))).alias(f"_r_{n}")
-              for n in names],
-            (F.col("rem") - F.coalesce(F.col("_k"), F.lit(0))).alias("rem"), "out",
-        ).checkpoint()
+    while rounds == 0 or not arriving.isEmpty():
+        if rounds >= limit:
+            raise RuntimeError("flow accumulation did not finish; is the network acyclic?")
+        origin = origins[rounds % len(origins)]
+        part, here = graphs[rounds % len(origins)], arriving.select(*tiles(origin), "px", "py", *names)
+        if rounds:
+            touched = broadcast_if_small(here.select("tile_x", "tile_y").distinct())
+            part = part.join(touched, ["tile_x", "tile_y"], "left_semi")
+        out = part.groupBy("tile_x", "tile_y").cogroup(here.groupBy("tile_x", "tile_y")) \
+            .applyInPandas(solver(origin), schema).checkpoint()
+        out.where("kind = 0").select("px", "py", *names).write.parquet(f"{folder}/round={rounds}")
+        arriving = out.where("kind = 1").select("px", "py", *names)
         rounds += 1
-    if rounds == 0:
-        # No valid cells: an empty result with the same columns.
-        return nodes.where(F.lit(False)).select(
-            F.col("c.px").alias("px"), F.col("c.py").alias("py"), *names)
-    return spark.read.parquet(folder).select("px", "py", *names)
+    got = spark.read.schema(f"px long, py long, {', '.join(f'{n} double' for n in names)}") \
+        .parquet(folder).groupBy("px", "py").agg(*[F.sum(n).alias(n) for n in names])
+    return nodes.select("px", "py").join(got, ["px", "py"], "left").select(
+        "px", "py", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])

@@ -145,13 +145,13 @@ def test_fractions_sum_to_one(spark, method):
     assert sums and all(r["s"] == pytest.approx(1.0) for r in sums)
 
 
-@pytest.mark.parametrize("method", ["mfd", "dinf"])
-def test_dag_accumulation_matches_elevation_order(spark, method):
+@pytest.mark.parametrize("method,tile", [("mfd", 256), ("mfd", 1), ("mfd", 5), ("dinf", 4), ("d8", 3)])
+def test_dag_accumulation_matches_elevation_order(spark, method, tile):
     z = random_dem(5)
     cells = cells_of(spark, z)
     edges = dr.flow_edges(cells, method)
     got = {(r["px"], r["py"]): r["accumulation"]
-           for r in dr.flow_accumulation_dag(cells, edges).collect()}
+           for r in dr.flow_accumulation_dag(cells, edges, tile=tile).collect()}
     want = accumulate_by_hand(z, edges_of(edges))
     assert_close_maps(got, want)
     # Every unit of flow ends in a sink, so sinks hold the whole total.
@@ -174,18 +174,52 @@ def test_dag_accumulation_chain_and_split(spark):
     cells = spark.createDataFrame([(0, 0, 1.0), (1, 0, 2.0), (2, 0, 3.0), (2, 1, 4.0)],
                                   "px long, py long, v double")
     edges = edges_df(spark, {((0, 0), (1, 0)): 1.0, ((1, 0), (2, 0)): 0.5, ((1, 0), (2, 1)): 0.5})
-    got = {(r["px"], r["py"]): r["acc"]
-           for r in dr.flow_accumulation_dag(cells, edges, {"acc": F.col("v")}).collect()}
-    assert got == {(0, 0): 1.0, (1, 0): 3.0, (2, 0): 4.5, (2, 1): 5.5}
+    for tile in (1, 2, 256):
+        got = {(r["px"], r["py"]): r["acc"]
+               for r in dr.flow_accumulation_dag(cells, edges, {"acc": F.col("v")}, tile=tile).collect()}
+        assert got == {(0, 0): 1.0, (1, 0): 3.0, (2, 0): 4.5, (2, 1): 5.5}
+
+
+def test_dag_accumulation_keeps_cells_with_nothing_to_pass(spark):
+    # A zero value and a cell whose only edge leads to a missing cell.
+    cells = spark.createDataFrame([(0, 0, 0.0), (1, 0, 2.0), (-3, 7, 1.5)], "px long, py long, v double")
+    edges = edges_df(spark, {((0, 0), (1, 0)): 1.0, ((-3, 7), (-4, 7)): 1.0})
+    for tile in (1, 256):
+        got = {(r["px"], r["py"]): r["acc"]
+               for r in dr.flow_accumulation_dag(cells, edges, {"acc": F.col("v")}, tile=tile).collect()}
+        assert got == {(0, 0): 0.0, (1, 0): 2.0, (-3, 7): 1.5}
 
 
 def test_dag_accumulation_rejects_a_cycle(spark):
     cells = spark.createDataFrame([(0, 0), (1, 0)], "px long, py long")
     edges = edges_df(spark, {((0, 0), (1, 0)): 1.0, ((1, 0), (0, 0)): 1.0})
-    with pytest.raises(RuntimeError):
-        dr.flow_accumulation_dag(cells, edges)
+    for tile in (1, 256):
+        with pytest.raises(Exception):
+            dr.flow_accumulation_dag(cells, edges, tile=tile)
 
 
 def test_unknown_routing_method(spark):
     with pytest.raises(ValueError):
         dr.flow_edges(spark.createDataFrame([(0, 0, 1.0)], "px long, py long, value double"), "d16")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_routing_jobs_on_workspaces(spark, data_dir, folder):
+    import os
+
+    from terrabrick.plans import drainage
+
+    root = os.path.join(data_dir, folder)
+    cells = {(r["px"], r["py"]) for r in drainage.valid_elevation(spark, root).collect()}
+    d8 = {(r["px"], r["py"]): r["accumulation"]
+          for r in drainage.flow_accumulation(spark, root).collect()}
+    for method, edges_job, acc_job in (
+            ("mfd", drainage.flow_edges_mfd, drainage.flow_accumulation_mfd),
+            ("dinf", drainage.flow_edges_dinf, drainage.flow_accumulation_dinf)):
+        edges = edges_of(edges_job(spark, root))
+        assert {s for s, _ in edges} <= cells and {d for _, d in edges} <= cells
+        acc = {(r["px"], r["py"]): r["accumulation"] for r in acc_job(spark, root).collect()}
+        assert set(acc) == cells == set(d8)
+        sinks = cells - {s for s, _ in edges}
+        assert sum(acc[c] for c in sinks) == pytest.approx(len(cells)), method
+        assert all(v >= 1.0 - 1e-9 for v in acc.values())
