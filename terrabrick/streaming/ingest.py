@@ -17,6 +17,7 @@ from ..functions.bands import BANDS, valid_reflectance
 from ..operators import composite as comp
 from ..operators.pixels import PIXEL_KEY
 from ..operators.scenes import unique_scenes
+from ..operators.sizing import broadcast_if_small, materialize
 from ..sources.tables import SCHEMAS, _fields
 
 TILE = 256
@@ -39,7 +40,7 @@ def clean_batch(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean one batch: distinct keys, valid bands, orphan flag from the catalogue."""
     ids = unique_scenes(catalog).select("scene_id", F.lit(False).alias("_known_false"))
     b = batch.dropDuplicates(list(PIXEL_KEY)).withColumns({c: valid_reflectance(c) for c in BANDS})
-    j = b.join(F.broadcast(ids), "scene_id", "left")
+    j = b.join(broadcast_if_small(ids), "scene_id", "left")
     return j.select("scene_id", "acquired", "px", "py", *BANDS, "ingested_at",
                     F.coalesce("_known_false", F.lit(True)).alias("orphan"))
 
@@ -77,10 +78,11 @@ def run_incremental_composite(spark: SparkSession, source: str, scenes: DataFram
     writes those pixels as a new generation.  Reading takes each pixel's
     latest generation.  Returns the current composite.
     """
-    ids = unique_scenes(scenes).select("scene_id")
+    # The selected scenes are fixed for the run: stored once, broadcast only when few.
+    ids = broadcast_if_small(materialize(unique_scenes(scenes).select("scene_id")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.join(F.broadcast(ids), "scene_id", "left_semi")
+        rows = (batch.join(ids, "scene_id", "left_semi")
                 .dropDuplicates(list(PIXEL_KEY))
                 .select(*PIXEL_KEY, *[valid_reflectance(b).alias(b) for b in BANDS])
                 .withColumn("tile_y", F.floor(F.col("py") / TILE).cast("long"))
@@ -90,9 +92,10 @@ def run_incremental_composite(spark: SparkSession, source: str, scenes: DataFram
         touched = spark.read.schema(_BATCH_STACK).parquet(f"{out}/stack/batch={batch_id}").select(
             "tile_y", "tile_x", "px", "py").distinct()
         tiles = touched.select("tile_y", "tile_x").distinct()
-        # Tiles are partition columns, so the broadcast tile list prunes the stack scan.
+        # Tiles are partition columns, so a broadcast tile list prunes the stack scan
+        # (dynamic partition pruning); a batch touching very many tiles joins by shuffle.
         stack = (spark.read.schema(_STACK).parquet(f"{out}/stack").where(F.col("batch") <= batch_id)
-                 .join(F.broadcast(tiles), ["tile_y", "tile_x"], "left_semi"))
+                 .join(broadcast_if_small(tiles), ["tile_y", "tile_x"], "left_semi"))
         affected = stack.join(touched, ["tile_y", "tile_x", "px", "py"], "left_semi")
         med = comp.median_composite(comp.stack_by_pixel(affected.drop("batch", "tile_x", "tile_y")))
         med.withColumn("generation", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
