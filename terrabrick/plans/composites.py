@@ -15,6 +15,7 @@ from ..operators.resample import coarsen_mean as coarsen
 from ..operators.scenes import footprint_contains, select_scenes, unique_scenes
 from ..operators.zonal import zonal_stats
 from ..sources.files import write_raster
+from ..sources.geotiff import write_geotiff_tiles
 from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, first_iso3, region_zones, selected_pixels, table, ts_bounds
@@ -161,8 +162,16 @@ def _widest_scene(spark, root) -> int:
 
 
 def export_clipped_raster(spark: SparkSession, root: str, scene_id: int | None = None,
-                          iso3: str | None = None, out: str | None = None) -> DataFrame:
-    """One scene clipped to a country at the base grid, stored as a reusable layer."""
+                          iso3: str | None = None, out: str | None = None,
+                          fmt: str = "parquet") -> DataFrame:
+    """One scene clipped to a country at the base grid, stored as a reusable layer.
+
+    ``fmt="parquet"`` stores cells clustered by tile with the grid beside
+    them; ``fmt="geotiff"`` stores one GeoTIFF per tile plus a manifest of
+    the files (``_manifest``).
+    """
+    if fmt not in ("parquet", "geotiff"):
+        raise ValueError(f"unknown raster format {fmt!r} (use parquet or geotiff)")
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     scene_id = scene_id if scene_id is not None else _widest_scene(spark, root)
@@ -173,7 +182,12 @@ def export_clipped_raster(spark: SparkSession, root: str, scene_id: int | None =
                   *[F.when(~F.isnan(b), F.col(b)).alias(b) for b in BANDS])
     if out is not False:
         r = materialize(r)
-        write_raster(r, grid, out or new_run_folder(spark, "export_clipped_raster"))
+        folder = out or new_run_folder(spark, "export_clipped_raster")
+        if fmt == "geotiff":
+            write_geotiff_tiles(r, grid, folder, list(BANDS)).write.mode("errorifexists").parquet(
+                f"{folder}/_manifest")
+        else:
+            write_raster(r, grid, folder)
     return r
 
 
