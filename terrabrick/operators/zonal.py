@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..grid import Grid
-from .sizing import broadcast_if_small
-from .zones import assign_zones, row_crossings, zone_spans
+from .zones import assign_zones, zone_spans
 
 STATS = ("mean", "sum", "min", "max", "std", "count")
 
@@ -42,36 +41,56 @@ def zonal_stats(raster: DataFrame, zones: DataFrame, grid: Grid, value: str = "v
     return out.withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
 
 
-def coverage_weights(zones: DataFrame, grid: Grid, sub: int = 4) -> DataFrame:
-    """Share of each pixel covered by each zone, from sub x sub sample points.
+def coverage_spans(zones: DataFrame, grid: Grid, sub: int = 4) -> DataFrame:
+    """Pieces of pixel rows with constant zone coverage: (zone_id, py, px_start, px_end, w, centre).
 
-    The sample points at offsets 1/8, 3/8, 5/8, 7/8 of a pixel are the cell
-    centres of a grid ``sub`` times finer, so the fine grid's spans give the
-    covered count per pixel directly.  Returns (zone_id, px, py, w, centre):
-    ``centre`` says whether the pixel centre itself is inside.
+    ``w`` is the share of a pixel's ``sub`` x ``sub`` sample points (offsets
+    1/8, 3/8, 5/8, 7/8 for ``sub`` = 4) inside the zone; those points are
+    the cell centres of a grid ``sub`` times finer, so the fine grid's spans
+    count them.  ``centre`` says whether the pixel centre itself is inside.
+    Every fine span and every centre span becomes a few change events along
+    its base row; a running sum over each (zone, row) turns the events into
+    pieces.  The table grows with zone perimeters, not areas; pieces of one
+    zone never overlap, and pixels with neither samples nor centre inside
+    are in no piece.
     """
     fine = Grid(grid.x0, grid.y0, grid.dx / sub, grid.dy / sub,
                 None if grid.width is None else grid.width * sub,
                 None if grid.height is None else grid.height * sub, grid.crs)
-    fs = zone_spans(zones, fine)
-    base_px = F.explode(
-        F.sequence(F.floor(F.col("px_start") / sub).cast("long"),
-                   F.floor(F.col("px_end") / sub).cast("long"))
-    )
-    pieces = fs.select("zone_id", F.floor(F.col("py") / sub).cast("long").alias("py"),
-                       "px_start", "px_end", base_px.alias("px"))
-    n = (F.least("px_end", F.col("px") * sub + (sub - 1))
-         - F.greatest("px_start", F.col("px") * sub) + 1)
-    weights = pieces.groupBy("zone_id", "px", "py").agg(
-        (F.sum(n) / F.lit(float(sub * sub))).alias("w")
-    )
-    centre = zone_spans(zones, grid).select(
-        "zone_id", F.explode(F.sequence("px_start", "px_end")).alias("px"), "py"
-    ).withColumn("centre", F.lit(True))
-    return weights.join(centre, ["zone_id", "px", "py"], "full_outer").select(
-        "zone_id", "px", "py", F.coalesce("w", F.lit(0.0)).alias("w"),
-        F.coalesce("centre", F.lit(False)).alias("centre"),
-    )
+    fs = zone_spans(zones, fine).select(
+        "zone_id", F.floor(F.col("py") / sub).cast("long").alias("py"),
+        F.col("px_start").alias("a"), F.col("px_end").alias("b"),
+        F.floor(F.col("px_start") / sub).cast("long").alias("ca"),
+        F.floor(F.col("px_end") / sub).cast("long").alias("cb"))
+    # Samples per base column: partial at both ends, ``sub`` in between, or all in one column.
+    one = "b - a + 1"
+    head, tail = f"{sub} * (ca + 1) - a", f"b - {sub} * cb + 1"
+    fine_events = fs.selectExpr("zone_id", "py", f"""inline(CASE WHEN ca = cb THEN array(
+            named_struct('col', ca, 'dn', {one}), named_struct('col', ca + 1, 'dn', -({one})))
+        ELSE array(
+            named_struct('col', ca, 'dn', {head}), named_struct('col', ca + 1, 'dn', -({head})),
+            named_struct('col', ca + 1, 'dn', {sub}), named_struct('col', cb, 'dn', -{sub}),
+            named_struct('col', cb, 'dn', {tail}), named_struct('col', cb + 1, 'dn', -({tail})))
+        END)""").selectExpr("zone_id", "py", "col", "dn", "0 AS dc")
+    centre_events = zone_spans(zones, grid).selectExpr(
+        "zone_id", "py", "inline(array(named_struct('col', px_start, 'd', 1), "
+        "named_struct('col', px_end + 1, 'd', -1)))").selectExpr(
+        "zone_id", "py", "col", "0 AS dn", "d AS dc")
+    ev = fine_events.unionByName(centre_events).groupBy("zone_id", "py", "col").agg(
+        F.sum("dn").alias("dn"), F.sum("dc").alias("dc"))
+    row = Window.partitionBy("zone_id", "py").orderBy("col")
+    pieces = ev.select(
+        "zone_id", "py", F.col("col").alias("px_start"),
+        (F.lead("col").over(row) - 1).alias("px_end"),
+        F.sum("dn").over(row).alias("n"), F.sum("dc").over(row).alias("c"))
+    return pieces.where((F.col("n") > 0) | (F.col("c") > 0)).select(
+        "zone_id", "py", "px_start", "px_end", (F.col("n") / float(sub * sub)).alias("w"),
+        (F.col("c") > 0).alias("centre"))
+
+
+def weighted_cover(values: DataFrame, zones: DataFrame, grid: Grid, sub: int = 4) -> DataFrame:
+    """``values`` pixels joined to the zones covering them, with coverage ``w`` and ``centre``."""
+    return assign_zones(values, coverage_spans(zones, grid, sub), carry=("w", "centre"))
 
 
 def zonal_stats_weighted(raster: DataFrame, zones: DataFrame, grid: Grid,
@@ -86,8 +105,7 @@ def zonal_stats_weighted(raster: DataFrame, zones: DataFrame, grid: Grid,
     r = raster.select("px", "py", F.when(v.isNotNull() & ~F.isnan(v), v).alias("value")).where(
         F.col("value").isNotNull()
     )
-    cover = coverage_weights(zones, grid, sub)
-    j = r.join(cover, ["px", "py"])
+    j = weighted_cover(r, zones, grid, sub)
     cv = F.when(F.col("centre"), F.col("value"))
     per_zone = j.groupBy("zone_id").agg(
         F.sum(F.col("w") * F.col("value")).alias("sum"),

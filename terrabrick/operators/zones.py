@@ -135,11 +135,12 @@ def tile_spans(spans: DataFrame, tile: int = TILE) -> DataFrame:
     )
 
 
-def _span_join(pixels: DataFrame, spans: DataFrame, how: str, tile: int) -> DataFrame:
+def _span_join(pixels: DataFrame, spans: DataFrame, how: str, tile: int,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     s = broadcast_if_small(materialize(tile_spans(spans, tile))).select(
         F.col("zone_id").alias("_zone_id"), F.col("py").alias("_s_py"),
         F.col("tile_x").alias("_s_tile"), F.col("px_start").alias("_s0"),
-        F.col("px_end").alias("_s1"),
+        F.col("px_end").alias("_s1"), *carry,
     )
     p = pixels.withColumn("_tile_x", F.floor(F.col("px") / tile).cast("long"))
     cond = (
@@ -149,12 +150,13 @@ def _span_join(pixels: DataFrame, spans: DataFrame, how: str, tile: int) -> Data
     return p.join(s, cond, how)
 
 
-def assign_zones(pixels: DataFrame, spans: DataFrame, tile: int = TILE) -> DataFrame:
-    """Inner join of pixels with zone spans; adds ``zone_id``.
+def assign_zones(pixels: DataFrame, spans: DataFrame, tile: int = TILE,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """Inner join of pixels with zone spans; adds ``zone_id`` and the span columns in ``carry``.
 
     A pixel inside several zones appears once per zone.
     """
-    j = _span_join(pixels, spans, "inner", tile)
+    j = _span_join(pixels, spans, "inner", tile, carry)
     return j.withColumnRenamed("_zone_id", "zone_id").drop(
         "_tile_x", "_s_py", "_s_tile", "_s0", "_s1"
     )

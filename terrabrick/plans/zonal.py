@@ -134,8 +134,7 @@ def catalog_zonal_report(spark: SparkSession, root: str, out: str | None = None)
     grid = base(spark, root)
     aligned, rejects, names = catalog_layers(spark, root)
     v = aligned.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    cover = zs.coverage_weights(zones, grid)
-    j = v.join(cover, ["px", "py"])
+    j = zs.weighted_cover(v, zones, grid)
     cv = F.when(F.col("centre"), F.col("value"))
     st = j.groupBy("zone_id", "layer").agg(
         F.sum(F.col("w") * F.col("value")).alias("sum"),

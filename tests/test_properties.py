@@ -124,3 +124,35 @@ def test_skew_safe_join_equals_plain_join(spark):
     got = skew_safe_join(many, one, "k", "left", hot_share=0.1, min_hot_rows=10)
     want = many.join(one, "k", "left")
     assert sorted(got.select("k", "v", "w").collect()) == sorted(want.select("k", "v", "w").collect())
+
+
+def test_coverage_pieces_match_sample_points(spark):
+    from terrabrick.operators.zonal import weighted_cover
+
+    rng = random.Random(9)
+    grid = Grid(0.03, 0.07, 0.5, -0.5, 26, 26)
+    zones = []
+    for z in range(4):
+        cx, cy = rng.uniform(3, 9), rng.uniform(-9, -3)
+        parts = [[_star(rng, cx, cy, rng.uniform(1.5, 3), rng.randint(5, 20)),
+                  _star(rng, cx, cy, 0.6, 6)[::-1]]]
+        if z % 2:
+            parts.append([_star(rng, cx + 3.5, cy, 0.7, 7)])
+        zones.append((z, parts))
+    zdf = spark.createDataFrame(zones, GEOM)
+    px = spark.range(grid.width * grid.height).select(
+        (F.col("id") % grid.width).alias("px"), (F.col("id") / grid.width).cast("long").alias("py"))
+    got = {(r["zone_id"], r["px"], r["py"]): (r["w"], r["centre"])
+           for r in weighted_cover(px, zdf, grid).collect()}
+    want = {}
+    offsets = [(k + 0.5) / 4 for k in range(4)]
+    for z, parts in zones:
+        for x in range(grid.width):
+            for y in range(grid.height):
+                inside = lambda fx, fy: any(_ray(grid.x0 + fx * grid.dx, grid.y0 + fy * grid.dy, p)
+                                            for p in parts)
+                n = sum(inside(x + ox, y + oy) for ox in offsets for oy in offsets)
+                c = inside(x + 0.5, y + 0.5)
+                if n or c:
+                    want[(z, x, y)] = (n / 16, c)
+    assert got == want
