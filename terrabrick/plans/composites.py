@@ -14,8 +14,7 @@ from ..operators.pixels import clean_bands, link_quality, unique_pixels
 from ..operators.resample import coarsen_mean as coarsen
 from ..operators.scenes import footprint_contains, select_scenes, unique_scenes
 from ..operators.zonal import zonal_stats
-from ..sources.files import write_raster
-from ..sources.geotiff import write_geotiff_tiles
+from ..sources.files import check_raster_format, store_raster
 from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, first_iso3, region_zones, selected_pixels, table, ts_bounds
@@ -50,16 +49,18 @@ def _clipped(spark, root, year, iso3, max_cloud, collection="optical_l2a"):
 
 
 def clipped_composite(spark: SparkSession, root: str, year: int = 2023, iso3: str | None = None,
-                      max_cloud: float = 30.0, out: str | None = None) -> DataFrame:
+                      max_cloud: float = 30.0, out: str | None = None,
+                      fmt: str = "parquet") -> DataFrame:
     """Low-cloud yearly median of the spectral bands, clipped to a country's zones.
 
-    The composite is also written as a stored raster.
+    The composite is also written as a stored raster (``fmt`` parquet or geotiff).
     """
+    check_raster_format(fmt)
     c, grid = _clipped(spark, root, year, iso3, max_cloud)
     c = c.select("px", "py", *BANDS)
     if out is not False:
         c = materialize(c)
-        write_raster(c, grid, out or new_run_folder(spark, "clipped_composite"))
+        store_raster(c, grid, out or new_run_folder(spark, "clipped_composite"), list(BANDS), fmt)
     return c
 
 
@@ -170,8 +171,7 @@ def export_clipped_raster(spark: SparkSession, root: str, scene_id: int | None =
     them; ``fmt="geotiff"`` stores one GeoTIFF per tile plus a manifest of
     the files (``_manifest``).
     """
-    if fmt not in ("parquet", "geotiff"):
-        raise ValueError(f"unknown raster format {fmt!r} (use parquet or geotiff)")
+    check_raster_format(fmt)
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     scene_id = scene_id if scene_id is not None else _widest_scene(spark, root)
@@ -182,12 +182,7 @@ def export_clipped_raster(spark: SparkSession, root: str, scene_id: int | None =
                   *[F.when(~F.isnan(b), F.col(b)).alias(b) for b in BANDS])
     if out is not False:
         r = materialize(r)
-        folder = out or new_run_folder(spark, "export_clipped_raster")
-        if fmt == "geotiff":
-            write_geotiff_tiles(r, grid, folder, list(BANDS)).write.mode("errorifexists").parquet(
-                f"{folder}/_manifest")
-        else:
-            write_raster(r, grid, folder)
+        store_raster(r, grid, out or new_run_folder(spark, "export_clipped_raster"), list(BANDS), fmt)
     return r
 
 

@@ -13,7 +13,7 @@ from ..operators import zones as zn
 from ..operators.classify import confusion_matrix as confusion
 from ..operators.classify import accuracy
 from ..operators.sizing import materialize
-from ..sources.files import write_raster, write_features
+from ..sources.files import check_raster_format, store_raster, write_features
 from ..session import new_run_folder
 from .common import base, first_iso3, grid_of, region_zones, table, ts_bounds
 
@@ -135,8 +135,13 @@ def _night_grid(spark, root):
 
 
 def first_scene_extract(spark: SparkSession, root: str, iso3: str | None = None,
-                        start="2016-01-01", end="2025-01-01", out: str | None = None) -> DataFrame:
-    """The first night-lights month in range, clipped to a country, stored with its grid."""
+                        start="2016-01-01", end="2025-01-01", out: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
+    """The first night-lights month in range, clipped to a country, stored with its grid.
+
+    ``fmt`` picks the stored form: clustered Parquet or one GeoTIFF per tile.
+    """
+    check_raster_format(fmt)
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     g = _night_grid(spark, root)
@@ -149,7 +154,7 @@ def first_scene_extract(spark: SparkSession, root: str, iso3: str | None = None,
     r = c.select("ts", "px", "py", F.when(~F.isnan("value"), F.col("value")).alias("avg_rad"))
     if out is not False:
         r = materialize(r)
-        write_raster(r, g, out or new_run_folder(spark, "first_scene_extract"))
+        store_raster(r, g, out or new_run_folder(spark, "first_scene_extract"), ["avg_rad"], fmt)
     return r
 
 
