@@ -2,8 +2,9 @@
 
 One call receives the drainage graph of one tile (a row per cell and
 out-edge) and the flow arriving at its cells in this round.  It settles
-the tile's cells in topological order (Kahn's algorithm), so flow that
-stays inside the tile is passed on within the call, and returns:
+the tile's cells in topological order (Kahn's algorithm, one vectorised
+step per level), so flow that stays inside the tile is passed on within
+the call, and returns:
 
 * kind 0: the amount each cell of the tile received and passed through
   in this round (the round's share of its accumulation), and
@@ -16,7 +17,6 @@ is the sum of its kind-0 amounts over all rounds.
 from __future__ import annotations
 
 import sys
-from collections import deque
 
 import numpy as np
 import pandas as pd
@@ -68,21 +68,23 @@ def solve_tile(graph: pd.DataFrame, arriving: pd.DataFrame, names: list[str],
     i_src, i_dst, i_w = i_src[order], i_dst[order], i_w[order]
     starts = np.searchsorted(i_src, np.arange(n + 1))
     indeg = np.bincount(i_dst, minlength=n)
-    queue = deque(np.flatnonzero(indeg == 0).tolist())
-    dst_list, w_list, starts_list = i_dst.tolist(), i_w.tolist(), starts.tolist()
+    # Kahn's algorithm one level at a time: every cell of the frontier is final,
+    # and all of its out-edges are applied in one vectorised step.
+    frontier = np.flatnonzero(indeg == 0)
     settled = 0
-    while queue:
-        u = queue.popleft()
-        settled += 1
-        row = amount[u]
-        moving = row.any()
-        for j in range(starts_list[u], starts_list[u + 1]):
-            v = dst_list[j]
-            if moving:
-                amount[v] += w_list[j] * row
-            indeg[v] -= 1
-            if indeg[v] == 0:
-                queue.append(v)
+    while frontier.size:
+        settled += frontier.size
+        first, count = starts[frontier], starts[frontier + 1] - starts[frontier]
+        total = int(count.sum())
+        if total == 0:
+            break
+        within = np.arange(total) - np.repeat(np.cumsum(count) - count, count)
+        edge = np.repeat(first, count) + within
+        dst = i_dst[edge]
+        np.add.at(amount, dst, amount[i_src[edge]] * i_w[edge][:, None])
+        indeg -= np.bincount(dst, minlength=n)
+        reached = np.unique(dst)
+        frontier = reached[indeg[reached] == 0]
     if settled < n:
         raise RuntimeError("drainage network has a cycle inside a tile")
 
