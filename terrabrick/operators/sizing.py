@@ -65,16 +65,17 @@ def hot_keys_of(counts: DataFrame, key: str, n: str = "n", hot_share: float = 0.
                 min_hot_rows: int = 100_000) -> tuple[int, list]:
     """Total rows and the keys holding more than ``hot_share`` of them.
 
-    ``counts`` has one row per key with its row count ``n``; one job returns
-    the total and the candidate keys (at most total / ``min_hot_rows``).
+    ``counts`` has one row per key with its row count ``n``.  The total is
+    found first; only keys above the bound ``max(total * hot_share,
+    min_hot_rows)`` reach the driver, and there are at most ``1 / hot_share``
+    of those.
     """
-    r = counts.agg(
-        F.sum(n).alias("total"),
-        F.collect_list(F.when(F.col(n) > min_hot_rows, F.struct(key, n))).alias("cand"),
-    ).first()
-    total = int(r["total"] or 0)
+    total = int(counts.agg(F.sum(n)).first()[0] or 0)
     bound = max(int(total * hot_share), min_hot_rows)
-    return total, [c[key] for c in (r["cand"] or []) if c[n] > bound]
+    if total <= bound:
+        return total, []
+    hot = counts.where(F.col(n) > bound).select(key).collect()
+    return total, [r[0] for r in hot]
 
 
 def skew_safe_join(many: DataFrame, one: DataFrame, key: str, how: str = "left",
