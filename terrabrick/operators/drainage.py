@@ -45,35 +45,30 @@ from .sizing import broadcast_if_small, hot_keys_of, join_splitting_hot_keys
 D8 = ((0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1))
 
 
-# Columns per group when gathering neighbourhoods; a group holds three rows of one such span.
-NEIGHBOURHOOD_SPAN = 512
-
-
-def _neighbourhood(cells: DataFrame, value: str, span: int = NEIGHBOURHOOD_SPAN) -> DataFrame:
+def _neighbourhood(cells: DataFrame, value: str) -> DataFrame:
     """(cx, cy, own, z0..z7): each valid cell with the heights of its eight neighbours.
 
-    Each cell is sent to the groups of its own row and of the rows above and
-    below, keyed by row and ``span``-wide column block (a cell on a block
-    edge also goes to the next block as a halo), so the shuffle carries
-    about three copies of the grid rather than nine.  A group turns each of
-    its three rows into a map from column to height, and every centre cell
-    looks its neighbours up there.  A missing or invalid neighbour is NULL;
-    ``cells`` must hold one row per cell.
+    Every cell sends its height to its neighbours and one aggregation
+    gathers them.  The map-side partial aggregation merges the messages for
+    one centre that start in the same input partition, so the shuffle
+    carries about one row per cell, not nine.  A neighbour that is missing
+    or invalid is NULL.
     """
-    blk = f"floor(px / {span})"
-    halo = (f"filter(array({blk}, IF(pmod(px, {span}) = 0, {blk} - 1, NULL), "
-            f"IF(pmod(px, {span}) = {span - 1}, {blk} + 1, NULL)), b -> b IS NOT NULL)")
-    sent = cells.selectExpr("px", "py", f"CAST({value} AS DOUBLE) AS z",
-                            "explode(array(-1, 0, 1)) AS oy", f"explode({halo}) AS blk")
-    rows = sent.groupBy(F.expr("py - oy").alias("cy"), "blk").agg(*[
-        F.map_from_entries(F.collect_list(F.when(F.col("oy") == oy, F.struct("px", "z")))).alias(f"r{i}")
-        for i, oy in enumerate((-1, 0, 1))])
-    centre = rows.selectExpr(
-        "cy", "r0", "r1", "r2",
-        f"explode(map_filter(r1, (k, v) -> floor(k / {span}) = blk)) AS (cx, own)")
-    return centre.selectExpr(
-        "cx", "cy", "own",
-        *[f"try_element_at(r{oy + 1}, cx + {ox}) AS z{i}" for i, (ox, oy) in enumerate(D8)])
+    msgs = F.array(
+        F.struct(F.lit(-1).alias("d"), F.lit(0).alias("ox"), F.lit(0).alias("oy")),
+        *[F.struct(F.lit(i).alias("d"), F.lit(ox).alias("ox"), F.lit(oy).alias("oy"))
+          for i, (ox, oy) in enumerate(D8)],
+    )
+    # A cell at (px, py) is neighbour d of the centre (px - ox, py - oy).
+    sent = cells.select("px", "py", F.col(value).cast("double").alias("z"),
+                        F.explode(msgs).alias("m")).select(
+        (F.col("px") - F.col("m.ox")).alias("cx"), (F.col("py") - F.col("m.oy")).alias("cy"),
+        F.col("m.d").alias("d"), "z",
+    )
+    return sent.groupBy("cx", "cy").agg(
+        F.max(F.when(F.col("d") == -1, F.col("z"))).alias("own"),
+        *[F.max(F.when(F.col("d") == i, F.col("z"))).alias(f"z{i}") for i in range(8)],
+    ).where(F.col("own").isNotNull())
 
 
 def _offset_case(k: str, axis: int) -> str:

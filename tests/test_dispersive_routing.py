@@ -225,12 +225,11 @@ def test_routing_jobs_on_workspaces(spark, data_dir, folder):
         assert all(v >= 1.0 - 1e-9 for v in acc.values())
 
 
-@pytest.mark.parametrize("span", [1, 2, 3, 5, 512])
-def test_neighbourhood_across_column_blocks(spark, span):
+def test_neighbourhood_matches_lookup(spark):
     z = random_dem(8, n=11, holes=12)
     z[(-2, -1)] = 99.0  # a lone cell left of and above the rest
     got = {(r["cx"], r["cy"]): tuple(r[f"z{i}"] for i in range(8)) + (r["own"],)
-           for r in dr._neighbourhood(cells_of(spark, z), "value", span).collect()}
+           for r in dr._neighbourhood(cells_of(spark, z), "value").collect()}
     want = {(x, y): tuple(z.get((x + ox, y + oy)) for ox, oy in NEIGHBOURS) + (v,)
             for (x, y), v in z.items()}
     assert got == want
