@@ -67,25 +67,38 @@ def solve_tile(graph: pd.DataFrame, arriving: pd.DataFrame, names: list[str],
     order = np.argsort(i_src, kind="stable")
     i_src, i_dst, i_w = i_src[order], i_dst[order], i_w[order]
     starts = np.searchsorted(i_src, np.arange(n + 1))
-    indeg = np.bincount(i_dst, minlength=n)
+
+    def out_edges(nodes: np.ndarray) -> np.ndarray:
+        first, count = starts[nodes], starts[nodes + 1] - starts[nodes]
+        within = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(first, count) + within
+
+    # Only cells downstream of arriving flow can change: after the first round
+    # that is a small part of the tile, so the solve is limited to it.
+    live = np.zeros(n, dtype=bool)
+    frontier = np.flatnonzero(amount.any(axis=1))
+    live[frontier] = True
+    while frontier.size:
+        nxt = np.unique(i_dst[out_edges(frontier)])
+        frontier = nxt[~live[nxt]]
+        live[frontier] = True
+    n_live = int(live.sum())
+    indeg = np.bincount(i_dst[live[i_src]], minlength=n)
     # Kahn's algorithm one level at a time: every cell of the frontier is final,
     # and all of its out-edges are applied in one vectorised step.
-    frontier = np.flatnonzero(indeg == 0)
+    frontier = np.flatnonzero(live & (indeg == 0))
     settled = 0
     while frontier.size:
         settled += frontier.size
-        first, count = starts[frontier], starts[frontier + 1] - starts[frontier]
-        total = int(count.sum())
-        if total == 0:
+        edge = out_edges(frontier)
+        if edge.size == 0:
             break
-        within = np.arange(total) - np.repeat(np.cumsum(count) - count, count)
-        edge = np.repeat(first, count) + within
         dst = i_dst[edge]
         np.add.at(amount, dst, amount[i_src[edge]] * i_w[edge][:, None])
         indeg -= np.bincount(dst, minlength=n)
         reached = np.unique(dst)
         frontier = reached[indeg[reached] == 0]
-    if settled < n:
+    if settled < n_live:
         raise RuntimeError("drainage network has a cycle inside a tile")
 
     kept = amount.any(axis=1)
