@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 LENGTHS = (2048, 4096, 8192, 16384)
+# Texts that are packed together.
+ROWS_AT_ONCE = 4000
 
 
 def training_cost(length: int) -> float:
@@ -85,7 +87,7 @@ def pack_documents(documents: DataFrame, lengths: Sequence[int] = LENGTHS,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Numbers of one task follow each other; tasks are 2**40 apart.
         next_id = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             found = [(i, a, n) for i, t in enumerate(texts) for a, n in pieces(len(t or b""), most)]
             place, offset, made = pack([n for _, _, n in found], lengths, cost)

@@ -2,7 +2,7 @@
 
 Python operators read texts as UTF-8 bytes, a block of documents at a time,
 and work on all words of a block at once.  Blocks hold whole documents and
-about a megabyte, so memory stays bounded by the longest single text.
+about half a megabyte, so memory stays bounded by the longest single text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+# Rows that a Python task turns into Python objects at a time.
+ROWS_AT_ONCE = 256
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 # Every ASCII byte that is neither a letter nor a digit.
@@ -40,10 +42,11 @@ def map_texts(df: DataFrame, text: Column, columns: str, compute: Callable,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = compute(batch.column(0).to_pylist())
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                made = compute(part.column(0).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    batch.columns[1:] + [pa.array(v, type=t) for v, t in zip(made, types, strict=True)],
+                    part.columns[1:] + [pa.array(v, type=t) for v, t in zip(made, types, strict=True)],
                     names=schema.names)
 
     source = df.select(text.cast("binary").alias("_text"), *[F.col(f"`{c}`") for c in keep])
@@ -51,7 +54,7 @@ def map_texts(df: DataFrame, text: Column, columns: str, compute: Callable,
 
 
 def blocks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Joined bytes and document offsets of about a megabyte of whole texts at a time."""
+    """Joined bytes and document offsets of about half a megabyte of whole texts at a time."""
     part: list[bytes] = []
     size = 0
     for t in texts:

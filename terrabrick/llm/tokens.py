@@ -22,7 +22,6 @@ from . import text as tx
 MARKER = "▁"
 # A table this large is emptied before it grows further; results do not depend on it.
 TABLE_ENTRIES = 400_000
-TEXTS_AT_ONCE = 200
 _CHUNK = re.compile(f"{MARKER}+[^{MARKER}]*")
 
 
@@ -120,11 +119,9 @@ def decode_documents(encoded: DataFrame, model: bytes, keep: list[str]) -> DataF
 def token_digests(documents: DataFrame, model: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep``, n_tokens, and the SHA-256 of the ids and of the text decoded from them."""
     def compute(texts):
-        codec, rows = _codec(model), []
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            for n, ids, back in codec.digests([(t or b"").decode() for t in texts[i:i + TEXTS_AT_ONCE]]):
-                rows.append((n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest()))
-        return list(zip(*rows))
+        found = _codec(model).digests([(t or b"").decode() for t in texts])
+        return list(zip(*[(n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
+                          for n, ids, back in found]))
 
     return tx.map_texts(documents, F.col(f"`{text}`"), "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
                         compute, keep)
