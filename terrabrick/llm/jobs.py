@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .language import UNKNOWN, fit_languages, identify_language
 from .near_duplicates import near_duplicate_groups, without_near_duplicates
+from .fingerprints import fingerprint_documents
 from .packing import pack_documents
 from .quality import fit_quality, score_quality
+from .quality_rules import fit_rules, judge_quality
 from .text import labelled_texts
 from .tokens import token_digests
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from .urls import filter_urls
 
 # Texts that a classifier learns from, at most.
 MOST_EXAMPLES = 20_000
 SCORE_OF_ONE = 0.3
 # Cosines with a language's prototype below this say that a text is in none of the languages.
 LEAST_LIKENESS = 0.02
+# Hosts with their subdomains, a path's beginning and the verdict.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def in_fold(parts: int, part: int) -> Column:
@@ -120,3 +126,20 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
 def pack(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Pack the documents into training sequences."""
     return pack_documents(documents)
+
+
+def ruled_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts for each document, whether base rules reject it, and the trees' verdict."""
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    trees = fit_rules(labelled_texts(documents, labels, "quality", MOST_EXAMPLES))
+    return judge_quality(documents, trees, ["doc_id"])
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by listed rules or else by its characters."""
+    return filter_urls(read_table(spark, root, "pages"), URL_RULES, ["page_id"])
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its edited copy, with their likeness."""
+    return fingerprint_documents(read_table(spark, root, "documents"))
