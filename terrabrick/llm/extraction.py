@@ -1,17 +1,16 @@
 """Main text of web pages by wrappers that are inferred for each host.
 
-A page is reduced to its skeleton: the containers it opens and closes, with
-a slot for each block of text.  Neighbouring repeats of a group fold into
-one repeated group.  A host's wrapper starts as one skeleton and is aligned
-with the others, one by one: parts that only one side has become optional
-groups, and a group that repeats on either side becomes a repeated one.  So
-a wrapper is a regular expression without alternatives: fixed tokens, text
-slots, optional and repeated groups.
-
-A slot holds main text unless it lies in a container for something else,
-such as a menu, or outside the article, where the host's wrapper has one.
-Without an article, slots whose text is the same on every page of the host
-and slots made of links are left out too.
+A page is reduced to its skeleton: nested containers and, between them,
+slots for blocks of text.  Neighbours of the same kind fold into one
+repeated group.  A host's wrapper starts as one skeleton and is aligned with
+the others, one by one: what only one side has becomes optional, what either
+side repeats becomes repeated.  So a wrapper is a regular expression without
+alternatives, and every text of every page of the host has a slot in it.
+
+A slot holds main text if it lies in the page's article and in no container
+for something else, such as a menu.  On a page without an article, the
+wrapper tells: slots with the same text on all of the host's pages, and
+slots made of links, are left out.
 
 Wrappers are made from distinct skeletons, which are few for each host, and
 merged in two steps, so no task gathers a host's pages.
@@ -33,42 +32,47 @@ from . import text as tx
 from ..operators.sizing import broadcast_if_small, materialize
 from .urls import url_host
 
-# Elements whose contents are no text of the page, and those that hold no main text.
-SILENT = "script style head template noscript svg math object iframe canvas audio video".split()
-ASIDE = "nav header footer aside form menu dialog button select textarea label fieldset figcaption".split()
-# Words in class, id or role that mark such containers.
+# Elements that hold no main text, and words in class, id or role that mark such elements.
+ASIDE = "nav header footer aside form menu dialog button select option label".split()
 ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     footer form header menu nav navbar navigation newsletter notice notices pagination popup promo promoted related
     reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
-ARTICLE, ARTICLE_WORDS = ("article", "main"), {"article", "main", "content", "post", "story"}
-# Elements inside a line of text; every other tag ends a block.
+ARTICLE_WORDS = {"article", "main", "content", "post", "story"}
+# Elements inside a line of text, and those that part blocks but are often left open; others are containers.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr""".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|math|object|iframe|canvas|audio|video|textarea"
-                    r"|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-                    re.DOTALL | re.IGNORECASE)
+PARTING = set("p li dt dd tr td th h1 h2 h3 h4 h5 h6 hr html body meta link base input".split())
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+    r"|<(script|style|template|noscript|svg|math|object|iframe|canvas|audio|video|textarea|title)\b[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.DOTALL | re.IGNORECASE)
 _MARKS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Pages of a host that must have a slot before its text can count as always the same.
+LEAST_PAGES = 3
+
+# A node is [kind and tag, whether it repeats, nodes inside]; a text slot is ["#", ...].  The kinds are
+# "-" for something else than main text, "3" to "1" for an article, surely to maybe, and "0" for the rest.
+Node = list
 
 
-def container(tag: str, attributes: str) -> str:
-    """How a skeleton names a container: ``-`` aside, ``+`` article, or ``.`` any other."""
+def kind(tag: str, attributes: str) -> str:
+    """What a container's tag and its class, id and role say that it holds."""
     words = {w for m in _MARKS.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(m.groups("")).lower())}
     if tag in ASIDE or words & ASIDE_WORDS:
         return "-"
-    return "+" if tag in ARTICLE or words & ARTICLE_WORDS else "."
+    return "3" if tag == "article" else "2" if tag == "main" else "1" if words & ARTICLE_WORDS else "0"
 
 
-def parse(page: str) -> tuple[list[str], list[tuple[str, int]]]:
-    """Tokens of a page, and for each ``#`` among them the text and how many of its characters are linked.
+def parse(page: str) -> tuple[Node, list[tuple[str, int]]]:
+    """A page as a node whose slots are numbered in their third place, and each text with its linked characters.
 
-    Containers open as their name and tag and close as ``/``.  Unclosed
-    containers close with the one around them.  White space in a text
-    becomes one space and character references are decoded.
+    An unclosed container closes with the one around it.  White space in a
+    text becomes one space; character references are decoded.
     """
-    tokens: list[str] = []
+    root: Node = ["0", False, []]
     texts: list[tuple[str, int]] = []
-    opened: list[str] = []
+    opened = [root]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -76,7 +80,7 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int]]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            tokens.append("#")
+            opened[-1][2].append(["#", False, [len(texts)]])
             texts.append((text, min(linked, len(text))))
         parts.clear()
         linked = 0
@@ -86,61 +90,180 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int]]]:
         linked += (m.start() - at) * in_link
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
-            continue
         if tag in INLINE:
             in_link = not m[2] if tag == "a" else in_link
             parts.append(" " if tag == "br" else "")
-            continue
-        end_block()
-        if m[2]:
-            if tag in opened:
-                while opened.pop() != tag:
-                    tokens.append("/")
-                tokens.append("/")
-        elif tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option", "h1", "h2", "h3", "h4", "h5", "h6"):
-            # These are often left open, so they part blocks without being containers.
-            pass
-        elif tag not in VOID and tag not in ("html", "body"):
-            opened.append(tag)
-            tokens.append(container(tag, m[4]) + tag)
+        elif tag:
+            end_block()
+            if m[2]:
+                depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0][1:] == tag), None)
+                del opened[depth or len(opened):]
+            elif tag not in PARTING:
+                opened.append([kind(tag, m[4]) + tag, False, []])
+                opened[-2][2].append(opened[-1])
     parts.append(page[at:])
     end_block()
-    return tokens + ["/"] * len(opened), texts
+    return root, texts
 
 
-# A wrapper is a list of items: a token, or [mark, items] with the mark "?" for optional, "*" for
-# repeated and "*?" for both.
-def fold(items: list, slots: list[list[int]], longest: int = 12) -> tuple[list, list[list[int]]]:
-    """Turn neighbouring repeats of a group into one repeated group, short groups first.
+def fold(nodes: list[Node]) -> list[Node]:
+    """Turn neighbours of the same kind and tag into one repeated node that fits all of them.
 
-    ``slots`` tells which texts each item holds, so that it can be followed where a text went.
+    The slots of a folded node list all the texts that they stand for.
     """
-    size = 1
-    while size <= min(longest, len(items) // 2):
-        made, kept, i, changed = [], [], 0, False
-        while i < len(items):
-            group, end = items[i:i + size], i + size
-            while len(group) == size and items[end:end + size] == group:
-                end += size
-            if end > i + size and balanced(group):
-                made.append(["*", group])
-                kept.append([s for k in slots[i:end] for s in k])
-                i, changed = end, True
-            else:
-                made.append(items[i])
-                kept.append(slots[i])
-                i += 1
-        items, slots = made, kept
-        size = 1 if changed and size > 1 else size + 1
-    return items, slots
-
-
-def balanced(items: list) -> bool:
-    """Whether the items close exactly the containers that they open, and are no repeated group alone."""
-    depth = 0
-    for x in items:
-        depth += 0 if isinstance(x, list) or x == "#" else -1 if x == "/" else 1
-        if depth < 0:
-            return False
-    return depth == 0 and not (len(items) == 1 and isinstance(items[0], list))
+    folded: list[Node] = []
+    for name, repeats, inside in nodes:
+        inside = inside if name == "#" else fold(inside)
+        if folded and folded[-1][0] == name:
+            before = folded[-1]
+            before[1] = True
+            before[2] = before[2] + inside if name == "#" else align(before[2], inside)
+        else:
+            folded.append([name, repeats, inside])
+    return folded
+
+
+def align(a: list[Node], b: list[Node]) -> list[Node]:
+    """One list of nodes that fits both ``a`` and ``b``: nodes of the same name pair off in order.
+
+    Nodes without a partner stay as optional ones.  What slots hold is joined.
+    """
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i in range(len(a) - 1, -1, -1):
+        for j in range(len(b) - 1, -1, -1):
+            best[i][j] = (best[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(best[i + 1][j], best[i][j + 1]))
+    made, i, j = [], 0, 0
+    while i < len(a) and j < len(b):
+        if a[i][0] == b[j][0]:
+            inside = a[i][2] + b[j][2] if a[i][0] == "#" else align(a[i][2], b[j][2])
+            made.append([a[i][0], a[i][1] or b[j][1], inside])
+            i, j = i + 1, j + 1
+        elif best[i + 1][j] >= best[i][j + 1]:
+            made.append(a[i])
+            i += 1
+        else:
+            made.append(b[j])
+            j += 1
+    return made + a[i:] + b[j:]
+
+
+def slots(nodes: list[Node], around: tuple[str, ...] = ()) -> Iterator[tuple[Node, tuple[str, ...]]]:
+    """Every slot in order, with the kinds of the containers around it."""
+    for node in nodes:
+        if node[0] == "#":
+            yield node, around
+        else:
+            yield from slots(node[2], (*around, node[0][0]))
+
+
+def skeleton(page: str) -> tuple[str, list[int], list[tuple[str, int]]]:
+    """A page's skeleton with its slots numbered, the slot of each text, and the texts."""
+    root, texts = parse(page)
+    nodes = fold(root[2])
+    slot_of = [0] * len(texts)
+    for k, (node, _) in enumerate(slots(nodes)):
+        for i in node[2]:
+            slot_of[i] = k
+        node[2] = [k]
+    return json.dumps(nodes, separators=(",", ":")), slot_of, texts
+
+
+# What is known of a slot's texts: least and greatest hash, linked characters, characters, pages.
+def _joined_facts(facts: list[list[int]]) -> list[int]:
+    low, high, linked, size, pages = zip(*facts)
+    return [min(low), max(high), sum(linked), sum(size), sum(pages)]
+
+
+def merge_wrappers(wrappers: list[str]) -> str:
+    """Align wrappers, or skeletons whose slots hold facts, into one."""
+    merged: list[Node] = []
+    for w in sorted(wrappers):
+        merged = align(merged, json.loads(w))
+        for node, _ in slots(merged):
+            node[2] = [_joined_facts(node[2])]
+    return json.dumps(merged, separators=(",", ":"))
+
+
+def main_slots(page: str, wrapper: str) -> list[int]:
+    """The slots of a skeleton that hold main text, by the wrapper of its host."""
+    nodes, known = json.loads(page), json.loads(wrapper)
+    level = max((k for _, around in slots(nodes) if "-" not in around for k in around), default="0")
+    facts: dict[int, list[int]] = {}
+    if level < "1":
+        # Aligned with the page, a wrapper's slot holds its facts and the page's slot number.
+        for node, _ in slots(align(known, nodes)):
+            own = [x for x in node[2] if isinstance(x, list)]
+            facts |= {x: own[0] for x in node[2] if own and not isinstance(x, list)}
+
+    def holds_text(k: int) -> bool:
+        low, high, linked, size, pages = facts.get(k, [0, 1, 0, 1, 1])
+        return 2 * linked < size and (low != high or pages < LEAST_PAGES)
+
+    return [node[2][0] for node, around in slots(nodes)
+            if "-" not in around and (level in around if level >= "1" else holds_text(node[2][0]))]
+
+
+def _with_facts(page: str, facts: list) -> str:
+    nodes = json.loads(page)
+    for node, _ in slots(nodes):
+        node[2] = [[int(x) for x in facts[node[2][0]]]]
+    return json.dumps(nodes, separators=(",", ":"))
+
+
+def host_wrappers(skeletons: DataFrame) -> DataFrame:
+    """host and wrapper, from distinct skeletons (host, wrapper) whose slots hold facts.
+
+    A host's skeletons are merged in parts first and the parts' wrappers then,
+    so that a host with many of them keeps several tasks busy.
+    """
+    def merged(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [merge_wrappers(list(group["wrapper"]))]})
+
+    parts = int(skeletons.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = (skeletons.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(parts)))
+             .applyInPandas(lambda group: merged(group), "host string, wrapper string"))
+    return first.groupBy("host").applyInPandas(lambda group: merged(group), "host string, wrapper string")
+
+
+def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", page: str = "html") -> DataFrame:
+    """The columns ``keep`` of every page and ``text``, its main text.
+
+    Blocks are joined by an empty line.  A null or empty page, or one
+    without main text, has an empty text.  Pages whose URL is null or has no
+    host share one wrapper.  Repeated rows stay repeated.
+    """
+    def compute(found):
+        rows = []
+        for t in found:
+            shape, slot_of, texts = skeleton((t or b"").decode())
+            rows.append((shape, [{"slot": k, "text": x, "linked": n, "hash": zlib.crc32(x.encode())}
+                                 for k, (x, n) in zip(slot_of, texts)]))
+        return list(zip(*rows))
+
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
+                        url_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{page}`").alias("page"))
+    parsed = tx.map_texts(rows, F.col("page"), "skeleton string, "
+                          "blocks array<struct<slot: int, text: string, linked: int, hash: bigint>>",
+                          compute, ["row", "host"])
+    facts = (parsed.select("host", "skeleton", F.explode("blocks").alias("b"))
+             .groupBy("host", "skeleton", F.col("b.slot").alias("slot"))
+             .agg(F.min("b.hash").alias("low"), F.max("b.hash").alias("high"), F.sum("b.linked").alias("linked"),
+                  F.sum(F.length("b.text")).alias("size"), F.count(F.lit(1)).alias("pages")))
+    shapes = materialize(facts.groupBy("host", "skeleton").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "low", "high", "linked", "size", "pages"))).alias("facts")))
+
+    @F.pandas_udf("string")
+    def with_facts(skeletons: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([_with_facts(s, [list(x.values())[1:] for x in f]) for s, f in zip(skeletons, found)])
+
+    @F.pandas_udf("array<int>")
+    def chosen(skeletons: pd.Series, wrappers: pd.Series) -> pd.Series:
+        return pd.Series([main_slots(s, w) for s, w in zip(skeletons, wrappers)])
+
+    wrappers = host_wrappers(shapes.select("host", with_facts("skeleton", "facts").alias("wrapper")))
+    main = materialize(shapes.join(wrappers, "host")
+                       .select("host", F.xxhash64("skeleton").alias("shape"), chosen("skeleton", "wrapper").alias("main")))
+    kept = F.filter("blocks", lambda b: F.array_contains(F.col("main"), b["slot"]))
+    return (parsed.withColumn("shape", F.xxhash64("skeleton"))
+            .join(broadcast_if_small(main, 200_000), ["host", "shape"], "left")
+            .select("row.*", F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"), F.lit("")).alias("text")))

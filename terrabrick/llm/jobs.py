@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .language import UNKNOWN, fit_languages, identify_language
 from .near_duplicates import near_duplicate_groups, without_near_duplicates
+from .extraction import extract_main_text
 from .fingerprints import fingerprint_documents
 from .packing import pack_documents
 from .quality import fit_quality, score_quality
@@ -143,3 +144,9 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of its edited copy, with their likeness."""
     return fingerprint_documents(read_table(spark, root, "documents"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    found = extract_main_text(read_table(spark, root, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
