@@ -7,8 +7,8 @@ value is the sample.  Two texts pick the same sample with a chance equal to
 their generalised Jaccard similarity: the weight they share over the weight
 they have together.  The share of equal samples estimates it.
 
-Passages hold up to six words and end early after a word whose last letter
-is one of a fixed few, so that an edit changes the passages around it only.
+Passages hold up to eight words and end early after a word that ends in a
+fixed letter or mark, so that an edit changes the passages around it only.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 # Samples drawn in one pass over the passages; more would make the compiled code too long.
 AT_ONCE = 16
-PASSAGE = r"(?s)(?:\S+\s+){0,5}?\S*[aeinot.,;:!?|](?:\s+|$)|(?:\S+\s+){1,6}|\S+$|^\s*$|^\s+"
+PASSAGE = r"(?s)(?:\S+\s+){0,7}?\S*[s.,;:!?|](?:\s+|$)|(?:\S+\s+){1,8}|\S+$|^\s*$|^\s+"
 
 
 def passages(text: Column) -> Column:
@@ -33,41 +33,58 @@ def _uniform(hashed: Column, shift: int, bits: int) -> Column:
     return (part + F.lit(0.5)) / F.lit(float(1 << bits))
 
 
-def _sample(term: Column, weight: Column, first: Column, second: Column) -> Column:
+def _sample(log_weight: Column, first: Column, second: Column) -> Column:
     """A passage's bid for one sample as a long: its value above, its identity in the low 16 bits.
 
     With r and c from the gamma distribution of shape 2 and b uniform, the
     bid is ln c - r (t - b + 1) at t = floor(ln weight / r + b), and the
-    identity is the passage together with t.
+    identity is the passage's hash together with t.
     """
     r = -F.log(_uniform(first, 0, 24) * _uniform(first, 24, 24))
     b = _uniform(first, 48, 16)
     c = -F.log(_uniform(second, 0, 32) * _uniform(second, 32, 32))
-    t = F.floor(F.log(weight) / r + b)
+    t = F.floor(log_weight / r + b)
     value = F.log(c) - r * (t - b + 1)
     # Values lie well within -60 and 60.
     order = F.least(F.greatest((value + 64) * float(1 << 39), F.lit(0.0)), F.lit(float((1 << 46) - 1))).cast("bigint")
-    return F.shiftleft(order, 16).bitwiseOR(F.xxhash64(term, t).bitwiseAND(F.lit(0xFFFF)))
+    return F.shiftleft(order, 16).bitwiseOR(first.bitwiseXOR(t).bitwiseAND(F.lit(0xFFFF)))
 
 
-def sampled(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and ``samples``, the 64 sample identities of each text.
+def sampled(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, edited and ``samples``, the 64 sample identities of each text.
 
-    Rows with equal keys count as one text.  If ``texts`` is partitioned by
-    some of the keys, nothing is shuffled.
+    ``texts`` has a text and, under the same keys, possibly an ``edited``
+    version.  A passage that weighs the same in both bids once for both.  If
+    ``texts`` is partitioned by some of the keys, nothing is shuffled.
     """
-    terms = (texts.select(*keys, F.explode(passages(F.col(text))).alias("passage"))
-             .select(*keys, F.xxhash64("passage").alias("term"), F.length("passage").alias("n"))
-             .groupBy(*keys, "term").agg(F.sum("n").alias("weight")))
-    drawn = terms.select(*keys, "term", F.greatest("weight", F.lit(1)).cast("double").alias("weight"),
-                         F.explode(F.array(*[F.lit(p) for p in range(SAMPLES // AT_ONCE)])).alias("batch"))
+    weight = [F.sum(F.when(F.col("edited") == e, F.length("passage")).otherwise(0)) for e in (False, True)]
+    terms = (texts.select(*keys, "edited", F.explode(passages(F.col("text"))).alias("passage"))
+             .select(*keys, "edited", "passage", F.xxhash64("passage").alias("term"))
+             .groupBy(*keys, "term").agg(weight[0].alias("w0"), weight[1].alias("w1"),
+                                         F.max(F.when(~F.col("edited"), 1).otherwise(0)).alias("in0"),
+                                         F.max(F.when(F.col("edited"), 1).otherwise(0)).alias("in1")))
+
+    def bids(w: str, versions: Column) -> Column:
+        return F.struct(F.log(F.greatest(w, F.lit(1))).alias("log_weight"), versions.alias("versions"))
+
+    apart = F.array(bids("w0", F.col("in0")), bids("w1", 2 * F.col("in1")))
+    alike = (F.col("w0") == F.col("w1")) & (F.col("in0") == F.col("in1"))
+    bidding = F.when(alike, F.array(bids("w0", F.lit(3)))).otherwise(apart)
+    batches = F.array(*[F.lit(p) for p in range(SAMPLES // AT_ONCE)])
+    drawn = (terms.select(*keys, "term", F.explode(bidding).alias("x")).where("x.versions > 0")
+             .select(*keys, "term", "x.log_weight", "x.versions", F.explode(batches).alias("batch")))
     hashed = drawn.select("*", *[F.xxhash64("term", "batch", F.lit(i)).alias(f"h{i}") for i in range(2 * AT_ONCE)])
-    least = hashed.groupBy(*keys, "batch").agg(*[
-        F.min(_sample(F.col("term"), F.col("weight"), F.col(f"h{2 * i}"), F.col(f"h{2 * i + 1}"))).alias(f"s{i}")
-        for i in range(AT_ONCE)])
-    own = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(AT_ONCE)])
-    return (least.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("batch", own.alias("own")))).alias("all"))
-            .select(*keys, F.flatten("all.own").alias("samples")))
+    names = [f"s{i}" for i in range(AT_ONCE)]
+    least = hashed.groupBy(*keys, "versions", "batch").agg(*[
+        F.min(_sample(F.col("log_weight"), F.col(f"h{2 * i}"), F.col(f"h{2 * i + 1}"))).alias(s)
+        for i, s in enumerate(names)])
+    both = F.filter(F.array(F.lit(1), F.lit(2)), lambda v: v.bitwiseAND(F.col("versions")) > 0)
+    least = (least.select(*keys, (F.explode(both)).alias("version"), "batch", *names)
+             .groupBy(*keys, "version", "batch").agg(*[F.min(s).alias(s) for s in names]))
+    own = F.array(*[F.col(s).bitwiseAND(F.lit(0xFFFF)).cast("int") for s in names])
+    return (least.groupBy(*keys, "version")
+            .agg(F.sort_array(F.collect_list(F.struct("batch", own.alias("own")))).alias("all"))
+            .select(*keys, (F.col("version") == 2).alias("edited"), F.flatten("all.own").alias("samples")))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -127,16 +144,16 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     replaced = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 3) as int))"),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), replaced))
-    keys = ["part", "place", "visitor", "doc_id", "n_chars", "edited_sha256", "edited"]
+    keys = ["part", "place", "visitor", "doc_id", "n_chars", "edited_sha256"]
     both = (rows.withColumn("changed", edited)
             .select("part", "place", "visitor", "doc_id", F.length("text").cast("bigint").alias("n_chars"),
                     F.sha2("changed", 256).alias("edited_sha256"),
                     F.explode(F.array(F.struct(F.lit(False).alias("edited"), "text"),
                                       F.struct(F.lit(True).alias("edited"), F.col("changed").alias("text")))).alias("x"))
-            .select(*keys[:-1], "x.edited", "x.text"))
+            .select(*keys, "x.edited", "x.text"))
     # A copy's samples follow the original's, and the next document's come two rows later.
     order = Window.partitionBy("part").orderBy("place", "edited")
-    return (sampled(both, keys, "text")
+    return (sampled(both, keys)
             .withColumn("edited_samples", F.lead("samples", 1).over(order))
             .withColumn("next_samples", F.lead("samples", 2).over(order))
             .where(~F.col("edited") & ~F.col("visitor"))
