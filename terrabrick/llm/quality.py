@@ -97,7 +97,7 @@ def dual_coordinate_descent(examples: list[np.ndarray], values: np.ndarray, sign
     """
     order = np.random.Generator(np.random.PCG64(3))
     w, bias = np.zeros(SLOTS), 0.0
-    rows = [values[x] / max(1e-9, np.linalg.norm(values[x])) for x in examples]
+    rows = [(values[x] / max(1e-9, np.linalg.norm(values[x]))).astype(np.float32) for x in examples]
     duals = np.zeros(len(rows))
     for _ in range(passes):
         moved = 0.0
@@ -140,8 +140,7 @@ def fit_quality(examples: DataFrame, smoothing: float = 1.0, cost: float = 1.0,
     One in five examples is kept from the fit to calibrate the chances.
     Without examples of both labels every text scores 0.5.
     """
-    def fit(table):
-        x, y = [np.array(t) for t in table["terms"].to_numpy()], table["label"].to_numpy()
+    def fit(x, y):
         spare = np.arange(len(y)) % 5 == 4
         fitted, own = [t for t, s in zip(x, spare) if not s], y[~spare]
         if len(set(own)) < 2:

@@ -158,18 +158,25 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
 def fit_in_one_task(examples: DataFrame, fit: Callable, columns: str) -> pa.Table:
     """The model that ``fit`` returns for a bounded sample, made in one task.
 
-    ``fit`` gets the sample as one Arrow table in the order of doc_id and
-    returns a sequence for each of ``columns`` (DDL).
+    ``examples`` has doc_id, label and terms (an array of slots).  ``fit``
+    gets the terms of each example, as views of the received memory, and the
+    labels, both in the order of doc_id.  It returns a sequence for each of
+    ``columns`` (DDL).
     """
     schema = T._parse_datatype_string(columns)
     types = [to_arrow_type(f.dataType) for f in schema.fields]
-    names = examples.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = list(batches)
-        if found:
-            made = fit(pa.Table.from_batches(found).select(names).sort_by("doc_id"))
+        ids, labels, terms = [], [], []
+        for batch in batches:
+            ids += batch.column(0).to_pylist()
+            labels += batch.column(1).to_pylist()
+            flat, cuts = batch.column(2).values.to_numpy(), batch.column(2).offsets.to_numpy()
+            terms += [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+        if ids:
+            order = sorted(range(len(ids)), key=ids.__getitem__)
+            made = fit([terms[i] for i in order], np.array(labels)[order])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, type=t) for v, t in zip(made, types, strict=True)], names=schema.names)
 
-    return examples.repartition(1).mapInArrow(run, schema).toArrow()
+    return examples.select("doc_id", "label", "terms").repartition(1).mapInArrow(run, schema).toArrow()

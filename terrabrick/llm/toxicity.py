@@ -58,26 +58,25 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float, beta: flo
     The bias is slot ``SLOTS``, which every example has and L1 spares.
     """
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
-    cost = np.full(SLOTS + 1, l1)
-    cost[SLOTS] = 0.0
     order = np.random.Generator(np.random.PCG64(1))
 
-    def weights(i):
-        zi = z[i]
-        return np.where(np.abs(zi) <= cost[i], 0.0,
-                        (np.sign(zi) * cost[i] - zi) / ((beta + np.sqrt(n[i])) / alpha + l2))
+    def weights(zi, ni, cost):
+        return np.where(np.abs(zi) <= cost, 0.0,
+                        (np.sign(zi) * cost - zi) / ((beta + np.sqrt(ni)) / alpha + l2))
+
+    def learn(i, w, g):
+        grown = n[i] + g * g
+        z[i] += g - (np.sqrt(grown) - np.sqrt(n[i])) / alpha * w
+        n[i] = grown
 
-    rows = [np.append(x, SLOTS) for x in examples]
     for _ in range(passes):
-        for k in order.permutation(len(rows)):
-            i = rows[k]
-            w = weights(i)
-            g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
-            grown = n[i] + g * g
-            z[i] += g - (np.sqrt(grown) - np.sqrt(n[i])) / alpha * w
-            n[i] = grown
-    w = weights(np.arange(SLOTS + 1))
-    return w[:SLOTS], float(w[SLOTS])
+        for k in order.permutation(len(examples)):
+            i = examples[k]
+            w, bias = weights(z[i], n[i], l1), weights(z[SLOTS], n[SLOTS], 0.0)
+            g = 1 / (1 + np.exp(-np.clip(w.sum() + bias, -35, 35))) - labels[k]
+            learn(i, w, g)
+            learn(SLOTS, bias, g)
+    return weights(z[:SLOTS], n[:SLOTS], l1), float(weights(z[SLOTS], n[SLOTS], 0.0))
 
 
 def fit_toxicity(examples: DataFrame, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0,
@@ -86,9 +85,8 @@ def fit_toxicity(examples: DataFrame, alpha: float = 1.0, beta: float = 1.0, l1:
 
     Without examples every text scores 0.5.
     """
-    def fit(table):
-        w, bias = ftrl([np.array(x) for x in table["terms"].to_numpy()], table["label"].to_numpy(),
-                       alpha, beta, l1, l2, passes)
+    def fit(examples, labels):
+        w, bias = ftrl(examples, labels, alpha, beta, l1, l2, passes)
         used = np.flatnonzero(w)
         return np.append(used, SLOTS), np.append(w[used], bias)
 
