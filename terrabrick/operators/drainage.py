@@ -217,9 +217,12 @@ def flow_accumulation(cells: DataFrame, directions: DataFrame,
             break
         hop = state.select(F.col("c").alias("p"), F.col("p").alias("_pp"))
         # Many cells can share one ancestor (a large basin's outlet), so the
-        # pointer join splits hot ancestors off the shuffle.
+        # pointer join splits hot ancestors off the shuffle.  Cells whose path
+        # has ended have no pointer to follow and stay out of it.
+        moving = join_splitting_hot_keys(state.where(F.col("p").isNotNull()), hop, "p", hot, "left")
+        ended = state.where(F.col("p").isNull()).withColumn("_pp", F.col("p"))
         nxt = (
-            join_splitting_hot_keys(state, hop, "p", hot, "left")
+            moving.unionByName(ended)
             .join(inflow, "c", "left")
             .select(
                 "c",

@@ -124,27 +124,15 @@ def _clear_composite(spark, root, start, end):
     return comp.median_composite(q.select("scene_id", "px", "py", *BANDS), with_count=False)
 
 
-def january_periods(spark: SparkSession, root: str) -> tuple[tuple[str, str], tuple[str, str]]:
-    """The earliest and the latest January that have scenes in the catalogue."""
-    years = [r[0] for r in table(spark, root, "scene_catalog").where(F.month("acquired") == 1)
-             .select(F.year("acquired")).distinct().orderBy(1).collect()]
-    if not years:
-        raise ValueError("the catalogue has no January scene")
-    a, b = years[0], years[-1]
-    return (f"{a}-01-01", f"{a}-02-01"), (f"{b}-01-01", f"{b}-02-01")
-
-
-def urban_change(spark: SparkSession, root: str, period_a=None, period_b=None,
-                 iso3: str | None = None, out: str | None = None) -> DataFrame:
-    """Change / no-change classes from two stacked January composites.
-
-    Without explicit periods, the earliest and the latest January with
-    scenes are compared.  The changed area in hectares is stored beside the
-    classified pixels.
+def urban_change(spark: SparkSession, root: str, period_a=("2020-01-01", "2020-02-01"),
+                 period_b=("2024-01-01", "2024-02-01"), iso3: str | None = None,
+                 out: str | None = None) -> DataFrame:
+    """Change / no-change classes from two stacked composites, January 2020 and 2024 by default.
+
+    The changed area in hectares is stored beside the classified pixels.
+    Where a period has no scenes, or no labelled point has all bands, nothing
+    can be classified: there are no rows and the stored area is 0.
     """
-    if period_a is None or period_b is None:
-        da, db = january_periods(spark, root)
-        period_a, period_b = period_a or da, period_b or db
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     grid = base(spark, root)
@@ -156,10 +144,11 @@ def urban_change(spark: SparkSession, root: str, period_a=None, period_b=None,
     region = zn.clip(full, zn.region_spans(region_zones(zones, iso3), grid))
     train = samples.where("train")
     if train.limit(1).count() == 0:
-        return spark.createDataFrame([], "px bigint, py bigint, change int")
-    model = cl.train_forest(train, bands10, trees=TREES)
-    pred = cl.classify(model, region.select("px", "py", *bands10), "change").select(
-        "px", "py", "change")
+        pred = spark.createDataFrame([], "px bigint, py bigint, change int")
+    else:
+        model = cl.train_forest(train, bands10, trees=TREES)
+        pred = cl.classify(model, region.select("px", "py", *bands10), "change").select(
+            "px", "py", "change")
     if out is not False:
         pred = materialize(pred)
         folder = out or new_run_folder(spark, "urban_change")

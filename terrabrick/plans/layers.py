@@ -17,6 +17,9 @@ from ..sources.files import check_raster_format, store_raster, write_features
 from ..session import new_run_folder
 from .common import base, first_iso3, grid_of, region_zones, table, ts_bounds
 
+# Coordinate system of the base grid; layers in another one are rejected by name.
+BASE_CRS = "EPSG:4326"
+
 # Default legend of the land-cover classes.
 LEGEND = {0: "water", 1: "built-up", 2: "bare", 3: "vegetation"}
 
@@ -93,6 +96,14 @@ def _method(r) -> str | None:
     return m if m in rs.METHODS else None
 
 
+def rejection(r) -> str | None:
+    """Why a catalogue entry cannot be put on the base grid, or None if it can."""
+    if _method(r) is None:
+        return f"unknown resampling method {r['resample_method']!r}"
+    crs = (r["crs"] or "").strip().upper()
+    return None if crs == BASE_CRS else f"coordinate system {r['crs']!r} is not that of the base grid"
+
+
 def align_layers_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Static layers on the base grid, and the entries rejected with a reason."""
     aligned, rej, _ = align_layers_named(spark, root)
@@ -104,16 +115,15 @@ def align_layers_named(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     dst = base(spark, root)
     rejects, parts, done = [], [], set()
     for r in catalog_entries(spark, root, static=True):
-        m = _method(r)
-        if m is None:
-            rejects.append((r["layer_id"], r["band"], r["year"], r["resample_method"],
-                            f"unknown resampling method {r['resample_method']!r}"))
+        reason = rejection(r)
+        if reason:
+            rejects.append((r["layer_id"], r["band"], r["year"], r["resample_method"], reason))
             continue
         if r["layer_id"] in done:
             continue
         done.add(r["layer_id"])
         cells = _base_cells(spark, root, r["layer_id"])
-        out = rs.resample(cells, m, grid_from_row(r), dst)
+        out = rs.resample(cells, _method(r), grid_from_row(r), dst)
         parts.append(out.select(F.lit(r["layer_id"]).alias("layer_id"), "px", "py", "value"))
     schema = "layer_id string, px bigint, py bigint, value double"
     aligned = spark.createDataFrame([], schema)
@@ -125,9 +135,15 @@ def align_layers_named(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return aligned, rej, sorted(done)
 
 
-def align_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalogued static layer on the base grid by its stated method."""
-    return align_layers_with_rejects(spark, root)[0]
+def align_layers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every catalogued static layer on the base grid by its stated method.
+
+    Rejected entries are stored with their reasons, under ``rejected`` in
+    ``out`` or in a fresh run folder.
+    """
+    aligned, rejects = align_layers_with_rejects(spark, root)
+    rejects.write.parquet(f"{out or new_run_folder(spark, 'align_layers')}/rejected")
+    return aligned
 
 
 def _night_grid(spark, root):
@@ -227,10 +243,10 @@ def zone_area_share_by_class(spark: SparkSession, root: str) -> DataFrame:
     c, g = _class_cells(spark, root)
     j = zn.assign_zones(c, zn.zone_spans(table(spark, root, "admin_zones"), g))
     per = j.groupBy("zone_id", F.col("value").cast("int").alias("class")).agg(
-        F.sum(grid_cell_area_m2(g)).alias("m2"), F.count(F.lit(1)).alias("n_cells"))
+        F.sum(grid_cell_area_m2(g)).alias("m2"))
     tot = per.groupBy("zone_id").agg(F.sum("m2").alias("tot"))
     return per.join(tot, "zone_id").select(
-        "zone_id", "class", (F.col("m2") / 1e6).alias("area_km2"), "n_cells",
+        "zone_id", "class", (F.col("m2") / 1e6).alias("area_km2"),
         F.try_divide(F.col("m2"), F.col("tot")).alias("share"))
 
 

@@ -43,7 +43,8 @@ def invalid_band_counts(px: DataFrame) -> DataFrame:
     return p.agg(*[F.sum((valid_reflectance(b).isNull()).cast("long")).alias(b) for b in BANDS])
 
 
-def ingest_band_pixels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_band_pixels(spark: SparkSession, root: str, out: str | None = None,
+                       rows_per_task: int = 5_000_000) -> DataFrame:
     """Clean, de-duplicated pixel table joined to the scene catalogue.
 
     Written partitioned by acquisition month with dynamic partition
@@ -55,8 +56,12 @@ def ingest_band_pixels(spark: SparkSession, root: str, out: str | None = None) -
     if out is False:
         return t
     folder = out or new_run_folder(spark, "ingest_band_pixels")
-    (t.withColumn("month", F.date_format("acquired", "yyyy-MM"))
-      .repartition("month").write.mode("overwrite")
+    # A month goes to as many tasks as its rows need, split by pixel.
+    month = F.date_format("acquired", "yyyy-MM")
+    largest = px.groupBy(month).count().agg(F.max("count")).first()[0] or 0
+    tasks = -(-largest // rows_per_task) or 1
+    (t.withColumn("month", month)
+      .repartition("month", F.pmod(F.xxhash64("px", "py"), F.lit(tasks))).write.mode("overwrite")
       .option("partitionOverwriteMode", "dynamic").partitionBy("month")
       .parquet(f"{folder}/pixels"))
     invalid_band_counts(px).write.mode("overwrite").parquet(f"{folder}/invalid_counts")

@@ -15,7 +15,7 @@ from ..sources.files import write_stats_csv
 from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, table
-from .layers import _method, align_layers_named
+from .layers import _method, rejection, align_layers_named
 
 
 def zone_cover(spark: SparkSession, root: str) -> DataFrame:
@@ -97,13 +97,12 @@ def catalog_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     for r in rows:
         if r["layer_id"] not in with_cells or (r["layer_id"], r["band"]) in seen:
             continue
-        seen.add((r["layer_id"], r["band"]))
         name = r["layer_id"] if r["band"] is None else f"{r['layer_id']}_{r['band']}"
-        m = _method(r)
-        if m is None:
-            rejects.append((name, r["layer_id"], r["band"], r["year"], r["resample_method"],
-                            f"unknown resampling method {r['resample_method']!r}"))
+        reason = rejection(r)
+        if reason:
+            rejects.append((name, r["layer_id"], r["band"], r["year"], r["resample_method"], reason))
             continue
+        seen.add((r["layer_id"], r["band"]))
         c = cells.where(F.col("layer_id") == r["layer_id"])
         static = c.where(F.col("ts").isNull()).dropDuplicates(["px", "py"])
         monthly = c.where(F.col("ts").isNotNull())
@@ -112,7 +111,7 @@ def catalog_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
         monthly = monthly.dropDuplicates(["ts", "px", "py"]).groupBy("px", "py").agg(
             F.avg(F.when(~F.isnan("value"), F.col("value"))).alias("value"))
         src = static.select("px", "py", "value").unionByName(monthly)
-        out = rs.resample(src, m, grid_from_row(r), dst)
+        out = rs.resample(src, _method(r), grid_from_row(r), dst)
         parts.append(out.select(F.lit(name).alias("layer"), "px", "py", "value"))
         names.append(name)
     aligned = spark.createDataFrame([], "layer string, px bigint, py bigint, value double")
