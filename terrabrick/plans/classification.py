@@ -50,8 +50,12 @@ def split_train_test(spark: SparkSession, root: str, seed: int = SEED, frac: flo
     return cl.split_train_test(t, "point_id", frac, seed).select("point_id", "u", "train")
 
 
-def _composite(spark, root, year):
+def _composite(spark, root, year, points=None):
+    """The year's median composite, of the pixels under ``points`` only if there are any."""
     px = selected_pixels(spark, root, "optical_l2a", f"{year}-01-01", f"{year + 1}-01-01", 30.0)
+    if points is not None:
+        under = cl.points_to_pixels(points, base(spark, root), "x", "y").select("px", "py").distinct()
+        px = px.join(under, ["px", "py"], "left_semi")
     return comp.median_composite(comp.stack_by_pixel(px), with_count=False)
 
 
@@ -59,7 +63,7 @@ def sample_regions(spark: SparkSession, root: str, task: str = "landcover", year
                    composite: DataFrame | None = None) -> DataFrame:
     """Composite band values under each labelled point; masked points drop."""
     pts = merge_training_sets(spark, root, task, out=False)
-    c = composite if composite is not None else _composite(spark, root, year)
+    c = composite if composite is not None else _composite(spark, root, year, pts)
     s = cl.sample_regions(pts, c, base(spark, root), BANDS)
     return s.select("point_id", "label", *BANDS)
 
@@ -100,7 +104,8 @@ def assess_accuracy(spark: SparkSession, root: str, year: int = 2023) -> DataFra
     Route ``image`` classifies the composite and reads the class at the
     validation points; route ``table`` classifies the validation samples.
     """
-    c = _composite(spark, root, year).persist()
+    points = merge_training_sets(spark, root, "landcover", out=False)
+    c = _composite(spark, root, year, points).persist()
     samples = _split_samples(spark, root, c).persist()
     model = cl.train_forest(samples.where("train"), BANDS, trees=TREES)
     val = samples.where(~F.col("train"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +81,26 @@ def population_change_by_zone(spark: SparkSession, root: str, year_a: int = 2020
         "zone_id", F.coalesce("a", F.lit(0.0)).alias(f"pop_{year_a}"),
         F.coalesce("b", F.lit(0.0)).alias(f"pop_{year_b}"))
     return out.withColumn("change", F.col(f"pop_{year_b}") - F.col(f"pop_{year_a}"))
+
+
+def population_pyramid(spark: SparkSession, root: str, year: int = 2020, pattern: str = "[FM]_.*") -> DataFrame:
+    """People by sex and age band in each level-1 unit, from the bands whose whole name fits ``pattern``.
+
+    A pixel counts once for a unit, with the mean over tiles that overlap in
+    it.  Units without settled pixels have 0 people in every band.
+    """
+    bands = [b for b in POP_BANDS if re.fullmatch(pattern, b)]
+    zones = table(spark, root, "admin_zones")
+    if not bands:
+        return spark.createDataFrame([], "iso3 string, adm1_name string, sex string, age int, people double")
+    people = (_pop(spark, root, year).select("px", "py", *[band_sum((b,)).alias(b) for b in bands])
+              .groupBy("px", "py").agg(*[F.avg(b).alias(b) for b in bands]))
+    unit_of = zones.select("zone_id", "iso3", "adm1_name")
+    inside = (zn.assign_zones(people, zn.zone_spans(zones, base(spark, root))).select("zone_id", "px", "py", *bands)
+              .join(unit_of, "zone_id").dropDuplicates(["iso3", "adm1_name", "px", "py"]))
+    totals = inside.groupBy("iso3", "adm1_name").agg(*[F.sum(b).alias(b) for b in bands])
+    wide = unit_of.select("iso3", "adm1_name").distinct().join(totals, ["iso3", "adm1_name"], "left")
+    return wide.unpivot(["iso3", "adm1_name"], bands, "band", "people").select(
+        "iso3", "adm1_name", F.substring_index("band", "_", 1).alias("sex"),
+        F.substring_index("band", "_", -1).cast("int").alias("age"),
+        F.coalesce(F.col("people").cast("double"), F.lit(0.0)).alias("people"))

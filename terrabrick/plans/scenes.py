@@ -120,3 +120,23 @@ def distinct_pixels_approx(spark: SparkSession, root: str, rsd: float = 0.005) -
     return px.groupBy(F.trunc(F.col("acquired").cast("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(key, rsd).alias("n_pixels"))
 
+
+
+def scene_properties(spark: SparkSession, root: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The ``key=value`` tags of each scene as rows, with its year and further ``properties`` set.
+
+    The last of several tags with one key counts, and a set property replaces
+    the tag of its key.  A tag without ``=`` is a key without a value.
+    """
+    scenes = table(spark, root, "scene_catalog").select("scene_id", "acquired", "tags").dropDuplicates(["scene_id"])
+    given = F.create_map(*[F.lit(x) for item in (properties or {}).items() for x in item],
+                         *([] if "year" in (properties or {}) else [F.lit("year"), F.year("acquired").cast("string")]))
+    at = F.instr("tag", "=")
+    tags = (scenes.select("scene_id", "acquired", F.posexplode("tags").alias("place", "tag"))
+            .where(F.col("tag").isNotNull())
+            .select("scene_id", "acquired", F.substring_index("tag", "=", 1).alias("key"),
+                    F.struct("place", F.when(at > 0, F.expr("substring(tag, instr(tag, '=') + 1)")).alias("value")).alias("tag"))
+            .where(~F.col("key").isin("year", *(properties or {})))
+            .groupBy("scene_id", "acquired", "key").agg(F.max("tag").alias("tag"))
+            .select("scene_id", "acquired", "key", F.col("tag.value").alias("value")))
+    return tags.unionByName(scenes.select("scene_id", "acquired", F.explode(given).alias("key", "value")))

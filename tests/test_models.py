@@ -30,8 +30,13 @@ def test_assess_accuracy_routes_agree(spark, sf01):
     assert sum(n for a, p, n in img if a == p) / total >= 0.8
 
 
+def test_urban_change_without_scenes_stores_an_area_of_zero(spark, sf01, scratch):
+    assert cp.urban_change(spark, sf01, out=f"{scratch}/change").count() == 0
+    assert [r.changed_ha for r in spark.read.parquet(f"{scratch}/change/changed_area").collect()] == [0.0]
+
+
 def test_urban_change_held_out(spark, sf01):
-    pred = cp.urban_change(spark, sf01, out=False)
+    pred = cp.urban_change(spark, sf01, ("2019-01-01", "2019-02-01"), ("2021-01-01", "2021-02-01"), out=False)
     assert pred.count() > 0
     assert set(r[0] for r in pred.select("change").distinct().collect()) <= {0, 1}
     assert BANDS
