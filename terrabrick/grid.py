@@ -14,13 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def d(v: float) -> str:
-    """A double literal for SQL text (a bare 0.5 would be a DECIMAL)."""
-    return f"{float(v)!r}D"
+def d(v: float | str) -> str:
+    """A double literal for SQL text (a bare 0.5 would be a DECIMAL); a column name stays."""
+    return v if isinstance(v, str) else f"{float(v)!r}D"
 
 
 @dataclass(frozen=True)
 class Grid:
+    """Origin, cell size, extent and reference system of a grid.
+
+    Origin and cell size may name columns instead, so that rows of several
+    grids go through one SQL expression; only the ``*_sql`` forms allow it.
+    """
+
     x0: float
     y0: float
     dx: float
@@ -130,7 +136,7 @@ def _grid_rows(catalog: DataFrame, layer_id: str) -> tuple:
 
 def grid_from_row(r) -> Grid:
     return Grid(float(r["x0"]), float(r["y0"]), float(r["dx"]), float(r["dy"]),
-                int(r["width"]), int(r["height"]), r["crs"])
+                int(r["width"]), int(r["height"]), (r["crs"] or "").strip().upper())
 
 
 def layer_grid(catalog: DataFrame, layer_id: str, band: str | None = None) -> Grid:

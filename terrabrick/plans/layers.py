@@ -12,14 +12,12 @@ from ..operators import resample as rs
 from ..operators import zones as zn
 from ..operators.classify import confusion_matrix as confusion
 from ..operators.classify import accuracy
+from ..operators.crs import SEPARABLE
 from ..operators.sizing import materialize
 from ..sources.files import check_raster_format, store_raster, write_features
 from ..session import new_run_folder
 from .common import base, first_iso3, grid_of, region_zones, table, ts_bounds
 
-# Coordinate system of the base grid; layers in another one are rejected by name.
-BASE_CRS = "EPSG:4326"
-
 # Default legend of the land-cover classes.
 LEGEND = {0: "water", 1: "built-up", 2: "bare", 3: "vegetation"}
 
@@ -100,8 +98,9 @@ def rejection(r) -> str | None:
     """Why a catalogue entry cannot be put on the base grid, or None if it can."""
     if _method(r) is None:
         return f"unknown resampling method {r['resample_method']!r}"
-    crs = (r["crs"] or "").strip().upper()
-    return None if crs == BASE_CRS else f"coordinate system {r['crs']!r} is not that of the base grid"
+    if grid_from_row(r).crs not in SEPARABLE:
+        return f"coordinate system {r['crs']!r} cannot be converted to that of the base grid"
+    return None
 
 
 def align_layers_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -112,27 +111,21 @@ def align_layers_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame
 
 def align_layers_named(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Aligned static layers, rejected entries, and the names of the aligned layers."""
-    dst = base(spark, root)
-    rejects, parts, done = [], [], set()
+    rejects, found = [], {}
     for r in catalog_entries(spark, root, static=True):
         reason = rejection(r)
         if reason:
             rejects.append((r["layer_id"], r["band"], r["year"], r["resample_method"], reason))
-            continue
-        if r["layer_id"] in done:
-            continue
-        done.add(r["layer_id"])
-        cells = _base_cells(spark, root, r["layer_id"])
-        out = rs.resample(cells, _method(r), grid_from_row(r), dst)
-        parts.append(out.select(F.lit(r["layer_id"]).alias("layer_id"), "px", "py", "value"))
-    schema = "layer_id string, px bigint, py bigint, value double"
-    aligned = spark.createDataFrame([], schema)
-    for p in parts:
-        aligned = aligned.unionByName(p)
-    aligned = aligned.where(F.col("value").isNotNull())
+        elif r["layer_id"] not in found:
+            found[r["layer_id"]] = (_method(r), grid_from_row(r))
+    cells = table(spark, root, "layer_cells").where(F.col("ts").isNull() & F.col("layer_id").isin(*found))
+    cells = cells.select(F.col("layer_id").alias("layer"), "px", "py", "value").dropDuplicates(
+        ["layer", "px", "py"])
+    aligned = rs.resample_layers(cells, found, base(spark, root)).withColumnRenamed("layer", "layer_id")
+    aligned = aligned.where(F.col("value").isNotNull() & ~F.isnan("value"))
     rej = spark.createDataFrame(
         rejects, "layer_id string, band string, year int, resample_method string, reason string")
-    return aligned, rej, sorted(done)
+    return aligned, rej, sorted(found)
 
 
 def align_layers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

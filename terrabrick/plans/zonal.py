@@ -92,35 +92,29 @@ def catalog_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     rows = (cat.dropDuplicates(["layer_id", "band", "year", "resample_method"])
             .orderBy("layer_id", F.col("band").asc_nulls_first(), F.col("year").asc_nulls_first(),
                      F.col("resample_method").asc_nulls_first()).collect())
-    dst = base(spark, root)
-    parts, rejects, names, seen = [], [], [], set()
+    rejects, found, sources = [], {}, []
     for r in rows:
-        if r["layer_id"] not in with_cells or (r["layer_id"], r["band"]) in seen:
-            continue
         name = r["layer_id"] if r["band"] is None else f"{r['layer_id']}_{r['band']}"
+        if r["layer_id"] not in with_cells or name in found:
+            continue
         reason = rejection(r)
         if reason:
             rejects.append((name, r["layer_id"], r["band"], r["year"], r["resample_method"], reason))
             continue
-        seen.add((r["layer_id"], r["band"]))
-        c = cells.where(F.col("layer_id") == r["layer_id"])
-        static = c.where(F.col("ts").isNull()).dropDuplicates(["px", "py"])
-        monthly = c.where(F.col("ts").isNotNull())
-        if r["year"] is not None:
-            monthly = monthly.where(F.year("ts") == int(r["year"]))
-        monthly = monthly.dropDuplicates(["ts", "px", "py"]).groupBy("px", "py").agg(
-            F.avg(F.when(~F.isnan("value"), F.col("value"))).alias("value"))
-        src = static.select("px", "py", "value").unionByName(monthly)
-        out = rs.resample(src, _method(r), grid_from_row(r), dst)
-        parts.append(out.select(F.lit(name).alias("layer"), "px", "py", "value"))
-        names.append(name)
-    aligned = spark.createDataFrame([], "layer string, px bigint, py bigint, value double")
-    for p in parts:
-        aligned = aligned.unionByName(p)
+        found[name] = (_method(r), grid_from_row(r))
+        sources.append((r["layer_id"], name, r["year"]))
+    entries = spark.createDataFrame(sources, "layer_id string, layer string, year int")
+    # Copies of a cell and its months meet in the same task, so one shuffle serves both steps.
+    cells = cells.where(F.col("layer_id").isin(*{s[0] for s in sources})).repartition(
+        "layer_id", "px", "py").dropDuplicates(["layer_id", "ts", "px", "py"])
+    in_year = F.col("ts").isNull() | F.col("year").isNull() | (F.year("ts") == F.col("year"))
+    cells = cells.join(F.broadcast(entries), "layer_id").where(in_year).groupBy(
+        "layer_id", "layer", "px", "py").agg(F.avg(F.when(~F.isnan("value"), F.col("value"))).alias("value"))
+    aligned = rs.resample_layers(cells.drop("layer_id"), found, base(spark, root))
     rej = spark.createDataFrame(
         rejects, "layer string, layer_id string, band string, year int, resample_method string, "
                  "reason string")
-    return aligned, rej, names
+    return aligned, rej, list(found)
 
 
 def catalog_zonal_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ def workspace(spark, source, target):
     catalog = spark.read.parquet(f"{source}/layer_catalog.parquet")
     good = catalog.where("layer_id = 'tree_cover'").limit(1)
     no_method = good.withColumn("resample_method", F.lit(None).cast("string"))
-    in_metres = good.withColumn("crs", F.lit("EPSG:3857")).withColumn("year", F.lit(1990))
+    in_metres = good.withColumn("crs", F.lit("EPSG:2056")).withColumn("year", F.lit(1990))
     catalog.unionByName(no_method).unionByName(in_metres).coalesce(1).write.parquet(f"{target}/layer_catalog.parquet")
     spark.read.parquet(f"{source}/layer_cells.parquet").write.parquet(f"{target}/layer_cells.parquet")
     return target
@@ -28,7 +28,7 @@ def test_a_bad_entry_before_a_valid_one_takes_nothing_with_it(spark, sf001, scra
     aligned = layers.align_layers(spark, root, f"{scratch}/out")
     assert aligned.where("layer_id = 'tree_cover'").count() > 0
     stored = [r.reason for r in spark.read.parquet(f"{scratch}/out/rejected").where("layer_id = 'tree_cover'").collect()]
-    assert any("method None" in r for r in stored) and any("EPSG:3857" in r for r in stored)
+    assert any("method None" in r for r in stored) and any("EPSG:2056" in r for r in stored)
 
 
 def test_a_month_of_pixels_is_written_by_several_tasks(spark, sf001, scratch):
