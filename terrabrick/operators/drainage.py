@@ -306,3 +306,51 @@ def flow_accumulation_dag(cells: DataFrame, edges: DataFrame,
         .parquet(folder).groupBy("px", "py").agg(*[F.sum(n).alias(n) for n in names])
     return nodes.select("px", "py").join(got, ["px", "py"], "left").select(
         "px", "py", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])
+
+
+def first_stop_downstream(cells: DataFrame, directions: DataFrame, stops: DataFrame,
+                          max_rounds: int = 64) -> DataFrame:
+    """(px, py, stop): the first of ``stops`` on each cell's way down, the cell itself included.
+
+    ``stops`` holds one row per (px, py); ``stop`` is a struct of both.  Cells
+    whose way down meets no stop have no row.  Pointers double each round, as in
+    :func:`flow_accumulation`, but end at a stop.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    here = F.struct("px", "py")
+    down = directions.select(F.struct(F.col("src_px").alias("px"), F.col("src_py").alias("py")).alias("c"),
+                             F.struct(F.col("dst_px").alias("px"), F.col("dst_py").alias("py")).alias("p"))
+    state = cells.select(here.alias("c")).join(down, "c", "left").join(
+        stops.select(here.alias("c"), here.alias("stop")), "c", "left")
+    state = state.select("c", "stop", F.when(F.col("stop").isNull(), F.col("p")).alias("p")).where(
+        "stop IS NOT NULL OR p IS NOT NULL").checkpoint()
+    for _ in range(max_rounds):
+        moving = state.where("p IS NOT NULL").select("c", "p")
+        total, hot = hot_keys_of(moving.groupBy("p").agg(F.count(F.lit(1)).alias("n")).checkpoint(), "p")
+        if total == 0:
+            return state.select("c.px", "c.py", "stop")
+        hop = state.select(F.col("c").alias("p"), "stop", F.col("p").alias("next"))
+        moved = join_splitting_hot_keys(moving, hop, "p", hot, "inner").select(
+            "c", "stop", F.col("next").alias("p"))
+        state = state.where("p IS NULL").unionByName(moved).checkpoint()
+    raise RuntimeError("the way down did not end; is the network acyclic?")
+
+
+def stops_downstream(next_stop: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(stop, below): every stop with itself and all stops further down.
+
+    ``next_stop`` has one row per ``stop`` with the next one down, ``below``
+    (NULL for the last).  The number of rounds is logarithmic in the longest
+    chain of stops.
+    """
+    ensure_checkpoint_dir(next_stop.sparkSession)
+    reached = next_stop.select("stop", F.col("stop").alias("below"))
+    jump = next_stop.where("below IS NOT NULL").checkpoint()
+    for _ in range(max_rounds):
+        if jump.isEmpty():
+            return reached
+        via = jump.select("stop", F.col("below").alias("via"))
+        further = via.join(reached.withColumnRenamed("stop", "via"), "via").select("stop", "below")
+        reached = reached.unionByName(further).checkpoint()
+        jump = via.join(jump.withColumnRenamed("stop", "via"), "via").select("stop", "below").checkpoint()
+    raise RuntimeError("the chain of stops did not end; is the network acyclic?")

@@ -162,3 +162,37 @@ def urban_change(spark: SparkSession, root: str, period_a=("2020-01-01", "2020-0
         area.write.mode("errorifexists").parquet(f"{folder}/changed_area")
         write_raster(pred, grid, f"{folder}/change")
     return pred
+
+
+def spatial_cross_validation(spark: SparkSession, root: str, folds: int = 5, block: int = 16, seed: int = SEED,
+                             year: int = 2023, out: str | None = None) -> DataFrame:
+    """Predicted class of each labelled point by a model that has not seen its surroundings.
+
+    The map is cut into blocks of ``block`` x ``block`` pixels, and each block
+    lies in one fold.  For every fold a forest learns from the others.  The
+    accuracy of each fold and over all (fold NULL) is stored as a report.
+    Where all samples lie in one fold there is nothing to learn from, and
+    ``predicted`` is NULL.
+    """
+    points = merge_training_sets(spark, root, "landcover", out=False)
+    samples = cl.sample_regions(points, _composite(spark, root, year, points), base(spark, root), BANDS)
+    place = F.concat_ws(":", F.floor(F.col("px") / block), F.floor(F.col("py") / block))
+    samples = samples.withColumn("_block", place)
+    samples = materialize(samples.select(
+        "point_id", "label", *BANDS, F.floor(cl.split_uniform("_block", seed) * folds).cast("int").alias("fold")))
+    used = sorted(r[0] for r in samples.select("fold").distinct().collect())
+    result = spark.createDataFrame([], "point_id bigint, fold int, actual int, predicted int")
+    for fold in used:
+        held_out = samples.where(F.col("fold") == fold)
+        if len(used) > 1:
+            model = cl.train_forest(samples.where(F.col("fold") != fold), BANDS, trees=TREES)
+            held_out = cl.classify(model, held_out, "predicted")
+        else:
+            held_out = held_out.withColumn("predicted", F.lit(None).cast("int"))
+        result = result.unionByName(held_out.select("point_id", "fold", F.col("label").alias("actual"), "predicted"))
+    if out is not False:
+        result = materialize(result)
+        right = F.avg((F.col("actual") == F.col("predicted")).cast("double"))
+        report = result.rollup("fold").agg(F.count(F.lit(1)).alias("n"), right.alias("accuracy"))
+        report.write.parquet(f"{out or new_run_folder(spark, 'spatial_cross_validation')}/accuracy")
+    return result
