@@ -178,22 +178,48 @@ def spans_to_pixels(spans: DataFrame) -> DataFrame:
 # Point in polygon
 
 
-def _part_edges(zones: DataFrame, id_col: str = "zone_id") -> DataFrame:
-    """One row per (zone, part) with the edges of all its rings and its bbox."""
-    rings = polygon_rings(zones, id_col)
-    ring_edges = F.expr(_EDGES_SQL)
-    per_ring = rings.select(
-        "zone_id", "part", ring_edges.alias("edges"),
-        F.expr("array_min(transform(coords, v -> v[0]))").alias("xmin"),
-        F.expr("array_max(transform(coords, v -> v[0]))").alias("xmax"),
-        F.expr("array_min(transform(coords, v -> v[1]))").alias("ymin"),
-        F.expr("array_max(transform(coords, v -> v[1]))").alias("ymax"),
-    )
-    return per_ring.groupBy("zone_id", "part").agg(
-        F.flatten(F.collect_list("edges")).alias("edges"),
-        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
-        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
-    )
+# Edges of a polygon part that one band of it holds on average.
+EDGES_A_BAND = 32
+# Largest edge table in bytes that is sent whole to every executor.
+MAX_EDGE_BYTES = 64 << 20
+
+# The band of height {y} in a part; it never falls as y rises.
+_BAND = ("CAST(least(bands - 1, greatest(0, floor(coalesce(try_divide({y} - ymin, ymax - ymin), 0) * bands)))"
+         " AS INT)")
+
+
+def _level(width: str, height: str) -> str:
+    """SQL for the least power of two, as its exponent, that a box of this size fits into."""
+    return f"CAST(ceil(log2(greatest({width}, {height}, 1e-9D))) AS INT)"
+
+
+def _cells_at(df: DataFrame, xmin: str, ymin: str, xmax: str, ymax: str) -> DataFrame:
+    """One row for each cell (cx, cy) of size 2 ** ``level`` that a box touches: at most four."""
+    for name, low, high in (("cx", xmin, xmax), ("cy", ymin, ymax)):
+        df = df.selectExpr("*", f"explode(sequence(CAST(floor({low} / power(2D, level)) AS BIGINT), "
+                                f"CAST(floor({high} / power(2D, level)) AS BIGINT))) AS {name}")
+    return df
+
+
+def _banded_parts(zones: DataFrame, id_col: str = "zone_id") -> tuple[DataFrame, DataFrame]:
+    """Polygon parts with their box, size level and number of bands; and their edges by band.
+
+    A part is cut into horizontal bands.  An edge is listed in each band it
+    reaches, so a test at one height reads the edges of one band only.
+    """
+    edges = _edges(polygon_rings(zones, id_col))
+    parts = edges.groupBy("zone_id", "part").agg(
+        F.min(F.least("ax", "bx")).alias("xmin"), F.max(F.greatest("ax", "bx")).alias("xmax"),
+        F.min(F.least("ay", "by")).alias("ymin"), F.max(F.greatest("ay", "by")).alias("ymax"),
+        F.ceil(F.count(F.lit(1)) / EDGES_A_BAND).cast("int").alias("bands"))
+    parts = materialize(parts.selectExpr("*", f"{_level('xmax - xmin', 'ymax - ymin')} AS size_level"))
+    low, high = _BAND.format(y="least(ay, by)"), _BAND.format(y="greatest(ay, by)")
+    listed = edges.join(broadcast_if_small(parts), ["zone_id", "part"]).selectExpr(
+        "zone_id", "part", "named_struct('ax', ax, 'ay', ay, 'bx', bx, 'by', by) AS e",
+        f"explode(sequence({low}, {high})) AS band")
+    listed = materialize(listed.groupBy("zone_id", "part", "band").agg(F.collect_list("e").alias("edges")))
+    size = listed.agg(F.sum(F.size("edges") * 40 + 64)).first()[0] or 0
+    return parts, F.broadcast(listed) if size <= MAX_EDGE_BYTES else listed
 
 
 # Even-odd ray cast of point (x, y) against every edge of a polygon part.
@@ -208,42 +234,34 @@ def ray_cast(x: str, y: str) -> Column:
     return F.expr(_RAY_CAST.format(x=x, y=y))
 
 
-def _cell_size(parts: DataFrame) -> float:
-    """Candidate-cell size: the mean part extent, so a part spans few cells."""
-    r = parts.agg(
-        F.avg(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")))
-    ).first()[0]
-    return float(r) if r and r > 0 else 1.0
+def _levels(*dfs: DataFrame) -> Column:
+    """The size levels that occur, as an array literal; sizes double, so there are few."""
+    found = {r[0] for df in dfs for r in df.select("size_level").distinct().collect()}
+    return F.array(*[F.lit(x) for x in sorted(found)]).cast("array<int>")
 
 
 def locate_points(points: DataFrame, zones: DataFrame, point_id: str,
                   x: str = "x", y: str = "y", id_col: str = "zone_id") -> DataFrame:
     """Pairs (point_id, zone_id) for every zone polygon holding a point.
 
-    Candidates come from an equi-join on a coarse cell grid built from the
-    part bounding boxes; each candidate is then settled exactly by an
-    even-odd ray cast over all rings of the part, so holes are excluded.
-    Points on a boundary may go either way.
+    Each polygon part lies in at most four cells of a grid that fits its own
+    size, so one large part among many tiny ones costs no more than they do.
+    A point looks up its cell on each of these grids.  Candidates are settled
+    exactly by an even-odd ray cast over the edges at the point's height, all
+    rings included, so holes are excluded.  Points on a boundary may go
+    either way.
     """
-    parts = materialize(_part_edges(zones, id_col))
-    cell = _cell_size(parts)
-    cells = parts.select(
-        "zone_id", "edges", "xmin", "xmax", "ymin", "ymax",
-        F.explode(F.sequence(F.floor(F.col("xmin") / cell).cast("long"),
-                             F.floor(F.col("xmax") / cell).cast("long"))).alias("cx"),
-        F.floor(F.col("ymin") / cell).cast("long").alias("cy0"),
-        F.floor(F.col("ymax") / cell).cast("long").alias("cy1"),
-    ).select("*", F.explode(F.sequence("cy0", "cy1")).alias("cy")).drop("cy0", "cy1")
+    parts, edges = _banded_parts(zones, id_col)
+    cells = _cells_at(parts.withColumn("level", F.col("size_level")), "xmin", "ymin", "xmax", "ymax")
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(point_id).alias("_pid"), F.col(x).alias("_x"), F.col(y).alias("_y"),
-        F.floor(F.col(x) / cell).cast("long").alias("cx"),
-        F.floor(F.col(y) / cell).cast("long").alias("cy"),
-    )
-    cand = pts.join(broadcast_if_small(materialize(cells)), ["cx", "cy"], "inner").where(
-        F.col("_x").between(F.col("xmin"), F.col("xmax"))
-        & F.col("_y").between(F.col("ymin"), F.col("ymax"))
-    )
-    inside = cand.where(ray_cast("_x", "_y"))
+        F.explode(_levels(parts)).alias("level"))
+    pts = pts.selectExpr("*", "CAST(floor(_x / power(2D, level)) AS BIGINT) AS cx",
+                         "CAST(floor(_y / power(2D, level)) AS BIGINT) AS cy")
+    cand = pts.join(broadcast_if_small(cells), ["level", "cx", "cy"]).where(
+        "_x BETWEEN xmin AND xmax AND _y BETWEEN ymin AND ymax").selectExpr(
+        "_pid", "_x", "_y", "zone_id", "part", f"{_BAND.format(y='_y')} AS band")
+    inside = cand.join(edges, ["zone_id", "part", "band"]).where(ray_cast("_x", "_y"))
     return inside.select(F.col("_pid").alias(point_id), "zone_id").distinct()
 
 
@@ -262,13 +280,11 @@ def label_points(points: DataFrame, zones: DataFrame, point_id: str,
 # Rectangles against polygons
 
 
-def rect_meets_part(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
-    """True when rectangle [xmin, xmax] x [ymin, ymax] shares a point with a part.
+def rect_meets_edge(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
+    """True when one of ``edges`` touches the rectangle [xmin, xmax] x [ymin, ymax].
 
-    Either an edge of the part touches the rectangle (bbox overlap and the
-    rectangle's corners not all strictly on one side of the edge's line), or
-    a corner of the rectangle is inside the part (covers a rectangle wholly
-    inside the polygon).
+    Their boxes overlap and the rectangle's corners are not all strictly on
+    one side of the edge's line.
     """
     side = "((e.bx - e.ax) * ({cy} - e.ay) - (e.by - e.ay) * ({cx} - e.ax))"
     corners = [(xmin, ymin), (xmin, ymax), (xmax, ymin), (xmax, ymax)]
@@ -280,40 +296,39 @@ def rect_meets_part(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
         f"and least(e.ay, e.by) <= {ymax} and greatest(e.ay, e.by) >= {ymin} "
         f"and not (({all_pos}) or ({all_neg})))"
     )
-    return F.expr(edge_hit) | ray_cast(xmin, ymin)
+    return F.expr(edge_hit)
 
 
 def rectangles_meeting_zones(rects: DataFrame, rect_id: str, zones: DataFrame,
                              bbox_col: str = "footprint") -> DataFrame:
-    """Ids of rectangles that share at least one point with any zone polygon."""
-    parts = materialize(_part_edges(zones))
-    cell = _cell_size(parts)
-    pc = parts.select(
-        "edges", "xmin", "xmax", "ymin", "ymax",
-        F.explode(F.sequence(F.floor(F.col("xmin") / cell).cast("long"),
-                             F.floor(F.col("xmax") / cell).cast("long"))).alias("cx"),
-        F.floor(F.col("ymin") / cell).cast("long").alias("cy0"),
-        F.floor(F.col("ymax") / cell).cast("long").alias("cy1"),
-    ).select("*", F.explode(F.sequence("cy0", "cy1")).alias("cy")).drop("cy0", "cy1")
+    """Ids of rectangles that share at least one point with any zone polygon.
+
+    Either an edge touches the rectangle, or the rectangle lies wholly inside
+    a polygon and so does its corner.  A rectangle and a part meet on the grid
+    that fits the larger of the two, where each lies in at most four cells.
+    """
+    parts, edges = _banded_parts(zones)
     r = rects.where(F.col(bbox_col).isNotNull()).select(
         F.col(rect_id).alias("_rid"),
         F.col(f"{bbox_col}.xmin").alias("_x0"), F.col(f"{bbox_col}.ymin").alias("_y0"),
         F.col(f"{bbox_col}.xmax").alias("_x1"), F.col(f"{bbox_col}.ymax").alias("_y1"),
-    )
-    rc = r.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_x0") / cell).cast("long"),
-                             F.floor(F.col("_x1") / cell).cast("long"))).alias("cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_y0") / cell).cast("long"),
-                             F.floor(F.col("_y1") / cell).cast("long"))).alias("cy"),
-    )
-    cand = rc.join(broadcast_if_small(materialize(pc)), ["cx", "cy"]).where(
-        (F.col("_x0") <= F.col("xmax")) & (F.col("_x1") >= F.col("xmin"))
-        & (F.col("_y0") <= F.col("ymax")) & (F.col("_y1") >= F.col("ymin"))
-    )
-    hit = cand.where(rect_meets_part("_x0", "_y0", "_x1", "_y1"))
+    ).where("_x0 <= _x1 AND _y0 <= _y1").selectExpr("*", f"{_level('_x1 - _x0', '_y1 - _y0')} AS size_level")
+    levels = _levels(parts, r)
+
+    def at_each_level(df: DataFrame) -> DataFrame:
+        return df.select("*", F.explode(levels).alias("level")).where("level >= size_level")
+
+    cells = _cells_at(at_each_level(parts), "xmin", "ymin", "xmax", "ymax").withColumnRenamed(
+        "size_level", "part_level")
+    cand = _cells_at(at_each_level(r), "_x0", "_y0", "_x1", "_y1").join(
+        broadcast_if_small(cells), ["level", "cx", "cy"]).where(
+        "level = greatest(size_level, part_level) AND _x0 <= xmax AND _x1 >= xmin AND _y0 <= ymax AND _y1 >= ymin")
+    low, high = _BAND.format(y="greatest(_y0, ymin)"), _BAND.format(y="least(_y1, ymax)")
+    cand = cand.selectExpr("_rid", "_x0", "_y0", "_x1", "_y1", "zone_id", "part", f"{low} AS lowest",
+                           f"explode(sequence({low}, {high})) AS band")
+    # The lowest band has every edge at the height of the rectangle's lower corners.
+    hit = cand.join(edges, ["zone_id", "part", "band"]).where(
+        rect_meets_edge("_x0", "_y0", "_x1", "_y1") | ((F.col("band") == F.col("lowest")) & ray_cast("_x0", "_y0")))
     return hit.select(F.col("_rid").alias(rect_id)).distinct()
 
 
