@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.area import grid_cell_area_m2
-from ..grid import grid_from_row, grid_rows
+from ..grid import Grid, grid_from_row, grid_rows
 from ..operators import layers as ly
 from ..operators import resample as rs
 from ..operators import zones as zn
@@ -272,7 +272,13 @@ def _candidate_cols(a, b, origin: float, step: float):
 
 def reproject_raster(spark: SparkSession, root: str, layer_id: str = "elevation",
                      dst_crs: str = "EPSG:3857", scale_m: float | None = None) -> DataFrame:
-    """A static layer moved to another reference system and scale (nearest cell).
+    """A static layer moved to another reference system and scale (nearest cell)."""
+    return reprojected_layer(spark, root, layer_id, dst_crs, scale_m)[0]
+
+
+def reprojected_layer(spark: SparkSession, root: str, layer_id: str = "elevation", dst_crs: str = "EPSG:3857",
+                      scale_m: float | None = None) -> tuple[DataFrame, Grid]:
+    """The cells of :func:`reproject_raster` and their grid.
 
     The target grid covers the source extent at ``scale_m`` metres (default
     the layer's nominal pixel size).  Each source cell emits the target
@@ -281,7 +287,6 @@ def reproject_raster(spark: SparkSession, root: str, layer_id: str = "elevation"
     """
     import math
 
-    from ..grid import Grid
     from ..operators import crs
 
     src = grid_of(spark, root, layer_id)
@@ -307,4 +312,4 @@ def reproject_raster(spark: SparkSession, root: str, layer_id: str = "elevation"
     exact = (src.col_of(lon) == F.col("cx")) & (src.row_of(lat) == F.col("cy"))
     out = c.where(exact & dst.on_grid("px", "py"))
     return out.select("px", "py", dst.centre_x("px").alias("x"), dst.centre_y("py").alias("y"),
-                      "value")
+                      "value"), dst

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import FILL_VALUES
 from ..functions.names import name_key
-from ..grid import grid_from_row
+from ..grid import Grid, grid_from_row
 from ..operators import resample as rs
 from ..operators import zonal as zs
 from ..operators import zones as zn
 from ..sources.files import write_stats_csv
-from ..operators.sizing import materialize
+from ..sources.geotiff import read_geotiff
+from ..sources.workspace import ingest_zone_geojson
+from ..operators.sizing import broadcast_if_small, materialize
 from ..session import new_run_folder
 from .common import base, table
 from .layers import _method, rejection, align_layers_named
@@ -62,9 +64,18 @@ def zonal_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     zones = table(spark, root, "admin_zones").withColumn("region", name_key("adm3_name"))
     grid = base(spark, root)
     aligned, _, layers = align_layers_named(spark, root)
+    rep = _region_report(aligned.withColumnRenamed("layer_id", "layer"), layers, zones, grid)
+    if out is not False:
+        rep = materialize(rep)
+        write_stats_csv(rep, out or new_run_folder(spark, "zonal_report"))
+    return rep
+
+
+def _region_report(values: DataFrame, layers: list[str], zones: DataFrame, grid: Grid) -> DataFrame:
+    """Rounded statistics per ``region`` of ``zones`` and layer; zeros and fill values don't count."""
     bad = F.isnan("value") | F.col("value").isin(*[F.lit(v) for v in FILL_VALUES]) | (
         F.col("value") == 0)
-    vals = aligned.where(~bad).withColumnRenamed("layer_id", "layer")
+    vals = values.where(~bad)
     spans = zn.zone_spans(zones.select(F.col("region").alias("zone_id"), "geom"), grid)
     st = zn.assign_zones(vals, spans).groupBy(F.col("zone_id").alias("region"), "layer").agg(
         F.avg("value").alias("mean"), F.sum("value").alias("sum"), F.min("value").alias("min"),
@@ -72,11 +83,34 @@ def zonal_report(spark: SparkSession, root: str, out: str | None = None) -> Data
         F.count(F.lit(1)).alias("count"))
     keys = zones.select("region").distinct().where(F.col("region").isNotNull()).select(
         "region", F.explode(F.array(*[F.lit(x) for x in layers])).alias("layer"))
-    rep = zs.finalize_stats(keys.join(st, ["region", "layer"], "left")).select(
+    return zs.finalize_stats(keys.join(st, ["region", "layer"], "left")).select(
         "region", "layer", *zs.STATS)
-    if out is not False:
-        rep = materialize(rep)
-        write_stats_csv(rep, out or new_run_folder(spark, "zonal_report"))
+
+
+def zonal_report_from_files(spark: SparkSession, boundaries: str, raster: str, grid: Grid,
+                            iso3: str | None = None, out: str | None = None) -> DataFrame:
+    """Statistics of a GeoTIFF raster for each region of GeoJSON boundary files.
+
+    Each pixel of ``grid`` takes the value of the raster cell that holds its
+    centre, whatever the raster's own grid; the raster may be cut into many
+    files.  ``out`` receives the zone table, the features without geometry
+    (``rejected``) and the report as CSV (``report``).
+    """
+    out = out or new_run_folder(spark, "zonal_report_from_files")
+    ingest_zone_geojson(spark, boundaries, out).write.parquet(f"{out}/rejected")
+    zones = table(spark, out, "admin_zones")
+    if iso3 is not None:
+        zones = zones.where(F.col("iso3") == iso3)
+    pixels, grids = read_geotiff(spark, raster)
+    origin = ("x0", "y0", "dx", "dy")
+    cells = pixels.where("band = 1").join(broadcast_if_small(grids.select("path", "crs", *origin)), "path")
+    values = spark.createDataFrame([], "layer string, px bigint, py bigint, value double")
+    for crs in sorted(r[0] for r in grids.select("crs").distinct().collect()):
+        part = rs.resample_nearest(cells.where(F.col("crs") == crs), Grid(*origin, crs=crs), grid, keep=origin)
+        values = values.unionByName(part.select(F.lit("raster").alias("layer"), "px", "py", "value"))
+    zones = zones.withColumn("region", name_key("adm3_name"))
+    rep = materialize(_region_report(values.where("value IS NOT NULL"), ["raster"], zones, grid).drop("layer"))
+    write_stats_csv(rep, f"{out}/report")
     return rep
 
 
