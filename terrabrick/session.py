@@ -21,7 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
         return conf
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return f"{warehouse}/_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
