@@ -2,9 +2,11 @@
 
 A sequence may have any of several lengths.  Texts are placed from long to
 short, each into the open sequence that it fills best.  If none has room, a
-new one opens at the length that costs least for each unit it holds, and in
-the end every sequence shrinks to the shortest length that holds its
-contents.  Lengths are UTF-8 bytes, the tokens of a byte-level model.
+new one opens.  For every permitted length a plan fills it with texts that
+are still to be placed and that no earlier plan has claimed; the length with
+the least cost for each byte in its plan is taken.  In the end every sequence
+shrinks to the shortest length that holds its contents.  Lengths are UTF-8
+bytes, the tokens of a byte-level model.
 
 Each task packs the rows it reads, a bounded number at a time, so nothing
 is shuffled, no task gathers a key, and only the last sequences of each
@@ -13,7 +15,8 @@ batch stay less than full.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -42,6 +45,19 @@ def pieces(length: int, most: int) -> list[tuple[int, int]]:
     return [(i, min(most, length - i)) for i in range(0, length, most)] or [(0, 0)]
 
 
+def _plan(free: list[int], size: int, length: int) -> tuple[int, list[int]]:
+    """Bytes in a sequence of ``length`` that starts with ``size``, and the places in ``free`` of what follows.
+
+    ``free`` is in ascending order.  The largest size that still fits comes next.
+    """
+    room, taken, end = length - size, [], len(free)
+    while room and (end := bisect_right(free, room, 0, end)):
+        end -= 1
+        taken.append(end)
+        room -= free[end]
+    return length - room, taken
+
+
 def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS,
          cost: Callable[[int], float] = training_cost) -> tuple[list[int], list[int], list[int]]:
     """Sequence and offset of each item, and the length of each sequence.
@@ -53,13 +69,22 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS,
     place, offset = [0] * len(sizes), [0] * len(sizes)
     filled: list[int] = []
     gaps: list[tuple[int, int]] = []  # free room and sequence, in order
+    # Sizes still to be placed: those in no plan, in order, and how many of each are in one.
+    free, claimed = sorted(n for n in sizes if n), Counter()
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         size = sizes[i]
+        if claimed[size]:
+            claimed[size] -= 1
+        elif size:
+            free.pop()  # sizes come in descending order
         at = bisect_left(gaps, (size, -1))
         if at < len(gaps):
             room, k = gaps.pop(at)
         else:
-            room = min((c for c in lengths if c >= size), key=lambda c: cost(c) / c)
+            plans = [(c, *_plan(free, size, c)) for c in lengths if c >= size]
+            room, _, taken = min(plans, key=lambda p: cost(lengths[bisect_left(lengths, p[1])]) / max(p[1], 1))
+            for t in taken:
+                claimed[free.pop(t)] += 1
             k = len(filled)
             filled.append(0)
         place[i], offset[i] = k, filled[k]

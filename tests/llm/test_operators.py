@@ -134,6 +134,14 @@ def test_packing_places_each_item_where_it_fits_best():
     assert place == [0, 1, 1, 0] and made == [8, 8] and offset == [0, 4, 0, 6]
 
 
+def test_packing_opens_the_length_that_costs_least_for_what_is_left():
+    for n, lengths in ((70, [8192] * 10), (73, [8192] * 10 + [4096])):
+        place, offset, made = packing.pack([1100] * n)
+        assert made == lengths and len(set(zip(place, offset))) == n
+    # A few short texts beside many of the same size do not make the shortest length pay for all.
+    assert sum(map(packing.training_cost, packing.pack([1100] * 700 + [900] * 7)[2])) < 1600 * 707
+
+
 def test_token_digests_equal_the_library_s(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
