@@ -7,10 +7,13 @@ the others, one by one: what only one side has becomes optional, what either
 side repeats becomes repeated.  So a wrapper is a regular expression without
 alternatives, and every text of every page of the host has a slot in it.
 
-A slot holds main text if it lies in the page's article and in no container
-for something else, such as a menu.  On a page without an article, the
-wrapper tells: slots with the same text on all of the host's pages, and
-slots made of links, are left out.
+The wrapper tells how much text of its own each slot holds on the host's
+pages.  Tags and class words are evidence that this must bear out: an article
+is the main text unless nearly all text lies elsewhere, a class word such as
+content only if nearly all lies there, and a word such as sidebar excludes a
+container.  Slots that always hold the same
+text are left out, as are texts that nearly all of the host's pages share and,
+where neither tag nor word leads, slots made of links.
 
 Wrappers are made from distinct skeletons, which are few for each host, and
 merged in two steps, so no task gathers a host's pages.
@@ -18,11 +21,13 @@ merged in two steps, so no task gathers a host's pages.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-import zlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,8 +37,8 @@ from . import text as tx
 from ..operators.sizing import broadcast_if_small, materialize
 from .urls import url_host
 
-# Elements that hold no main text, and words in class, id or role that mark such elements.
-ASIDE = "nav header footer aside form menu dialog button select option label".split()
+# Elements that hold no main text, and words in class, id or role that hint at such elements.
+ASIDE = "nav header footer aside menu dialog button select option label".split()
 ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     footer form header menu nav navbar navigation newsletter notice notices pagination popup promo promoted related
     reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -48,20 +53,29 @@ _TOKEN = re.compile(
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.DOTALL | re.IGNORECASE)
 _MARKS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-# Pages of a host that must have a slot before its text can count as always the same.
+# Different pages of a host that must have a text before it can count as always the same.
 LEAST_PAGES = 3
+# Share of a host's different pages that have a text which is not a page's own.
+NEARLY_ALL = 0.9
+# Least share of a page's own text in an article, a main element or a container with an article word that leads.
+LEADS = {3: 0.2, 2: 0.2, 1: 0.8}
 
 # A node is [kind and tag, whether it repeats, nodes inside]; a text slot is ["#", ...].  The kinds are
-# "-" for something else than main text, "3" to "1" for an article, surely to maybe, and "0" for the rest.
+# "!" for something else than main text, "-" for a word that hints at it, "1" for an article word, "0" for the rest.
 Node = list
 
 
 def kind(tag: str, attributes: str) -> str:
     """What a container's tag and its class, id and role say that it holds."""
     words = {w for m in _MARKS.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(m.groups("")).lower())}
-    if tag in ASIDE or words & ASIDE_WORDS:
-        return "-"
-    return "3" if tag == "article" else "2" if tag == "main" else "1" if words & ARTICLE_WORDS else "0"
+    if tag in ASIDE:
+        return "!"
+    return "-" if tag == "form" or words & ASIDE_WORDS else "1" if words & ARTICLE_WORDS else "0"
+
+
+def rank(container: Node) -> int:
+    """How surely a container is an article: 3 by its tag, 2 for a main element, 1 by a word, else 0."""
+    return {"article": 3, "main": 2}.get(container[0][1:], int(container[0][0] == "1"))
 
 
 def parse(page: str) -> tuple[Node, list[tuple[str, int]]]:
@@ -147,31 +161,56 @@ def align(a: list[Node], b: list[Node]) -> list[Node]:
     return made + a[i:] + b[j:]
 
 
-def slots(nodes: list[Node], around: tuple[str, ...] = ()) -> Iterator[tuple[Node, tuple[str, ...]]]:
-    """Every slot in order, with the kinds of the containers around it."""
+def slots(nodes: list[Node], around: tuple[Node, ...] = ()) -> Iterator[tuple[Node, tuple[Node, ...]]]:
+    """Every slot in order, with the containers around it."""
     for node in nodes:
         if node[0] == "#":
             yield node, around
         else:
-            yield from slots(node[2], (*around, node[0][0]))
+            yield from slots(node[2], (*around, node))
 
 
-def skeleton(page: str) -> tuple[str, list[int], list[tuple[str, int]]]:
-    """A page's skeleton with its slots numbered, the slot of each text, and the texts."""
+def skeleton(page: str) -> tuple[str, list[int], list[tuple[str, int]], list[int]]:
+    """A page's skeleton with its slots numbered, the slot of each text, the texts, and how likely each slot is main text."""
     root, texts = parse(page)
     nodes = fold(root[2])
-    slot_of = [0] * len(texts)
-    for k, (node, _) in enumerate(slots(nodes)):
+    slot_of, likely = [0] * len(texts), []
+    for k, (node, around) in enumerate(slots(nodes)):
         for i in node[2]:
             slot_of[i] = k
         node[2] = [k]
-    return json.dumps(nodes, separators=(",", ":")), slot_of, texts
+        marks = {c[0][0] for c in around}
+        likely.append(0 if marks & {"!", "-"} else 2 if any(rank(c) > 1 for c in around) else 1)
+    return json.dumps(nodes, separators=(",", ":")), slot_of, texts, likely
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def page_facts(page: str) -> tuple[str, int, list[dict], list[dict]]:
+    """A page's skeleton, a hash that copies of it share, facts on each slot and the texts.
+
+    Copies may differ in menus and notices, so the hash is that of the texts
+    most likely to be main text.
+    """
+    shape, slot_of, texts, likely = skeleton(page)
+    hashes = [_hash(t) for t, _ in texts]
+    best = max((likely[k] for k in slot_of), default=0)
+    own = hash(tuple(h for h, k in zip(hashes, slot_of) if likely[k] == best))
+    facts: dict[int, list[int]] = {}
+    for k, h, (t, linked) in zip(slot_of, hashes, texts):
+        low, high, links, size = facts.get(k, [h, h, 0, 0])
+        facts[k] = [min(low, h), max(high, h), links + linked, size + len(t)]
+    return (shape, own, [dict(zip(("slot", "low", "high", "linked", "size"), (k, *f))) for k, f in facts.items()],
+            [{"slot": k, "text": t, "hash": h} for k, h, (t, _) in zip(slot_of, hashes, texts)])
 
 
-# What is known of a slot's texts: least and greatest hash, linked characters, characters, pages.
+# What is known of a slot's texts: least and greatest hash, linked characters, characters, pages, and bits that
+# different pages set, one each.
 def _joined_facts(facts: list[list[int]]) -> list[int]:
-    low, high, linked, size, pages = zip(*facts)
-    return [min(low), max(high), sum(linked), sum(size), sum(pages)]
+    low, high, linked, size, pages, bits = zip(*facts)
+    return [min(low), max(high), sum(linked), sum(size), sum(pages), reduce(or_, bits)]
 
 
 def merge_wrappers(wrappers: list[str]) -> str:
@@ -186,21 +225,25 @@ def merge_wrappers(wrappers: list[str]) -> str:
 
 def main_slots(page: str, wrapper: str) -> list[int]:
     """The slots of a skeleton that hold main text, by the wrapper of its host."""
-    nodes, known = json.loads(page), json.loads(wrapper)
-    level = max((k for _, around in slots(nodes) if "-" not in around for k in around), default="0")
-    facts: dict[int, list[int]] = {}
-    if level < "1":
-        # Aligned with the page, a wrapper's slot holds its facts and the page's slot number.
-        for node, _ in slots(align(known, nodes)):
-            own = [x for x in node[2] if isinstance(x, list)]
-            facts |= {x: own[0] for x in node[2] if own and not isinstance(x, list)}
-
-    def holds_text(k: int) -> bool:
-        low, high, linked, size, pages = facts.get(k, [0, 1, 0, 1, 1])
-        return 2 * linked < size and (low != high or pages < LEAST_PAGES)
-
-    return [node[2][0] for node, around in slots(nodes)
-            if "-" not in around and (level in around if level >= "1" else holds_text(node[2][0]))]
+    nodes = json.loads(page)
+    around = {node[2][0]: c for node, c in slots(nodes) if all(x[0][0] != "!" for x in c)}
+    # Aligned with the page, a wrapper's slot holds its facts and the page's slot number.
+    facts = dict.fromkeys(around, [0, 1, 0, 1, 1, 0])
+    for node, _ in slots(align(json.loads(wrapper), nodes)):
+        own = [x for x in node[2] if isinstance(x, list)]
+        facts |= {x: own[0] for x in node[2] if own and not isinstance(x, list) and x in around}
+    same = {k for k, (low, high, _, _, pages, _) in facts.items() if low == high and pages >= LEAST_PAGES}
+    size = {k: f[3] / f[4] for k, f in facts.items()}
+    prose = {k: 0 if k in same else (f[3] - f[2]) / f[4] for k, f in facts.items()}
+
+    kept = [k for k in around if all(c[0][0] != "-" for c in around[k])]
+
+    total = sum(prose[k] for k in kept)
+    for level, share in LEADS.items():
+        part = [k for k in kept if any(rank(c) == level for c in around[k])]
+        if part and sum(prose[k] for k in part) >= share * total:
+            return [k for k in part if k not in same]
+    return [k for k in kept if k not in same and 2 * facts[k][2] < facts[k][3]]
 
 
 def _with_facts(page: str, facts: list) -> str:
@@ -225,6 +268,18 @@ def host_wrappers(skeletons: DataFrame) -> DataFrame:
     return first.groupBy("host").applyInPandas(lambda group: merged(group), "host string, wrapper string")
 
 
+def shared_texts(pages: DataFrame) -> DataFrame:
+    """host and shared, the hashes of texts that nearly all different pages of the host have.
+
+    They are at most a few more than a page has texts.
+    """
+    different = pages.groupBy("host", "own").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("pages"))
+    found = (pages.select("host", "own", F.explode("hashes").alias("hash")).distinct()
+             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= LEAST_PAGES))
+    return (found.join(different, "host").where(F.col("times") >= NEARLY_ALL * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("hash").alias("shared")))
+
+
 def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", page: str = "html") -> DataFrame:
     """The columns ``keep`` of every page and ``text``, its main text.
 
@@ -233,24 +288,23 @@ def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", page:
     host share one wrapper.  Repeated rows stay repeated.
     """
     def compute(found):
-        rows = []
-        for t in found:
-            shape, slot_of, texts = skeleton((t or b"").decode())
-            rows.append((shape, [{"slot": k, "text": x, "linked": n, "hash": zlib.crc32(x.encode())}
-                                 for k, (x, n) in zip(slot_of, texts)]))
-        return list(zip(*rows))
+        return list(zip(*[page_facts((t or b"").decode()) for t in found]))
 
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                         url_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{page}`").alias("page"))
-    parsed = tx.map_texts(rows, F.col("page"), "skeleton string, "
-                          "blocks array<struct<slot: int, text: string, linked: int, hash: bigint>>",
+    parsed = tx.map_texts(rows, F.col("page"), "skeleton string, own bigint, "
+                          "slots array<struct<slot: int, low: bigint, high: bigint, linked: int, size: int>>, "
+                          "blocks array<struct<slot: int, text: string, hash: bigint>>",
                           compute, ["row", "host"])
-    facts = (parsed.select("host", "skeleton", F.explode("blocks").alias("b"))
-             .groupBy("host", "skeleton", F.col("b.slot").alias("slot"))
-             .agg(F.min("b.hash").alias("low"), F.max("b.hash").alias("high"), F.sum("b.linked").alias("linked"),
-                  F.sum(F.length("b.text")).alias("size"), F.count(F.lit(1)).alias("pages")))
-    shapes = materialize(facts.groupBy("host", "skeleton").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "low", "high", "linked", "size", "pages"))).alias("facts")))
+    known = materialize(parsed.select("host", "skeleton", "own", "slots",
+                                      F.array_distinct("blocks.hash").alias("hashes")))
+    bit = F.expr("shiftleft(1L, cast(pmod(own, 63) as int))")
+    facts = (known.select("host", "skeleton", bit.alias("bit"), F.explode("slots").alias("s"))
+             .groupBy("host", "skeleton", F.col("s.slot").alias("slot"))
+             .agg(F.min("s.low").alias("low"), F.max("s.high").alias("high"), F.sum("s.linked").alias("linked"),
+                  F.sum("s.size").alias("size"), F.count(F.lit(1)).alias("pages"), F.bit_or("bit").alias("bits")))
+    shapes = materialize(facts.groupBy("host", "skeleton").agg(F.sort_array(F.collect_list(
+        F.struct("slot", "low", "high", "linked", "size", "pages", "bits"))).alias("facts")))
 
     @F.pandas_udf("string")
     def with_facts(skeletons: pd.Series, found: pd.Series) -> pd.Series:
@@ -261,9 +315,11 @@ def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", page:
         return pd.Series([main_slots(s, w) for s, w in zip(skeletons, wrappers)])
 
     wrappers = host_wrappers(shapes.select("host", with_facts("skeleton", "facts").alias("wrapper")))
-    main = materialize(shapes.join(wrappers, "host")
-                       .select("host", F.xxhash64("skeleton").alias("shape"), chosen("skeleton", "wrapper").alias("main")))
-    kept = F.filter("blocks", lambda b: F.array_contains(F.col("main"), b["slot"]))
+    main = materialize(shapes.join(wrappers, "host").join(shared_texts(known), "host", "left")
+                       .select("host", F.xxhash64("skeleton").alias("shape"), chosen("skeleton", "wrapper").alias("main"),
+                               F.coalesce("shared", F.array().cast("array<bigint>")).alias("shared")))
+    kept = F.filter("blocks", lambda b: F.array_contains(F.col("main"), b["slot"])
+                    & ~F.array_contains(F.col("shared"), b["hash"]))
     return (parsed.withColumn("shape", F.xxhash64("skeleton"))
             .join(broadcast_if_small(main, 200_000), ["host", "shape"], "left")
             .select("row.*", F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"), F.lit("")).alias("text")))

@@ -213,3 +213,19 @@ def test_main_text_of_pages_with_and_without_an_article(spark):
     got = {x.page_id: x.text for x in found}
     assert got[1] == "Title & all\n\nOne two three\n\nFour" and got[2] == got[3] == ""
     assert [got[10 + i] for i in range(4)] == [f"Own words {i} here" for i in range(4)]
+
+
+def main_texts(spark, pages):
+    """The main text of each page, given as host and markup."""
+    rows = [(i, f"http://{host}/{i}", page) for i, (host, page) in enumerate(pages)]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), ["page_id"])
+    return [x.text for x in sorted(found.collect())]
+
+
+def test_a_host_s_pages_tell_main_text_from_what_they_share(spark):
+    # Made-up pages: articles that end in the same line, and pages whose date has a class word but whose text has none.
+    article = "<article><h1>Title {0}</h1><p>Words of page {0}</p><p>Read our letter</p><div>Follow us</div></article>"
+    dated = '<div class="post-meta">{0} May</div><div class="body"><p>Long text of page {0}</p></div>'
+    got = main_texts(spark, [("a.org", article.format(i)) for i in range(5)] + [("b.org", dated.format(i)) for i in range(5)])
+    assert got[:5] == [f"Title {i}\n\nWords of page {i}" for i in range(5)]
+    assert got[5:] == [f"{i} May\n\nLong text of page {i}" for i in range(5)]
