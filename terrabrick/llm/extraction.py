@@ -11,7 +11,7 @@ The wrapper tells how much text of its own each slot holds on the host's
 pages.  Tags and class words are evidence that this must bear out: an article
 is the main text unless nearly all text lies elsewhere, a class word such as
 content only if nearly all lies there, and a word such as sidebar excludes a
-container.  Slots that always hold the same
+container only if most text lies outside.  Slots that always hold the same
 text are left out, as are texts that nearly all of the host's pages share and,
 where neither tag nor word leads, slots made of links.
 
@@ -170,6 +170,11 @@ def slots(nodes: list[Node], around: tuple[Node, ...] = ()) -> Iterator[tuple[No
             yield from slots(node[2], (*around, node))
 
 
+def has_article(nodes: list[Node]) -> bool:
+    """Whether there is an article or main element, even an empty one, outside menus and the like."""
+    return any(rank(n) > 1 or has_article(n[2]) for n in nodes if n[0][0] not in "#!")
+
+
 def skeleton(page: str) -> tuple[str, list[int], list[tuple[str, int]], list[int]]:
     """A page's skeleton with its slots numbered, the slot of each text, the texts, and how likely each slot is main text."""
     root, texts = parse(page)
@@ -236,7 +241,14 @@ def main_slots(page: str, wrapper: str) -> list[int]:
     size = {k: f[3] / f[4] for k, f in facts.items()}
     prose = {k: 0 if k in same else (f[3] - f[2]) / f[4] for k, f in facts.items()}
 
-    kept = [k for k in around if all(c[0][0] != "-" for c in around[k])]
+    # A container with a word such as sidebar counts if it holds most of the articles, or without any most of the text.
+    weight = {k: size[k] * any(rank(c) > 1 for c in around[k]) for k in around} if has_article(nodes) else prose
+    held: dict[int, float] = {}
+    for k, containers in around.items():
+        for c in containers:
+            held[id(c)] = held.get(id(c), 0) + weight[k]
+    half = sum(weight.values()) / 2
+    kept = [k for k in around if all(c[0][0] != "-" or held[id(c)] > half for c in around[k])]
 
     total = sum(prose[k] for k in kept)
     for level, share in LEADS.items():

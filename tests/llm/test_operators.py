@@ -229,3 +229,14 @@ def test_a_host_s_pages_tell_main_text_from_what_they_share(spark):
     got = main_texts(spark, [("a.org", article.format(i)) for i in range(5)] + [("b.org", dated.format(i)) for i in range(5)])
     assert got[:5] == [f"Title {i}\n\nWords of page {i}" for i in range(5)]
     assert got[5:] == [f"{i} May\n\nLong text of page {i}" for i in range(5)]
+
+
+def test_a_class_word_does_not_drop_the_container_of_the_text(spark):
+    text = "<p>The text of the page</p>"
+    pages = [f'<article class="post has-sidebar">{text}</article>',
+             f'<div class="page with-sidebar"><article>{text}</article><div class="sidebar">Other</div></div>',
+             f'<div class="page with-sidebar"><div class="sidebar">Other</div><div>{text}</div></div>',
+             f'<form id="form1"><div>{text}</div></form><div class="ad">Buy</div>',
+             f'<article>{text}</article><div class="comments"><article class="comment">No</article></div>',
+             '<article></article><div class="ad">Buy</div>']
+    assert main_texts(spark, [(f"h{i}.org", p) for i, p in enumerate(pages)]) == ["The text of the page"] * 5 + [""]
