@@ -237,7 +237,7 @@ def main_slots(page: str, wrapper: str) -> list[int]:
     for node, _ in slots(align(json.loads(wrapper), nodes)):
         own = [x for x in node[2] if isinstance(x, list)]
         facts |= {x: own[0] for x in node[2] if own and not isinstance(x, list) and x in around}
-    same = {k for k, (low, high, _, _, pages, _) in facts.items() if low == high and pages >= LEAST_PAGES}
+    same = {k for k, (low, high, *_, bits) in facts.items() if low == high and bits.bit_count() >= LEAST_PAGES}
     size = {k: f[3] / f[4] for k, f in facts.items()}
     prose = {k: 0 if k in same else (f[3] - f[2]) / f[4] for k, f in facts.items()}
 

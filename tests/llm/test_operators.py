@@ -240,3 +240,11 @@ def test_a_class_word_does_not_drop_the_container_of_the_text(spark):
              f'<article>{text}</article><div class="comments"><article class="comment">No</article></div>',
              '<article></article><div class="ad">Buy</div>']
     assert main_texts(spark, [(f"h{i}.org", p) for i, p in enumerate(pages)]) == ["The text of the page"] * 5 + [""]
+
+
+def test_copies_of_a_page_do_not_make_its_text_a_shared_one(spark):
+    copies = ["<div>One paragraph.</div>"] * 4
+    # These copies differ in a notice only.
+    noticed = [f'<div class="ad">Notice {i}</div><article>One paragraph.</article>' for i in range(4)]
+    got = main_texts(spark, [("a.org", p) for p in copies] + [("b.org", p) for p in noticed])
+    assert got == ["One paragraph."] * 8
