@@ -9,6 +9,8 @@ they have together.  The share of equal samples estimates it.
 
 Passages hold up to eight words and end early after a word that ends in a
 fixed letter or mark, so that an edit changes the passages around it only.
+Long runs without spaces, as in Chinese or Thai, are cut after certain
+characters, and after 32 characters without one.
 """
 
 from __future__ import annotations
@@ -19,7 +21,12 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 # Samples drawn in one pass over the passages; more would make the compiled code too long.
 AT_ONCE = 16
-PASSAGE = r"(?s)(?:\S+\s+){0,7}?\S*[s.,;:!?|](?:\s+|$)|(?:\S+\s+){1,8}|\S+$|^\s*$|^\s+"
+# Characters that end a passage inside a run of more than 32 characters without a space: marks, a few letters of
+# scripts written without spaces, and a sixteenth of the Chinese and Korean ones.
+ENDS = ("s048AQgw.,;:!?|/&\u3000-\u3002\uff01\uff0c\uff1f\u0e32\u0e2d\u0eb2\u17b6\u102c\u0f0b\u306b\u306e\u306f\u3092\u30f3\u30fc"
+        + "".join(f"{chr(c)}-{chr(c + 127)}" for c in range(0x3600, 0xD800, 0x800)))
+PASSAGE = (r"(?s)(?:\S{1,32}\s+){0,7}?\S{0,31}[s.,;:!?|](?:\s+|$)|(?:\S{1,32}\s+){1,8}|\S{1,32}$|^\s*$|^\s+"
+           rf"|\S{{0,31}}?(?=\S\S)[{ENDS}]|\S{{32}}")
 
 
 def passages(text: Column) -> Column:

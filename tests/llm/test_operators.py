@@ -189,6 +189,23 @@ def test_fingerprint_likeness_follows_the_weighted_jaccard_similarity(spark):
     assert abs(np.mean(errors)) < 0.05 and np.abs(errors).max() < 0.3
 
 
+def test_an_edit_changes_few_passages_of_a_text_without_spaces(spark):
+    r = random.Random(5)
+    for letters in ([chr(c) for c in range(0x4E00, 0x9FA5)], [chr(c) for c in range(0x0E01, 0x0E2F)] + ["\u0e32"] * 5,
+                    [chr(c) for c in range(0x3042, 0x3094)], list("abcdefghijklmnopqrstuvwxyz0123456789")):
+        text = "".join(r.choices(letters, k=1500))
+        edited = text[:700] + "xy" + text[701:]
+        other = text[:1000] + "".join(r.choices(letters, k=500))
+        rows = documents(spark, [(1, text), (2, edited), (3, other), (4, f"Two words {text} and more. \n")])
+        found = {x.doc_id: (x.text, x.p) for x in rows.select("doc_id", "text", fingerprints.passages(F.col("text")).alias("p")).collect()}
+        assert all("".join(p) == t for t, p in found.values())
+        first = set(found[1][1])
+
+        def shared(k):
+            return sum(map(len, first & set(found[k][1]))) / sum(map(len, first | set(found[k][1])))
+        assert shared(2) > 0.85 and 0.4 < shared(3) < 0.6
+
+
 def test_url_rules_and_models(spark):
     rules = [("com", "/", "allow"), ("bad.com", "/x/", "block"), ("ok.bad.com", "/x/", "allow")]
     rows = [(1, "http://A.com/x"), (2, "https://bad.com/x/1?q"), (3, "http://ok.bad.com/x/1"), (4, "http://a.com"),
