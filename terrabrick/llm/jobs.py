@@ -25,6 +25,7 @@ from .text import labelled_texts
 from .tokens import token_digests
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .urls import filter_urls
+from .window_packing import pack_windows
 
 # Texts that a classifier learns from, at most.
 MOST_EXAMPLES = 20_000
@@ -83,19 +84,25 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read_table(spark, root, "documents"))
 
 
-def tokenized(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """Token counts and digests of every document's ids and of the text decoded from them.
+def _model(file: str | None, name: str) -> bytes:
+    """A tokenizer's bytes, which go to the tasks, by default from the folder that TOKENIZER_DIR names."""
+    with open(file or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
 
-    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the
-    environment variable TOKENIZER_DIR names.  The model's bytes go to the
-    tasks, which need no such folder.
-    """
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as f:
-        model = f.read()
+
+def tokenized(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    model = _model(model_file, "piece_bpe_32k.model")
     return token_digests(read_table(spark, root, "documents"), model, ["doc_id"])
 
 
+def packed_windows(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents as tokens in windows of 2,048, with a checksum of each piece's ids."""
+    packed = pack_windows(read_table(spark, root, "documents"), _model(tokenizer_file, "word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
 def _kept(documents: DataFrame, score: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
     """The rows of ``documents`` whose score meets ``keep``, with their own columns only.
 
