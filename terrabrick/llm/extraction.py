@@ -12,11 +12,13 @@ pages.  Tags and class words are evidence that this must bear out: an article
 is the main text unless nearly all text lies elsewhere, a class word such as
 content only if nearly all lies there, and a word such as sidebar excludes a
 container only if most text lies outside.  Slots that always hold the same
-text are left out, as are texts that nearly all of the host's pages share and,
-where neither tag nor word leads, slots made of links.
+text are left out if they are made of links or if neither tag nor word leads;
+a text that pages share stays where it is part of an article.
 
 Wrappers are made from distinct skeletons, which are few for each host, and
-merged in two steps, so no task gathers a host's pages.
+merged in two steps, so no task gathers a host's pages.  Aligning two of them
+takes time by how much they differ, and elements nested very deeply count as
+part of the one around them, so that no page can hold up a task.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ import hashlib
 import html
 import json
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from operator import or_
@@ -34,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import text as tx
-from ..operators.sizing import broadcast_if_small, materialize
+from ..operators.sizing import broadcast_if_small, materialize, skew_safe_join
 from .urls import url_host
 
 # Elements that hold no main text, and words in class, id or role that hint at such elements.
@@ -45,18 +49,23 @@ ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb bread
 ARTICLE_WORDS = {"article", "main", "content", "post", "story"}
 # Elements inside a line of text, and those that part blocks but are often left open; others are containers.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp
-    small span strike strong sub sup time tt u var wbr""".split())
+    small span strike strong sub sup time tt u var wbr
+    math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt
+    mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
 PARTING = set("p li dt dd tr td th h1 h2 h3 h4 h5 h6 hr html body meta link base input".split())
+# A comment or tag that is never closed reaches to the end of the page, as in browsers.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(script|style|template|noscript|svg|math|object|iframe|canvas|audio|video|textarea|title)\b[^>]*>"
-    r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.DOTALL | re.IGNORECASE)
+    r"|<(script|style|template|noscript|svg|object|iframe|canvas|audio|video|textarea|title|annotation|annotation-xml)\b"
+    r"[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _MARKS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Different pages of a host that must have a text before it can count as always the same.
 LEAST_PAGES = 3
-# Share of a host's different pages that have a text which is not a page's own.
-NEARLY_ALL = 0.9
+# Levels of plain elements that are told apart, and of all elements.
+PLAIN_DEPTH, MOST_DEPTH = 60, 120
+# Edits between two lists of nodes up to which they are aligned with as few as possible.
+MOST_EDITS = 200
 # Least share of a page's own text in an article, a main element or a container with an article word that leads.
 LEADS = {3: 0.2, 2: 0.2, 1: 0.8}
 
@@ -82,11 +91,13 @@ def parse(page: str) -> tuple[Node, list[tuple[str, int]]]:
     """A page as a node whose slots are numbered in their third place, and each text with its linked characters.
 
     An unclosed container closes with the one around it.  White space in a
-    text becomes one space; character references are decoded.
+    text becomes one space; character references are decoded.  Elements
+    deeper than ``PLAIN_DEPTH``, if they are plain, or ``MOST_DEPTH`` make no
+    node of their own.
     """
     root: Node = ["0", False, []]
     texts: list[tuple[str, int]] = []
-    opened = [root]
+    opened, tags, depths, tag_counts = [root], [""], [0], Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -110,11 +121,23 @@ def parse(page: str) -> tuple[Node, list[tuple[str, int]]]:
         elif tag:
             end_block()
             if m[2]:
-                depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0][1:] == tag), None)
-                del opened[depth or len(opened):]
+                while tag_counts[tag]:
+                    tag_counts[tags[-1]] -= 1
+                    opened.pop()
+                    depths.pop()
+                    if tags.pop() == tag:
+                        break
             elif tag not in PARTING:
-                opened.append([kind(tag, m[4]) + tag, False, []])
-                opened[-2][2].append(opened[-1])
+                found, depth = kind(tag, m[4]), depths[-1]
+                if depth < (PLAIN_DEPTH if found == "0" else MOST_DEPTH):
+                    opened.append([found + tag, False, []])
+                    opened[-2][2].append(opened[-1])
+                    depth += 1
+                else:
+                    opened.append(opened[-1])
+                tags.append(tag)
+                depths.append(depth)
+                tag_counts[tag] += 1
     parts.append(page[at:])
     end_block()
     return root, texts
@@ -127,37 +150,88 @@ def fold(nodes: list[Node]) -> list[Node]:
     """
     folded: list[Node] = []
     for name, repeats, inside in nodes:
-        inside = inside if name == "#" else fold(inside)
+        inside = [*inside] if name == "#" else fold(inside)
         if folded and folded[-1][0] == name:
             before = folded[-1]
             before[1] = True
-            before[2] = before[2] + inside if name == "#" else align(before[2], inside)
+            if name == "#":
+                before[2] += inside
+            else:
+                before[2] = align(before[2], inside)
         else:
             folded.append([name, repeats, inside])
     return folded
 
 
+def _least_edits(a: list[str], b: list[str]) -> list[tuple[int, int]] | None:
+    """Pairs of equal items in order, as many as there can be, or None beyond ``MOST_EDITS`` items without a partner.
+
+    Follows the furthest reaching paths for each number of edits, so the time
+    grows with the differences and not with the product of the lengths.
+    """
+    reach, history = {1: 0}, []
+    for edits in range(MOST_EDITS + 1):
+        history.append(dict(reach))
+        for k in range(-edits, edits + 1, 2):
+            down = k == -edits or (k != edits and reach[k - 1] < reach[k + 1])
+            x = reach[k + 1] if down else reach[k - 1] + 1
+            while x < len(a) and x - k < len(b) and a[x] == b[x - k]:
+                x += 1
+            reach[k] = x
+            if x >= len(a) and x - k >= len(b):
+                pairs, y = [], x - k
+                for step in range(edits, -1, -1):
+                    reach, k = history[step], x - y
+                    down = k == -step or (k != step and reach[k - 1] < reach[k + 1])
+                    before = reach[k + 1] if down else reach[k - 1]
+                    start = before if down else before + 1
+                    pairs += [(i, i - k) for i in range(x - 1, start - 1, -1)]
+                    x, y = before, before - (k + 1 if down else k - 1)
+                return pairs[::-1]
+    return None
+
+
+def _next_partners(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Pairs of equal items in order: each item of ``b`` with the next one in ``a``, if that is near."""
+    places: dict[str, list[int]] = {}
+    for i, name in enumerate(a):
+        places.setdefault(name, []).append(i)
+    pairs, i = [], 0
+    for j, name in enumerate(b):
+        found = places.get(name, [])
+        at = bisect_left(found, i)
+        if at < len(found) and found[at] - i <= MOST_EDITS:
+            pairs.append((found[at], j))
+            i = found[at] + 1
+    return pairs
+
+
+def partners(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Pairs of equal items in order; equal beginnings and ends pair off first."""
+    start, end = 0, 0
+    while start < min(len(a), len(b)) and a[start] == b[start]:
+        start += 1
+    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    x, y = a[start:len(a) - end], b[start:len(b) - end]
+    found = [] if not (x and y) else _least_edits(x, y)
+    if found is None:
+        found = _next_partners(x, y)
+    return [*((i, i) for i in range(start)), *((start + i, start + j) for i, j in found),
+            *((len(a) - i, len(b) - i) for i in range(end, 0, -1))]
+
+
 def align(a: list[Node], b: list[Node]) -> list[Node]:
     """One list of nodes that fits both ``a`` and ``b``: nodes of the same name pair off in order.
 
     Nodes without a partner stay as optional ones.  What slots hold is joined.
     """
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = (best[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(best[i + 1][j], best[i][j + 1]))
     made, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if a[i][0] == b[j][0]:
-            inside = a[i][2] + b[j][2] if a[i][0] == "#" else align(a[i][2], b[j][2])
-            made.append([a[i][0], a[i][1] or b[j][1], inside])
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            made.append(a[i])
-            i += 1
-        else:
-            made.append(b[j])
-            j += 1
+    for x, y in partners([n[0] for n in a], [n[0] for n in b]):
+        inside = a[x][2] + b[y][2] if a[x][0] == "#" else align(a[x][2], b[y][2])
+        made += a[i:x] + b[j:y]
+        made.append([a[x][0], a[x][1] or b[y][1], inside])
+        i, j = x + 1, y + 1
     return made + a[i:] + b[j:]
 
 
@@ -208,7 +282,7 @@ def page_facts(page: str) -> tuple[str, int, list[dict], list[dict]]:
         low, high, links, size = facts.get(k, [h, h, 0, 0])
         facts[k] = [min(low, h), max(high, h), links + linked, size + len(t)]
     return (shape, own, [dict(zip(("slot", "low", "high", "linked", "size"), (k, *f))) for k, f in facts.items()],
-            [{"slot": k, "text": t, "hash": h} for k, h, (t, _) in zip(slot_of, hashes, texts)])
+            [{"slot": k, "text": t} for k, (t, _) in zip(slot_of, texts)])
 
 
 # What is known of a slot's texts: least and greatest hash, linked characters, characters, pages, and bits that
@@ -254,7 +328,7 @@ def main_slots(page: str, wrapper: str) -> list[int]:
     for level, share in LEADS.items():
         part = [k for k in kept if any(rank(c) == level for c in around[k])]
         if part and sum(prose[k] for k in part) >= share * total:
-            return [k for k in part if k not in same]
+            return [k for k in part if k not in same or 2 * facts[k][2] < facts[k][3]]
     return [k for k in kept if k not in same and 2 * facts[k][2] < facts[k][3]]
 
 
@@ -280,58 +354,47 @@ def host_wrappers(skeletons: DataFrame) -> DataFrame:
     return first.groupBy("host").applyInPandas(lambda group: merged(group), "host string, wrapper string")
 
 
-def shared_texts(pages: DataFrame) -> DataFrame:
-    """host and shared, the hashes of texts that nearly all different pages of the host have.
-
-    They are at most a few more than a page has texts.
-    """
-    different = pages.groupBy("host", "own").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("pages"))
-    found = (pages.select("host", "own", F.explode("hashes").alias("hash")).distinct()
-             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= LEAST_PAGES))
-    return (found.join(different, "host").where(F.col("times") >= NEARLY_ALL * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("hash").alias("shared")))
-
-
 def extract_main_text(pages: DataFrame, keep: list[str], url: str = "url", page: str = "html") -> DataFrame:
     """The columns ``keep`` of every page and ``text``, its main text.
 
     Blocks are joined by an empty line.  A null or empty page, or one
     without main text, has an empty text.  Pages whose URL is null or has no
-    host share one wrapper.  Repeated rows stay repeated.
+    host share one wrapper.  Repeated rows stay repeated.  Invalid UTF-8 is
+    read as replacement characters.
     """
     def compute(found):
-        return list(zip(*[page_facts((t or b"").decode()) for t in found]))
+        return list(zip(*[page_facts((t or b"").decode(errors="replace")) for t in found]))
 
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                         url_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{page}`").alias("page"))
     parsed = tx.map_texts(rows, F.col("page"), "skeleton string, own bigint, "
                           "slots array<struct<slot: int, low: bigint, high: bigint, linked: int, size: int>>, "
-                          "blocks array<struct<slot: int, text: string, hash: bigint>>",
+                          "blocks array<struct<slot: int, text: string>>",
                           compute, ["row", "host"])
-    known = materialize(parsed.select("host", "skeleton", "own", "slots",
-                                      F.array_distinct("blocks.hash").alias("hashes")))
+    known = materialize(parsed.select("host", "skeleton", F.xxhash64("skeleton").alias("shape"), "own", "slots"))
     bit = F.expr("shiftleft(1L, cast(pmod(own, 63) as int))")
-    facts = (known.select("host", "skeleton", bit.alias("bit"), F.explode("slots").alias("s"))
-             .groupBy("host", "skeleton", F.col("s.slot").alias("slot"))
+    facts = (known.select("host", "shape", bit.alias("bit"), F.explode("slots").alias("s"))
+             .groupBy("host", "shape", F.col("s.slot").alias("slot"))
              .agg(F.min("s.low").alias("low"), F.max("s.high").alias("high"), F.sum("s.linked").alias("linked"),
-                  F.sum("s.size").alias("size"), F.count(F.lit(1)).alias("pages"), F.bit_or("bit").alias("bits")))
-    shapes = materialize(facts.groupBy("host", "skeleton").agg(F.sort_array(F.collect_list(
-        F.struct("slot", "low", "high", "linked", "size", "pages", "bits"))).alias("facts")))
+                  F.sum("s.size").alias("size"), F.count(F.lit(1)).alias("pages"), F.bit_or("bit").alias("bits"))
+             .groupBy("host", "shape").agg(F.sort_array(F.collect_list(
+                 F.struct("slot", "low", "high", "linked", "size", "pages", "bits"))).alias("facts")))
+    shapes = materialize(known.groupBy("host", "shape").agg(F.first("skeleton").alias("skeleton"))
+                         .join(facts, ["host", "shape"]))
 
     @F.pandas_udf("string")
     def with_facts(skeletons: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([_with_facts(s, [list(x.values())[1:] for x in f]) for s, f in zip(skeletons, found)])
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<boolean>")
     def chosen(skeletons: pd.Series, wrappers: pd.Series) -> pd.Series:
-        return pd.Series([main_slots(s, w) for s, w in zip(skeletons, wrappers)])
-
-    wrappers = host_wrappers(shapes.select("host", with_facts("skeleton", "facts").alias("wrapper")))
-    main = materialize(shapes.join(wrappers, "host").join(shared_texts(known), "host", "left")
-                       .select("host", F.xxhash64("skeleton").alias("shape"), chosen("skeleton", "wrapper").alias("main"),
-                               F.coalesce("shared", F.array().cast("array<bigint>")).alias("shared")))
-    kept = F.filter("blocks", lambda b: F.array_contains(F.col("main"), b["slot"])
-                    & ~F.array_contains(F.col("shared"), b["hash"]))
+        found = [set(main_slots(s, w)) for s, w in zip(skeletons, wrappers)]
+        return pd.Series([[k in main for k in range(max(main, default=-1) + 1)] for main in found])
+
+    wrappers = materialize(host_wrappers(shapes.select("host", with_facts("skeleton", "facts").alias("wrapper"))))
+    main = materialize(skew_safe_join(shapes, wrappers, "host")
+                       .select("host", "shape", chosen("skeleton", "wrapper").alias("main")))
+    kept = F.filter("blocks", lambda b: F.get("main", b["slot"]))
     return (parsed.withColumn("shape", F.xxhash64("skeleton"))
             .join(broadcast_if_small(main, 200_000), ["host", "shape"], "left")
             .select("row.*", F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"), F.lit("")).alias("text")))

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from . import text as tx
 
 MARKER = "▁"
-# A table this large is emptied before it grows further; results do not depend on it.
-TABLE_ENTRIES = 400_000
+# A table about this large is emptied before it grows further; results do not depend on it.
+TABLE_BYTES = 160 << 20
+# Longer chunks, which rarely come again, leave the table after the texts that they are in.
+LONGEST_CHUNK = 64
 _CHUNK = re.compile(f"{MARKER}+[^{MARKER}]*")
 
 
@@ -45,12 +47,17 @@ class ChunkCodec:
                 self.joint.add(i)
         self.ids: dict[str, str] = {}
         self.texts: dict[str, str] = {}
+        self.size = 0
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Put chunks into the tables: their ids as text, and what these decode to after other text."""
-        if len(self.ids) > TABLE_ENTRIES:
+    def _learn(self, chunks: list[str]) -> list[str]:
+        """Put chunks into the tables: their ids as text, and what these decode to after other text.
+
+        Returns those that were not there before.
+        """
+        if self.size > TABLE_BYTES:
             self.ids.clear()
             self.texts.clear()
+            self.size = 0
         new = list(set(chunks).difference(self.ids))
         # The model puts one marker before a text, so a chunk is encoded without its first one.
         found = self.sp.encode([c[1:].replace(MARKER, " ") for c in new], num_threads=1)
@@ -62,6 +69,16 @@ class ChunkCodec:
                 self.texts[c] = "".join([self.shown[i] for i in ids])
             else:
                 self.texts[c] = " " + self.sp.decode(ids)
+        return new
+
+    def _forget_long(self, new: list[str]) -> None:
+        """Count what new chunks take in the tables, without the long ones, which leave them."""
+        for c in new:
+            if len(c) > LONGEST_CHUNK:
+                del self.ids[c], self.texts[c]
+            else:
+                # Three strings and their places in the two tables.
+                self.size += 8 * len(c) + len(self.ids[c]) + 350
 
     def chunks(self, text: str) -> list[str]:
         return _CHUNK.findall(MARKER + text.replace(" ", MARKER)) if text else []
@@ -75,11 +92,12 @@ class ChunkCodec:
             found = [[*self.sp.encode(t), int(self.end)] for t in texts]
             return [(len(ids), " ".join(map(str, ids)), self.sp.decode(ids)) for ids in found]
         split = [self.chunks(t) for t in texts]
-        self._learn([c for chunks in split for c in chunks])
+        new = self._learn([c for chunks in split for c in chunks])
         rows = []
         for chunks in split:
             ids = " ".join([*map(self.ids.__getitem__, chunks), self.end])
             rows.append((ids.count(" ") + 1, ids, "".join(map(self.texts.__getitem__, chunks))[1:]))
+        self._forget_long(new)
         return rows
 
 
@@ -97,10 +115,11 @@ def _codec(model: bytes) -> ChunkCodec:
 def encode_documents(documents: DataFrame, model: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every document and ``ids``, its token ids with the end id last.
 
-    Null and empty texts have the end id alone.
+    Null and empty texts have the end id alone.  Invalid UTF-8 is read as
+    replacement characters.
     """
     return tx.map_texts(documents, F.col(f"`{text}`"), "ids array<int>",
-                        lambda texts: ([_codec(model).encode((t or b"").decode()) for t in texts],), keep)
+                        lambda texts: ([_codec(model).encode((t or b"").decode(errors="replace")) for t in texts],), keep)
 
 
 def decode_documents(encoded: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
@@ -119,7 +138,7 @@ def decode_documents(encoded: DataFrame, model: bytes, keep: list[str]) -> DataF
 def token_digests(documents: DataFrame, model: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep``, n_tokens, and the SHA-256 of the ids and of the text decoded from them."""
     def compute(texts):
-        found = _codec(model).digests([(t or b"").decode() for t in texts])
+        found = _codec(model).digests([(t or b"").decode(errors="replace") for t in texts])
         return list(zip(*[(n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
                           for n, ids, back in found]))
 

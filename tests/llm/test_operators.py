@@ -240,8 +240,8 @@ def main_texts(spark, pages):
 
 
 def test_a_host_s_pages_tell_main_text_from_what_they_share(spark):
-    # Made-up pages: articles that end in the same line, and pages whose date has a class word but whose text has none.
-    article = "<article><h1>Title {0}</h1><p>Words of page {0}</p><p>Read our letter</p><div>Follow us</div></article>"
+    # Made-up pages: articles with the same linked list, and pages whose date has a class word but whose text has none.
+    article = "<article><h1>Title {0}</h1><p>Words of page {0}</p><ul><li><a href='/'>Home</a></ul></article>"
     dated = '<div class="post-meta">{0} May</div><div class="body"><p>Long text of page {0}</p></div>'
     got = main_texts(spark, [("a.org", article.format(i)) for i in range(5)] + [("b.org", dated.format(i)) for i in range(5)])
     assert got[:5] == [f"Title {i}\n\nWords of page {i}" for i in range(5)]
