@@ -1,7 +1,7 @@
 """Size checks that guard every broadcast, and materialisation of small derived tables.
 
-A side is broadcast only after an exact row count proves it small; beyond
-the bound the join stays a shuffle join (sort-merge, with adaptive skew
+A side is broadcast only after a count of its rows and bytes proves it small; beyond
+the bounds the join stays a shuffle join (sort-merge, with adaptive skew
 handling when the session enables it).  Derived tables that are counted
 and then joined are first materialised with a reliable checkpoint, so the
 count and the join read the same stored rows instead of computing them
@@ -10,13 +10,16 @@ twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ensure_checkpoint_dir
 
 # Largest row count broadcast to every executor for a join side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest size of such a side, in bytes.
+DEFAULT_BROADCAST_BYTES = 256 << 20
 # Largest key list pushed into a Parquet scan as an IN filter.
 MAX_PUSHED_KEYS = 10_000
 
@@ -27,10 +30,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: nested values count as long as their JSON text."""
+    sizes = [F.lit(8 * len(df.columns))]
+    for field in df.schema:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(column), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.coalesce(F.length(F.to_json(F.struct(column))), F.lit(0)))
+    return sum(sizes[1:], sizes[0])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``."""
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df).cast("bigint"))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
 def small_key_list(df: DataFrame, col: str, max_keys: int = MAX_PUSHED_KEYS) -> list | None:
@@ -51,8 +67,6 @@ def join_splitting_hot_keys(many: DataFrame, one: DataFrame, key: str, hot_keys:
         return many.join(one, key, how)
     spark = many.sparkSession
     key_type = many.schema[key].dataType
-    from pyspark.sql import types as T
-
     hot_df = F.broadcast(spark.createDataFrame([(k,) for k in hot_keys],
                                                T.StructType([T.StructField(key, key_type)])))
     hot_one = F.broadcast(one.join(hot_df, key, "left_semi"))
