@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.curve import curve_key, region_ranges
 from ..grid import Grid, d
-from .sizing import broadcast_if_small, materialize
+from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
 
 # Width in pixels of the column tiles that spans are split at for the join.
 TILE = 256
@@ -137,7 +138,12 @@ def tile_spans(spans: DataFrame, tile: int = TILE) -> DataFrame:
 
 def _span_join(pixels: DataFrame, spans: DataFrame, how: str, tile: int,
                carry: tuple[str, ...] = ()) -> DataFrame:
-    s = broadcast_if_small(materialize(tile_spans(spans, tile))).select(
+    # Pixels outside the spans' box never match; as a filter the box reaches the file scan.
+    tiled = materialize(tile_spans(spans, tile))
+    n, *box = tiled.agg(F.count(F.lit(1)), F.min("px_start"), F.max("px_end"), F.min("py"), F.max("py")).first()
+    x0, x1, y0, y1 = box if n else (0, -1, 0, -1)
+    pixels = pixels.where(F.col("px").between(x0, x1) & F.col("py").between(y0, y1))
+    s = (F.broadcast(tiled) if n <= DEFAULT_BROADCAST_ROWS else tiled).select(
         F.col("zone_id").alias("_zone_id"), F.col("py").alias("_s_py"),
         F.col("tile_x").alias("_s_tile"), F.col("px_start").alias("_s0"),
         F.col("px_end").alias("_s1"), *carry,
@@ -167,6 +173,12 @@ def clip(pixels: DataFrame, spans: DataFrame, tile: int = TILE) -> DataFrame:
     return _span_join(pixels, spans, "left_semi", tile).drop("_tile_x")
 
 
+def block_ranges(spans: DataFrame, block: int) -> list[tuple[int, int]]:
+    """Z-order ranges of the ``block`` x ``block`` squares of pixels that the spans touch."""
+    blocks = tile_spans(spans, block).select(curve_key(F.col("tile_x"), F.floor(F.col("py") / block)).alias("key"))
+    return region_ranges(blocks, "key")
+
+
 def spans_to_pixels(spans: DataFrame) -> DataFrame:
     """Explode spans to one row per (zone_id, px, py)."""
     return spans.select(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bands import BANDS, valid_reflectance
+from ..functions.curve import curve_key, in_ranges
 from ..functions.names import trimmed_lower
 from ..operators.pixels import unique_pixels, unique_scores
 from ..operators.scenes import select_scenes as pick
 from ..operators.scenes import unique_scenes
 from ..operators.sizing import broadcast_if_small
+from ..operators.zones import block_ranges, clip
 from ..session import new_run_folder
 from .common import table, ts_bounds
 
@@ -43,42 +45,62 @@ def invalid_band_counts(px: DataFrame) -> DataFrame:
     return p.agg(*[F.sum((valid_reflectance(b).isNull()).cast("long")).alias(b) for b in BANDS])
 
 
+# Side, in pixels, of the square blocks that the stored pixel table is split into.
+BLOCK = 1024
+
+
 def ingest_band_pixels(spark: SparkSession, root: str, out: str | None = None,
-                       rows_per_task: int = 5_000_000) -> DataFrame:
+                       rows_per_task: int = 5_000_000, block: int = BLOCK) -> DataFrame:
     """Clean, de-duplicated pixel table joined to the scene catalogue.
 
-    Written partitioned by acquisition month with dynamic partition
-    overwrite, so a rerun over the same input rewrites the same partitions
-    with the same rows.  Invalid band counts are stored beside the table.
+    Written partitioned by acquisition month and, within it, by blocks of the
+    grid in Z-order, so that a reader of one region opens few files.  With
+    dynamic partition overwrite a rerun over the same input rewrites the same
+    partitions with the same rows.  Invalid band counts are stored beside the
+    table.
     """
     px = table(spark, root, "band_pixels")
     t = clean_pixel_table(px, table(spark, root, "scene_catalog"))
     if out is False:
         return t
     folder = out or new_run_folder(spark, "ingest_band_pixels")
-    # A month goes to as many tasks as its rows need, split by pixel.
     month = F.date_format("acquired", "yyyy-MM")
-    largest = px.groupBy(month).count().agg(F.max("count")).first()[0] or 0
+    # A pixel off the grid to the north or west belongs to the first block of its row or column.
+    key = curve_key(*[F.greatest(F.floor(F.col(c) / block), F.lit(0)) for c in ("px", "py")])
+    # A block's month goes to as many tasks as its rows need, split by pixel.
+    largest = px.groupBy(month, key).count().agg(F.max("count")).first()[0] or 0
     tasks = -(-largest // rows_per_task) or 1
-    (t.withColumn("month", month)
-      .repartition("month", F.pmod(F.xxhash64("px", "py"), F.lit(tasks))).write.mode("overwrite")
-      .option("partitionOverwriteMode", "dynamic").partitionBy("month")
+    (t.withColumn("month", month).withColumn("block", key)
+      .repartition("month", "block", F.pmod(F.xxhash64("px", "py"), F.lit(tasks))).write.mode("overwrite")
+      .option("partitionOverwriteMode", "dynamic").partitionBy("month", "block")
       .parquet(f"{folder}/pixels"))
     invalid_band_counts(px).write.mode("overwrite").parquet(f"{folder}/invalid_counts")
     return read_clean_pixels(spark, f"{folder}/pixels")
 
 
-# Schema of the stored clean pixel table (partition column month excluded).
+# Schema of the stored clean pixel table without its partition columns.
 CLEAN_SCHEMA = ("scene_id BIGINT, acquired TIMESTAMP_NTZ, px BIGINT, py BIGINT, B2 DOUBLE, "
                 "B3 DOUBLE, B4 DOUBLE, B8 DOUBLE, B12 DOUBLE, ingested_at TIMESTAMP_NTZ, "
                 "collection STRING, cloud_pct DOUBLE, orphan BOOLEAN")
 
 
-def read_clean_pixels(spark: SparkSession, path: str) -> DataFrame:
-    """The stored clean pixel table, read with its explicit schema."""
+def read_clean_pixels(spark: SparkSession, path: str, region: DataFrame | None = None, start=None, end=None,
+                      block: int = BLOCK) -> DataFrame:
+    """The stored clean pixel table, or its pixels inside ``region`` (spans) and in [start, end).
+
+    Only the files of months and blocks that the region and dates meet are
+    opened.  ``block`` is the side that the table was written with.
+    """
     from ..sources.tables import _fields
 
-    return spark.read.schema(_fields(CLEAN_SCHEMA + ", month STRING")).parquet(path).drop("month")
+    px = spark.read.schema(_fields(CLEAN_SCHEMA + ", month STRING, block BIGINT")).parquet(path)
+    if start is not None:
+        s, e = ts_bounds(start, end)
+        px = px.where((F.col("month") >= f"{s:%Y-%m}") & (F.col("month") <= f"{e:%Y-%m}")
+                      & (F.col("acquired") >= F.lit(s)) & (F.col("acquired") < F.lit(e)))
+    if region is not None:
+        px = clip(px.where(in_ranges("block", block_ranges(region, block))), region)
+    return px.drop("month", "block")
 
 
 def scene_quality_report(spark: SparkSession, root: str) -> DataFrame:
