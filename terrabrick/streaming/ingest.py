@@ -2,10 +2,10 @@
 
 Both jobs read a folder of Parquet files as a stream.  Progress lives in a
 checkpoint folder, so a stopped job resumes from its last committed batch.
-Each micro-batch writes into its own ``batch=<id>`` folder with overwrite,
-which makes a replayed batch idempotent.  No watermark is set, so late rows
-(acquired long before they arrive) are never dropped; repeated rows, within
-a batch or across batches, are resolved by key when the table is read.
+The pixel table merges each micro-batch by key; the composite writes it into
+its own ``batch=<id>`` folder with overwrite.  Either way a replayed batch
+changes nothing.  No watermark is set, so late rows (acquired long before they
+arrive) are never dropped, and repeated rows count once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from ..operators import composite as comp
 from ..operators.pixels import PIXEL_KEY
 from ..operators.scenes import unique_scenes
 from ..operators.sizing import broadcast_if_small, materialize
+from ..sources.keyed import KeyedTable
 from ..sources.tables import SCHEMAS, _fields
 
 TILE = 256
@@ -36,13 +37,14 @@ def _stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def clean_batch(batch: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Clean one batch: distinct keys, valid bands, orphan flag from the catalogue."""
-    ids = unique_scenes(catalog).select("scene_id", F.lit(False).alias("_known_false"))
-    b = batch.dropDuplicates(list(PIXEL_KEY)).withColumns({c: valid_reflectance(c) for c in BANDS})
-    j = b.join(broadcast_if_small(ids), "scene_id", "left")
-    return j.select("scene_id", "acquired", "px", "py", *BANDS, "ingested_at",
-                    F.coalesce("_known_false", F.lit(True)).alias("orphan"))
+PIXELS = _fields("scene_id BIGINT, acquired TIMESTAMP_NTZ, px BIGINT, py BIGINT, B2 DOUBLE, B3 DOUBLE, B4 DOUBLE, "
+                 "B8 DOUBLE, B12 DOUBLE, ingested_at TIMESTAMP_NTZ")
+
+
+def pixel_store(spark: SparkSession, out: str) -> KeyedTable:
+    """The stored clean pixels, in buckets by scene and tile, of which a batch touches few."""
+    return KeyedTable(spark, out, PIXELS, PIXEL_KEY, lambda rows: rows.dropDuplicates(list(PIXEL_KEY)),
+                      bucket_by=("scene_id", f"floor(px / {4 * TILE})", f"floor(py / {4 * TILE})"))
 
 
 def run_pixel_ingest(spark: SparkSession, source: str, catalog: DataFrame, out: str,
@@ -51,21 +53,24 @@ def run_pixel_ingest(spark: SparkSession, source: str, catalog: DataFrame, out:
 
     Runs with an ``availableNow`` trigger: it processes what has arrived,
     in batches of ``files_per_batch`` files, and stops.  Rerunning after a
-    stop resumes from the checkpoint.  Returns the current table.
+    stop resumes from the checkpoint; a batch that is merged twice changes
+    nothing.  Returns the current table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        clean_batch(batch, catalog).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        pixel_store(spark, out).upsert(batch.withColumns({c: valid_reflectance(c) for c in BANDS}))
 
     q = (_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_pixel_table(spark, out)
+    return read_pixel_table(spark, out, catalog)
 
 
-def read_pixel_table(spark: SparkSession, out: str) -> DataFrame:
-    """The ingested table: one row per (scene_id, px, py) across all batches."""
-    t = spark.read.parquet(out)
-    return t.drop("batch").dropDuplicates(list(PIXEL_KEY))
+def read_pixel_table(spark: SparkSession, out: str, catalog: DataFrame) -> DataFrame:
+    """The ingested table, one row per (scene_id, px, py); ``orphan`` if the catalogue lacks the scene by now."""
+    ids = unique_scenes(catalog).select("scene_id", F.lit(False).alias("orphan"))
+    return (pixel_store(spark, out).read().join(broadcast_if_small(ids), "scene_id", "left")
+            .select("scene_id", "acquired", "px", "py", *BANDS, "ingested_at",
+                    F.coalesce("orphan", F.lit(True)).alias("orphan")))
 
 
 def run_incremental_composite(spark: SparkSession, source: str, scenes: DataFrame, out: str,
