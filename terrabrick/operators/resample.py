@@ -7,8 +7,9 @@ covered interval and are then settled by the exact floor formula, so
 floating-point rounding at cell edges cannot move a pixel.  Expressions are
 written as SQL text so that a plan is built with a handful of calls.
 
-Source and target may differ in their reference system as long as both are
-``crs.SEPARABLE``.  The columns named in ``keep`` tell layers apart and may
+Source and target may differ in their reference system.  These functions serve
+systems that are both ``crs.SEPARABLE``; ``resample`` takes those of
+:mod:`.warp` for others.  The columns named in ``keep`` tell layers apart and may
 hold each layer's origin and cell size, so one plan serves many layers.
 """
 
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..grid import Grid, d
-from .crs import axis_sql
+from . import warp
+from .crs import SEPARABLE, axis_sql
 
 
 def _candidates(edge_a: str, edge_b: str, origin: float, step: float) -> str:
@@ -56,6 +58,22 @@ def resample_nearest(cells: DataFrame, src: Grid, dst: Grid, value: str = "value
     return c.where(exact).select(*keep, "px", "py", "value")
 
 
+def _centre_squares(cells: DataFrame, value: str, invalid: tuple[float, ...], keep: tuple[str, ...]) -> DataFrame:
+    """Squares of four neighbouring cell centres: anchor (ax, ay), values v0 to v3, and whether one is ``bad``."""
+    fills = ", ".join(d(x) for x in invalid)
+    bad = f"({value} IS NULL OR isnan({value}) OR {value} IN ({fills}))"
+    sent = cells.selectExpr(
+        *keep, "px", "py", f"IF({bad}, NULL, {value}) AS v", f"{bad} AS bad",
+        "explode(array(named_struct('di', 0, 'dj', 0), named_struct('di', 1, 'dj', 0), "
+        "named_struct('di', 0, 'dj', 1), named_struct('di', 1, 'dj', 1))) AS r",
+    ).selectExpr(*keep, "px - r.di AS ax", "py - r.dj AS ay", "r.di + 2 * r.dj AS role", "v", "bad")
+    return sent.groupBy(*keep, "ax", "ay").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("bad").cast("int")).alias("bad"),
+        *[F.expr(f"max(IF(role = {k}, v, NULL))").alias(f"v{k}") for k in range(4)],
+    ).where("n = 4")
+
+
 def resample_bilinear(cells: DataFrame, src: Grid, dst: Grid, value: str = "value",
                       invalid: tuple[float, ...] = (-32768.0,),
                       keep: tuple[str, ...] = ()) -> DataFrame:
@@ -67,20 +85,9 @@ def resample_bilinear(cells: DataFrame, src: Grid, dst: Grid, value: str = "valu
     block then emits the target pixels whose centre lies in it.  A block
     with a missing, NULL, NaN or fill-valued cell gives NULL.
     """
-    fills = ", ".join(d(x) for x in invalid)
-    bad = f"({value} IS NULL OR isnan({value}) OR {value} IN ({fills}))"
     to_x, to_y = _moved(src, dst)
     from_x, from_y = _moved(dst, src)
-    sent = cells.selectExpr(
-        *keep, "px", "py", f"IF({bad}, NULL, {value}) AS v", f"{bad} AS bad",
-        "explode(array(named_struct('di', 0, 'dj', 0), named_struct('di', 1, 'dj', 0), "
-        "named_struct('di', 0, 'dj', 1), named_struct('di', 1, 'dj', 1))) AS r",
-    ).selectExpr(*keep, "px - r.di AS ax", "py - r.dj AS ay", "r.di + 2 * r.dj AS role", "v", "bad")
-    blocks = sent.groupBy(*keep, "ax", "ay").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.col("bad").cast("int")).alias("bad"),
-        *[F.expr(f"max(IF(role = {k}, v, NULL))").alias(f"v{k}") for k in range(4)],
-    ).where("n = 4")
+    blocks = _centre_squares(cells, value, invalid, keep)
     # Centres of the anchor cell and of the one diagonally after it.
     xa = f"({d(src.x0)} + (CAST(ax AS DOUBLE) + 0.5D) * {d(src.dx)})"
     ya = f"({d(src.y0)} + (CAST(ay AS DOUBLE) + 0.5D) * {d(src.dy)})"
@@ -131,6 +138,10 @@ def resample(cells: DataFrame, method: str, src: Grid, dst: Grid,
              keep: tuple[str, ...] = ()) -> DataFrame:
     """Bring ``cells`` to ``dst`` by a named method; unknown methods raise ValueError."""
     m = (method or "").strip().lower()
+    if m in METHODS[:3] and src.crs != dst.crs and not {src.crs, dst.crs} <= set(SEPARABLE):
+        if m == "bilinear":
+            return warp.bilinear(_centre_squares(cells, "value", (-32768.0,), keep), src, dst, keep)
+        return (warp.total if m == "sum" else warp.nearest)(cells, src, dst, keep)
     if m == "sum":
         return resample_sum(cells, src, dst, keep=keep).select(*keep, "px", "py", "value")
     if m == "nearest":

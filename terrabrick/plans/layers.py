@@ -12,7 +12,7 @@ from ..operators import resample as rs
 from ..operators import zones as zn
 from ..operators.classify import confusion_matrix as confusion
 from ..operators.classify import accuracy
-from ..operators.crs import SEPARABLE
+from ..operators.crs import convert, is_supported
 from ..operators.sizing import materialize
 from ..sources.files import check_raster_format, store_raster, write_features
 from ..session import new_run_folder
@@ -98,7 +98,7 @@ def rejection(r) -> str | None:
     """Why a catalogue entry cannot be put on the base grid, or None if it can."""
     if _method(r) is None:
         return f"unknown resampling method {r['resample_method']!r}"
-    if grid_from_row(r).crs not in SEPARABLE:
+    if not is_supported(grid_from_row(r).crs):
         return f"coordinate system {r['crs']!r} cannot be converted to that of the base grid"
     return None
 
@@ -263,13 +263,6 @@ def overall_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return accuracy(confusion_matrix(spark, root))
 
 
-def _candidate_cols(a, b, origin: float, step: float):
-    """Target indices whose centre may fall between two projected coordinates (+- 1)."""
-    ta = (a - F.lit(origin)) / F.lit(step) - 0.5
-    tb = (b - F.lit(origin)) / F.lit(step) - 0.5
-    return F.sequence(F.floor(F.least(ta, tb)).cast("long"), F.ceil(F.greatest(ta, tb)).cast("long"))
-
-
 def reproject_raster(spark: SparkSession, root: str, layer_id: str = "elevation",
                      dst_crs: str = "EPSG:3857", scale_m: float | None = None) -> DataFrame:
     """A static layer moved to another reference system and scale (nearest cell)."""
@@ -281,35 +274,23 @@ def reprojected_layer(spark: SparkSession, root: str, layer_id: str = "elevation
     """The cells of :func:`reproject_raster` and their grid.
 
     The target grid covers the source extent at ``scale_m`` metres (default
-    the layer's nominal pixel size).  Each source cell emits the target
-    cells its projected corners may reach; the inverse projection of each
-    target centre then picks the one source cell that holds it.
+    the layer's nominal pixel size).  Each target cell takes the source cell
+    that holds its centre.  The layer may be in any supported system itself.
     """
     import math
 
-    from ..operators import crs
-
     src = grid_of(spark, root, layer_id)
-    scale = scale_m or src.pixel_size_m()
-    lons = [src.x0, src.x0 + src.dx * src.width]
-    lats = [src.y0, src.y0 + src.dy * src.height]
-    corners = spark.createDataFrame([(x, y) for x in lons for y in lats], "lon double, lat double")
-    px_, py_ = crs.project(F.col("lon"), F.col("lat"), dst_crs)
-    ext = corners.select(px_.alias("x"), py_.alias("y")).agg(
+    scale = scale_m or (src.pixel_size_m() if src.crs == "EPSG:4326" else abs(src.dx))
+    # The extent's edges bend in the target system, so points along them are moved, not only its corners.
+    steps = [i / 64 for i in range(65)]
+    edge = [(a, b) for s in steps for a, b in ((s, 0.0), (s, 1.0), (0.0, s), (1.0, s))]
+    places = spark.createDataFrame([(src.x0 + a * src.dx * src.width, src.y0 + b * src.dy * src.height)
+                                    for a, b in edge], "x double, y double")
+    x, y = convert(F.col("x"), F.col("y"), src.crs, dst_crs)
+    west, north, east, south = places.select(x.alias("x"), y.alias("y")).agg(
         F.min("x"), F.max("y"), F.max("x"), F.min("y")).first()
-    x0, y0 = float(ext[0]), float(ext[1])
-    dst = Grid(x0, y0, scale, -scale, int(math.ceil((ext[2] - x0) / scale)),
-               int(math.ceil((y0 - ext[3]) / scale)), dst_crs)
+    dst = Grid(west, north, scale, -scale, math.ceil((east - west) / scale), math.ceil((north - south) / scale),
+               dst_crs.upper())
     cells = ly.clean_layer_nodata(_cells(spark, root, layer_id)).dropDuplicates(["px", "py"])
-    lon_a = F.lit(src.x0) + F.col("cx").cast("double") * F.lit(src.dx)
-    lat_a = F.lit(src.y0) + F.col("cy").cast("double") * F.lit(src.dy)
-    xa, ya = crs.project(lon_a, lat_a, dst_crs)
-    xb, yb = crs.project(lon_a + F.lit(src.dx), lat_a + F.lit(src.dy), dst_crs)
-    c = cells.select(F.col("px").alias("cx"), F.col("py").alias("cy"), "value")
-    c = c.select("*", F.explode(_candidate_cols(xa, xb, dst.x0, dst.dx)).alias("px"))
-    c = c.select("*", F.explode(_candidate_cols(ya, yb, dst.y0, dst.dy)).alias("py"))
-    lon, lat = crs.unproject(dst.centre_x("px"), dst.centre_y("py"), dst_crs)
-    exact = (src.col_of(lon) == F.col("cx")) & (src.row_of(lat) == F.col("cy"))
-    out = c.where(exact & dst.on_grid("px", "py"))
-    return out.select("px", "py", dst.centre_x("px").alias("x"), dst.centre_y("py").alias("y"),
-                      "value"), dst
+    out = rs.resample(cells, "nearest", src, dst)
+    return out.select("px", "py", dst.centre_x("px").alias("x"), dst.centre_y("py").alias("y"), "value"), dst

@@ -1,5 +1,6 @@
 """Catalogue entries that cannot be aligned are reported and take no valid entry with them."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def test_a_month_of_pixels_is_written_by_several_tasks(spark, sf001, scratch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = scenes.ingest_band_pixels(spark, sf001, f"{scratch}/split", rows_per_task=200).count()
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    months = [d for d in os.listdir(f"{scratch}/split/pixels") if d.startswith("month=")]
-    files = [sum(f.endswith(".parquet") for f in os.listdir(f"{scratch}/split/pixels/{m}")) for m in months]
+    blocks = glob.glob(f"{scratch}/split/pixels/month=*/block=*")
+    files = [sum(f.endswith(".parquet") for f in os.listdir(b)) for b in blocks]
     assert max(files) > 1
     assert rows == scenes.ingest_band_pixels(spark, sf001, f"{scratch}/whole").count()
