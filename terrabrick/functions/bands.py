@@ -71,12 +71,12 @@ def threshold(c: Column | str, op: str, value: float) -> Column:
 
 
 def band_sum(cols: Iterable[Column | str], negative_is_zero: bool = True) -> Column:
-    """Per-pixel sum across bands; NULL and (optionally) negative fill values count 0."""
+    """Per-pixel sum across bands; NULL and (optionally) NaN and negative fill values count 0."""
     terms = []
     for c in cols:
         c = _col(c).cast("double")
         if negative_is_zero:
-            c = F.when(c >= 0, c)
+            c = F.when((c >= 0) & ~F.isnan(c), c)
         terms.append(F.coalesce(c, F.lit(0.0)))
     out = terms[0]
     for t in terms[1:]:

@@ -69,3 +69,43 @@ def bilinear(blocks: DataFrame, src: Grid, dst: Grid, keep: tuple[str, ...] = ()
         "*", "u - 0.5D - ax AS s", "v - 0.5D - ay AS t").where("s >= 0 AND s < 1 AND t >= 0 AND t < 1")
     value = "(1 - s) * (1 - t) * v0 + s * (1 - t) * v1 + (1 - s) * t * v2 + s * t * v3"
     return found.selectExpr(*keep, "px", "py", f"IF(bad = 0, {value}, NULL) AS value")
+
+
+def share(cells: DataFrame, src: Grid, dst: Grid, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Share each cell's value among the target cells that it overlaps, by area; totals are kept.
+
+    A cell's corners are moved to the target system and joined by straight
+    lines.  Its overlap with a target cell is a sum over these four edges: the
+    signed area below the part of the edge in the cell's column, with heights
+    limited to the cell's row.  So each edge adds to the totals by itself.
+    Without a width and height, the target grid has no end.  Missing values
+    have no share.
+    """
+    corners = F.array(*[F.struct(*[c.alias(n) for c, n in zip(_place(
+        dst, *convert(*_at(src, F.col("px") + a, F.col("py") + b), src.crs, dst.crs)), "uv")])
+        for a, b in ((0, 0), (1, 0), (1, 1), (0, 1))])
+    shapes = cells.where("value IS NOT NULL AND NOT isnan(value)").select(*keep, "value", corners.alias("c"))
+    for name, axis in (("px", "u"), ("py", "v")):
+        shapes = shapes.selectExpr("*", f"explode(sequence(CAST(floor(array_min(c.{axis})) AS BIGINT), "
+                                        f"CAST(ceil(array_max(c.{axis})) - 1 AS BIGINT))) AS {name}")
+    if dst.width is not None:
+        shapes = shapes.where(dst.on_grid())
+    # Twice the area of a shape with four corners is the product of its diagonals.
+    area = "((c[2].u - c[0].u) * (c[3].v - c[1].v) - (c[3].u - c[1].u) * (c[2].v - c[0].v)) / 2D"
+    edges = shapes.selectExpr(*keep, "px", "py", f"value / ({area}) AS density", "c", "explode(sequence(0, 3)) AS k")
+    edges = edges.selectExpr(*keep, "px", "py", "density", "c[k].u - px AS x1", "c[k].v - py AS y1",
+                             "c[(k + 1) % 4].u - px AS x2", "c[(k + 1) % 4].v - py AS y2")
+
+    def limited(v: str) -> str:
+        return f"least(greatest({v}, 0D), 1D)"
+
+    def below(v: str) -> str:
+        """The area below a limited height that rises steadily from 0 to ``v``."""
+        return f"({limited(v)} * {limited(v)} / 2D + greatest({v} - 1D, 0D))"
+
+    inside = edges.selectExpr("*", f"{limited('x1')} AS a", f"{limited('x2')} AS b").where("a <> b").selectExpr(
+        "*", "y1 + (a - x1) * (y2 - y1) / (x2 - x1) AS h1", "y1 + (b - x1) * (y2 - y1) / (x2 - x1) AS h2")
+    part = (f"(a - b) * IF(abs(h2 - h1) < 1e-7, {limited('(h1 + h2) / 2D')}, "
+            f"({below('h2')} - {below('h1')}) / (h2 - h1))")
+    return (inside.selectExpr(*keep, "px", "py", f"density * ({part}) AS value")
+            .groupBy(*keep, "px", "py").agg(F.sum("value").alias("value")).where("abs(value) > 1e-12"))

@@ -15,6 +15,7 @@ from ..operators.resample import coarsen_mean as coarsen
 from ..operators.scenes import footprint_contains, select_scenes, unique_scenes
 from ..operators.zonal import zonal_stats
 from ..sources.files import check_raster_format, store_raster
+from ..sources.overviews import build_overviews, read_at_scale
 from ..operators.sizing import materialize
 from ..session import new_run_folder
 from .common import base, first_iso3, region_zones, selected_pixels, table, ts_bounds
@@ -260,20 +261,37 @@ def burned_area(spark: SparkSession, root: str, start="2023-02-12", end="2023-02
 
 
 def region_series(spark: SparkSession, root: str, band: str = "B8", iso3: str | None = None,
-                  start="2019-01-01", end="2025-01-01") -> DataFrame:
-    """Regional mean of a band per scene: the table behind a time chart."""
+                  start="2019-01-01", end="2025-01-01", scale_m: float | None = None,
+                  overviews: str | None = None) -> DataFrame:
+    """Regional mean of a band per scene: the table behind a time chart.
+
+    With ``overviews``, a folder that ``store_scene_overviews`` has filled, the
+    series is read from the level that fits ``scale_m``: the mean over cells
+    whose centre lies in the region, each weighted by its pixels.
+    """
     zones = table(spark, root, "admin_zones")
-    iso3 = iso3 or first_iso3(zones)
+    region = region_zones(zones, iso3 or first_iso3(zones))
     s, e = ts_bounds(start, end)
-    px = table(spark, root, "band_pixels").where(
-        (F.col("acquired") >= F.lit(s)) & (F.col("acquired") < F.lit(e)))
-    px = zn.clip(px, zn.region_spans(region_zones(zones, iso3), base(spark, root)))
+    within = (F.col("acquired") >= F.lit(s)) & (F.col("acquired") < F.lit(e))
+    if overviews:
+        cells, grid = read_at_scale(spark, overviews, scale_m or 0.001, sums=True)
+        px = zn.clip(cells.where(within), zn.region_spans(region, grid))
+        return px.groupBy("scene_id").agg(
+            F.min("acquired").alias("acquired"), F.try_divide(F.sum(f"{band}_sum"), F.sum(f"{band}_count")).alias("mean"),
+            F.sum(f"{band}_count").alias("n_pixels"))
+    px = zn.clip(table(spark, root, "band_pixels").where(within), zn.region_spans(region, base(spark, root)))
     px = unique_pixels(px).select("scene_id", "acquired", valid_reflectance(band).alias("v"))
     return px.groupBy("scene_id").agg(
         F.min("acquired").alias("acquired"), F.avg("v").alias("mean"),
         F.count("v").alias("n_pixels"))
 
 
+def store_scene_overviews(spark: SparkSession, root: str, out: str, bands=BANDS, levels: int = 8) -> None:
+    """Store every scene's valid bands with overviews, for series at a coarse scale."""
+    px = clean_bands(unique_pixels(table(spark, root, "band_pixels")), bands)
+    build_overviews(px, base(spark, root), out, bands, levels, keys=("scene_id", "acquired"))
+
+
 def ndvi_series(spark: SparkSession, root: str, iso3: str | None = None,
                 start="2020-01-01", end="2025-01-01") -> DataFrame:
     """Regional mean of per-pixel NDVI per scene, unclear pixels masked."""

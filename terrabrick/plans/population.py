@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bands import band_sum
+from ..grid import Grid
+from ..operators import warp
 from ..operators import zones as zn
+from ..operators.sizing import materialize
 from ..sources.files import write_raster
+from ..sources.overviews import build_overviews, read_levels
 from ..sources.tables import AGES, POP_BANDS
 from ..session import new_run_folder
 from .common import base, first_iso3, region_zones, table
@@ -104,3 +108,30 @@ def population_pyramid(spark: SparkSession, root: str, year: int = 2020, pattern
         "iso3", "adm1_name", F.substring_index("band", "_", 1).alias("sex"),
         F.substring_index("band", "_", -1).cast("int").alias("age"),
         F.coalesce(F.col("people").cast("double"), F.lit(0.0)).alias("people"))
+
+
+def population_km_grid(spark: SparkSession, root: str, year: int = 2020, crs: str = "EPSG:32636",
+                       cell_m: float = 1000.0, out: str | None = None) -> DataFrame:
+    """People and people per square km on a metric grid, which keeps the total of all pixels.
+
+    A pixel's people are shared among the cells that it overlaps, by area.
+    The cell (cx, cy) starts at ``cx * cell_m`` east and ``cy * cell_m`` north.
+    The grid is stored with its reference system, origin and cell size.
+    """
+    people = _pixel_groups(spark, root, year, ("total",)).select("px", "py", F.col("total").alias("value"))
+    grid = Grid(0.0, 0.0, cell_m, cell_m, crs=crs)
+    found = materialize(warp.share(people, base(spark, root), grid))
+    write_raster(found, grid, out or new_run_folder(spark, "population_km_grid"))
+    return found.select(F.col("px").alias("cx"), F.col("py").alias("cy"), F.col("value").alias("people"),
+                        (F.col("value") / (cell_m * cell_m / 1e6)).alias("density"))
+
+
+def population_overviews(spark: SparkSession, root: str, year: int = 2020, levels: int = 8,
+                         out: str | None = None) -> DataFrame:
+    """The age groups of each pixel, stored with mean overviews; returns all cells of levels 1 to ``levels``.
+
+    ``sources.overviews.read_at_scale`` reads the level that fits a scale.
+    """
+    out = out or new_run_folder(spark, "population_overviews")
+    build_overviews(_pixel_groups(spark, root, year, GROUPS), base(spark, root), out, GROUPS, levels)
+    return read_levels(spark, out).select("level", F.col("px").alias("cx"), F.col("py").alias("cy"), "n", *GROUPS)
