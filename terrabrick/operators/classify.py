@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..grid import Grid
@@ -85,3 +85,18 @@ def accuracy(matrix: DataFrame) -> DataFrame:
     kappa = F.try_divide(acc - pe, 1 - pe)
     return t.select(acc.alias("accuracy"), kappa.alias("kappa"),
                     F.coalesce(F.col("N"), zero).cast("long").alias("n"))
+
+
+def balanced_sample(candidates: DataFrame, label: str, key: list[str], n: int, seed: int = 0) -> DataFrame:
+    """``n`` rows of each label, drawn at random, or all if there are fewer.
+
+    Those with the smallest hashes of seed and key are taken, so the draw
+    depends on nothing else.  Parts of a label are cut down first, so no task
+    gets all of its rows.
+    """
+    drawn = candidates.withColumn("_draw", F.xxhash64(F.lit(seed), label, *key))
+    parts = [F.col(label), F.pmod(F.xxhash64("_draw"), F.lit(64))]
+    for by in (parts, parts[:1]):
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("_draw", *key))
+        drawn = drawn.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    return drawn.drop("_draw")

@@ -116,6 +116,13 @@ def zone_spans(zones: DataFrame, grid: Grid, id_col: str = "zone_id",
     return _merge_spans(spans) if merge else spans
 
 
+def spans_of_labels(polygons: DataFrame, grid: Grid) -> DataFrame:
+    """Pixel spans under the polygons (polygon_id, label, geom) of each label, as ``zone_id``; they may overlap."""
+    labels = polygons.select(F.col("polygon_id").alias("zone_id"), "label")
+    return _merge_spans(zone_spans(polygons, grid, "polygon_id").join(labels, "zone_id").select(
+        F.col("label").cast("bigint").alias("zone_id"), "py", "px_start", "px_end"))
+
+
 def region_spans(zones: DataFrame, grid: Grid) -> DataFrame:
     """Spans of the union of all given zones, as one region with zone_id 0."""
     return zone_spans(zones.withColumn("zone_id", F.lit(0).cast("long")), grid)

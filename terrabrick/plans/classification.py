@@ -196,3 +196,17 @@ def spatial_cross_validation(spark: SparkSession, root: str, folds: int = 5, blo
         report = result.rollup("fold").agg(F.count(F.lit(1)).alias("n"), right.alias("accuracy"))
         report.write.parquet(f"{out or new_run_folder(spark, 'spatial_cross_validation')}/accuracy")
     return result
+
+
+def balanced_training_pixels(spark: SparkSession, root: str, polygons: DataFrame, n: int = 500, seed: int = SEED,
+                             year: int = 2023) -> DataFrame:
+    """``n`` training pixels of each label from under labelled polygons (polygon_id, label, geom).
+
+    A pixel counts once for a label, however many of its polygons hold it, and
+    only if the year's composite has all bands there.
+    """
+    spans = materialize(zn.spans_of_labels(polygons, base(spark, root)))
+    px = selected_pixels(spark, root, "optical_l2a", f"{year}-01-01", f"{year + 1}-01-01", 30.0)
+    composite = comp.median_composite(comp.stack_by_pixel(zn.clip(px, spans)), with_count=False).dropna(subset=list(BANDS))
+    found = zn.assign_zones(composite, spans).withColumn("label", F.col("zone_id").cast("int"))
+    return cl.balanced_sample(found, "label", ["px", "py"], n, seed).select("px", "py", "label", *BANDS)
