@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.names import name_key
 from ..grid import Grid, layer_grid
 from ..operators.pixels import clean_bands, pixels_of_scenes
 from ..operators.scenes import select_scenes
+from ..operators.sizing import broadcast_if_small, materialize
 from ..sources.tables import read_table
 
 
@@ -67,3 +69,10 @@ def selected_pixels(spark: SparkSession, root: str, collection: str | None = "op
         scenes = select_scenes(table(spark, root, "scene_catalog"), collection, s, e, max_cloud)
     px = pixels_of_scenes(table(spark, root, "band_pixels"), scenes)
     return clean_bands(px)
+
+
+def with_name_key(df: DataFrame, name: str, key: str) -> DataFrame:
+    """``df`` with the normalised key of column ``name``; each distinct name is normalised once."""
+    names = df.select(F.col(name).alias("_name")).where("_name IS NOT NULL").distinct()
+    keys = broadcast_if_small(materialize(names.select("_name", name_key("_name").alias(key))))
+    return df.join(keys, F.col(name) == F.col("_name"), "left").drop("_name")

@@ -193,7 +193,8 @@ def temperature_series(spark: SparkSession, root: str, lon: float = 34.05, lat:
     return c.select("ts", (F.col("value") * F.lit(factor)).alias("tmmx_c"))
 
 
-def _class_cells(spark, root):
+def class_cells(spark: SparkSession, root: str) -> tuple[DataFrame, Grid]:
+    """The land_class cells with a value, repeats once, and their grid."""
     g = grid_of(spark, root, "land_class")
     c = _cells(spark, root, "land_class").dropDuplicates(["px", "py"]).where(
         F.col("value").isNotNull() & ~F.isnan("value"))
@@ -203,7 +204,7 @@ def _class_cells(spark, root):
 def _region_class_cells(spark, root, iso3):
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
-    c, g = _class_cells(spark, root)
+    c, g = class_cells(spark, root)
     c = zn.clip(c, zn.region_spans(region_zones(zones, iso3), g))
     return c.select(F.col("value").cast("int").alias("class"),
                     grid_cell_area_m2(g).alias("a")), g
@@ -233,7 +234,7 @@ def class_area_report(spark: SparkSession, root: str, iso3: str | None = None,
 
 def zone_area_share_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Per zone, the area of each land-cover class and its share of the zone's classified area."""
-    c, g = _class_cells(spark, root)
+    c, g = class_cells(spark, root)
     j = zn.assign_zones(c, zn.zone_spans(table(spark, root, "admin_zones"), g))
     per = j.groupBy("zone_id", F.col("value").cast("int").alias("class")).agg(
         F.sum(grid_cell_area_m2(g)).alias("m2"))
@@ -244,7 +245,7 @@ def zone_area_share_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _class_predictions(spark, root):
-    c, g = _class_cells(spark, root)
+    c, g = class_cells(spark, root)
     pts = table(spark, root, "training_points").where(F.col("task") == "landcover")
     pts = pts.dropDuplicates(["point_id"]).where(F.col("label").isNotNull())
     pts = pts.select("point_id", F.col("label").alias("actual"),

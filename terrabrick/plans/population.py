@@ -135,3 +135,8 @@ def population_overviews(spark: SparkSession, root: str, year: int = 2020, level
     out = out or new_run_folder(spark, "population_overviews")
     build_overviews(_pixel_groups(spark, root, year, GROUPS), base(spark, root), out, GROUPS, levels)
     return read_levels(spark, out).select("level", F.col("px").alias("cx"), F.col("py").alias("cy"), "n", *GROUPS)
+
+
+def pixel_population(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """People of each pixel (px, py, people), the mean where tiles overlap."""
+    return _pixel_groups(spark, root, year, ("total",)).withColumnRenamed("total", "people")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import band_name_for, parse_band_date
@@ -41,8 +41,9 @@ def daily_long(brick: DataFrame) -> DataFrame:
     return long.withColumn("date", F.date_add("month_start", F.col("n") - 1))
 
 
-def _valid_rain(c="value"):
-    c = F.col(c)
+def valid_rain(c: Column | str = "value") -> Column:
+    """The amount unless it is NULL, NaN or negative."""
+    c = F.col(c) if isinstance(c, str) else c
     return F.when(~F.isnan(c) & (c >= 0), c)
 
 
@@ -54,7 +55,7 @@ def precipitation_window(spark: SparkSession, root: str, start="2024-01-01",
     brick = table(spark, root, "rain_brick").where(
         (F.col("month_start") >= F.lit(dt.date(s.year, s.month, 1))) & (F.col("month_start") <= F.lit(e)))
     long = daily_long(brick).where(F.col("date").between(F.lit(s), F.lit(e)))
-    long = long.withColumn("precipitation", _valid_rain())
+    long = long.withColumn("precipitation", valid_rain())
     has = long.groupBy("px", "py").agg(F.count("precipitation").alias("_n")).where(F.col("_n") > 0)
     long = long.join(has.select("px", "py"), ["px", "py"], "left_semi")
     return long.select(
@@ -122,13 +123,13 @@ def rain_at_stations(spark: SparkSession, root: str, start="2024-01-01",
                        "left_semi")
     long = daily_long(brick).where(F.col("date").between(F.lit(s), F.lit(e)))
     j = st.join(long, ["px", "py"])
-    return j.select("station_id", "date", _valid_rain().alias("precipitation"))
+    return j.select("station_id", "date", valid_rain().alias("precipitation"))
 
 
 def monthly_rain_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rain total averaged over each zone's coarse cells (centre rule)."""
     g = rain_grid(spark, root)
-    long = daily_long(table(spark, root, "rain_brick")).withColumn("v", _valid_rain())
+    long = daily_long(table(spark, root, "rain_brick")).withColumn("v", valid_rain())
     tot = long.groupBy("px", "py", "month_start").agg(
         F.sum("v").alias("total"), F.count("v").alias("_n")).where(F.col("_n") > 0)
     j = zn.assign_zones(tot, zn.zone_spans(table(spark, root, "admin_zones"), g))
@@ -159,7 +160,7 @@ def catchment_rain_series(spark: SparkSession, root: str, start=None, end=None)
         "stop", rain.col_of(elevation.centre_x("px")).alias("rain_px"),
         rain.row_of(elevation.centre_y("py")).alias("rain_py"), area.alias("m2")).groupBy(
         "stop", "rain_px", "rain_py").agg(F.sum("m2").alias("m2"), F.count(F.lit(1)).alias("n_cells"))
-    days = daily_long(table(spark, root, "rain_brick")).withColumn("rain", _valid_rain()).where("rain IS NOT NULL")
+    days = daily_long(table(spark, root, "rain_brick")).withColumn("rain", valid_rain()).where("rain IS NOT NULL")
     if start is not None:
         days = days.where(F.col("date") >= F.lit(dates(start, start)[0]))
     if end is not None:
@@ -193,7 +194,7 @@ def bivariate_climate_map(spark: SparkSession, root: str, year: int = 2024) -> D
     entry = grid_rows(table(spark, root, "layer_catalog"), "tmmx")[0]
     warmth, factor = grid_from_row(entry), float(entry["scale_factor"])
     brick = table(spark, root, "rain_brick").where(F.year("month_start") == year)
-    wet = daily_long(brick).groupBy("px", "py").agg(F.sum(_valid_rain()).alias("rain_mm")).where(
+    wet = daily_long(brick).groupBy("px", "py").agg(F.sum(valid_rain()).alias("rain_mm")).where(
         "rain_mm IS NOT NULL")
     months = table(spark, root, "layer_cells").where((F.col("layer_id") == "tmmx") & (F.year("ts") == year))
     warm = months.dropDuplicates(["ts", "px", "py"]).where("value IS NOT NULL AND NOT isnan(value)").groupBy(
