@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,19 @@ def pixels_of_scenes(px: DataFrame, scenes: DataFrame) -> DataFrame:
     return px.join(broadcast_if_small(scenes.select("scene_id").distinct()), "scene_id", "left_semi")
 
 
+def select_bands(px: DataFrame, pattern: str, keys: tuple[str, ...] = ("px", "py")) -> DataFrame:
+    """The columns ``keys`` and every other one whose whole name fits ``pattern``; case counts."""
+    bands = [c for c in px.columns if c not in keys and re.fullmatch(pattern, c)]
+    if not bands:
+        raise ValueError(f"no band fits {pattern!r}; there are {[c for c in px.columns if c not in keys]}")
+    return px.select(*[F.col(f"`{c}`") for c in (*keys, *bands)])
+
+
+def cast_bands(px: DataFrame, dtype: str = "float", keys: tuple[str, ...] = ("px", "py")) -> DataFrame:
+    """Every column but ``keys`` as another type."""
+    return px.select(*keys, *[F.col(f"`{c}`").cast(dtype).alias(c) for c in px.columns if c not in keys])
+
+
 def unique_scores(scores: DataFrame) -> DataFrame:
     return scores.dropDuplicates(list(PIXEL_KEY)).select(*PIXEL_KEY, "cs")
 

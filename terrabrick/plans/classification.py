@@ -59,6 +59,16 @@ def _composite(spark, root, year, points=None):
     return comp.median_composite(comp.stack_by_pixel(px), with_count=False)
 
 
+def _region_and_points(spark, root, iso3, task):
+    """Pixel spans of a country, and of it together with the pixels under a task's points."""
+    grid = base(spark, root)
+    region = materialize(zn.region_spans(region_zones(table(spark, root, "admin_zones"), iso3), grid))
+    points = cl.points_to_pixels(merge_training_sets(spark, root, task, out=False), grid, "x", "y")
+    single = points.select(F.lit(0).cast("bigint").alias("zone_id"), "py", F.col("px").alias("px_start"),
+                           F.col("px").alias("px_end")).distinct()
+    return region, region.unionByName(single)
+
+
 def sample_regions(spark: SparkSession, root: str, task: str = "landcover", year: int = 2023,
                    composite: DataFrame | None = None) -> DataFrame:
     """Composite band values under each labelled point; masked points drop."""
@@ -78,16 +88,19 @@ def land_cover_map(spark: SparkSession, root: str, year: int = 2023, iso3: str |
                    out: str | None = None) -> DataFrame:
     """Classify every region pixel of the clipped composite into land-cover classes.
 
-    The composite is computed once and persisted: it feeds both the samples
-    and the prediction.  The model and the classified raster are stored.
+    The composite is computed once, for the region and the labelled points only:
+    it feeds both the samples and the prediction.  The model and the classified
+    raster are stored.
     """
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     grid = base(spark, root)
-    c = _composite(spark, root, year).persist()
+    inside, wanted = _region_and_points(spark, root, iso3, "landcover")
+    px = selected_pixels(spark, root, "optical_l2a", f"{year}-01-01", f"{year + 1}-01-01", 30.0)
+    c = materialize(comp.median_composite(comp.stack_by_pixel(zn.clip(px, wanted)), with_count=False))
     samples = _split_samples(spark, root, c)
     model = cl.train_forest(samples.where("train"), BANDS, trees=TREES)
-    region = zn.clip(c, zn.region_spans(region_zones(zones, iso3), grid)).where(
+    region = zn.clip(c, inside).where(
         F.greatest(*[F.col(b).isNull() for b in BANDS]) == F.lit(False))
     pred = cl.classify(model, region.select("px", "py", *BANDS)).select("px", "py", "classification")
     if out is not False:
@@ -119,12 +132,12 @@ def assess_accuracy(spark: SparkSession, root: str, year: int = 2023) -> DataFra
     return a.unionByName(b).select("route", "actual", "predicted", "n")
 
 
-def _clear_composite(spark, root, start, end):
+def _clear_composite(spark, root, start, end, wanted):
     s, e = ts_bounds(start, end)
     from ..operators.scenes import select_scenes
 
     scenes = select_scenes(table(spark, root, "scene_catalog"), None, s, e, None)
-    px = selected_pixels(spark, root, scenes=scenes)
+    px = zn.clip(selected_pixels(spark, root, scenes=scenes), wanted)
     q = link_quality(px, table(spark, root, "cloud_scores"))
     return comp.median_composite(q.select("scene_id", "px", "py", *BANDS), with_count=False)
 
@@ -141,12 +154,13 @@ def urban_change(spark: SparkSession, root: str, period_a=("2020-01-01", "2020-0
     zones = table(spark, root, "admin_zones")
     iso3 = iso3 or first_iso3(zones)
     grid = base(spark, root)
-    stacked = comp.stack_bands(_clear_composite(spark, root, *period_a),
-                               _clear_composite(spark, root, *period_b)).persist()
+    inside, wanted = _region_and_points(spark, root, iso3, "urban_change")
+    stacked = materialize(comp.stack_bands(*[_clear_composite(spark, root, *period, wanted)
+                                             for period in (period_a, period_b)]))
     bands10 = list(BANDS) + [b + "_1" for b in BANDS]
     samples = _split_samples(spark, root, stacked, task="urban_change", bands=bands10)
     full = stacked.where(F.greatest(*[F.col(b).isNull() for b in bands10]) == F.lit(False))
-    region = zn.clip(full, zn.region_spans(region_zones(zones, iso3), grid))
+    region = zn.clip(full, inside)
     train = samples.where("train")
     if train.limit(1).count() == 0:
         pred = spark.createDataFrame([], "px bigint, py bigint, change int")

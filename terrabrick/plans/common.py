@@ -12,20 +12,22 @@ from ..grid import Grid, layer_grid
 from ..operators.pixels import clean_bands, pixels_of_scenes
 from ..operators.scenes import select_scenes
 from ..operators.sizing import broadcast_if_small, materialize
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-# Grids read from a workspace's catalogue, per session, workspace, layer and band.  The
-# catalogue is a small manifest, so one read per layer serves every job of a session.
+# Grids read from a workspace's catalogue, per session, workspace, layer and band, and the time
+# the catalogue changed.  It is a small manifest, so one read per layer serves every job of a session.
 _GRIDS: dict[tuple, Grid] = {}
 
 
 def grid_of(spark: SparkSession, root: str, layer_id: str, band: str | None = None) -> Grid:
-    key = (spark.sparkContext.applicationId, root, layer_id, band)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, "layer_catalog"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (spark.sparkContext.applicationId, root, layer_id, band, files.getFileStatus(path).getModificationTime())
     if key not in _GRIDS:
         _GRIDS[key] = layer_grid(table(spark, root, "layer_catalog"), layer_id, band)
     return _GRIDS[key]

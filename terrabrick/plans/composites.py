@@ -10,7 +10,7 @@ from ..functions.bands import BANDS, nbr, ndvi, threshold, valid_reflectance
 from ..functions.dates import event_windows
 from ..operators import composite as comp
 from ..operators import zones as zn
-from ..operators.pixels import clean_bands, link_quality, unique_pixels
+from ..operators.pixels import cast_bands, clean_bands, link_quality, select_bands, unique_pixels
 from ..operators.resample import coarsen_mean as coarsen
 from ..operators.scenes import footprint_contains, select_scenes, unique_scenes
 from ..operators.zonal import zonal_stats
@@ -51,17 +51,19 @@ def _clipped(spark, root, year, iso3, max_cloud, collection="optical_l2a"):
 
 def clipped_composite(spark: SparkSession, root: str, year: int = 2023, iso3: str | None = None,
                       max_cloud: float = 30.0, out: str | None = None,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", pattern: str = "B.*", dtype: str = "double") -> DataFrame:
     """Low-cloud yearly median of the spectral bands, clipped to a country's zones.
 
-    The composite is also written as a stored raster (``fmt`` parquet or geotiff).
+    ``pattern`` picks the bands whose whole name fits it, ``dtype`` their type:
+    ``float`` takes half the room.  The composite is also written as a stored
+    raster (``fmt`` parquet or geotiff).
     """
     check_raster_format(fmt)
     c, grid = _clipped(spark, root, year, iso3, max_cloud)
-    c = c.select("px", "py", *BANDS)
+    c = cast_bands(select_bands(c, pattern), dtype)
     if out is not False:
         c = materialize(c)
-        store_raster(c, grid, out or new_run_folder(spark, "clipped_composite"), list(BANDS), fmt)
+        store_raster(c, grid, out or new_run_folder(spark, "clipped_composite"), c.columns[2:], fmt)
     return c
 
 
@@ -158,9 +160,10 @@ def clip_to_region(spark: SparkSession, root: str, iso3: str | None = None,
 
 
 def _widest_scene(spark, root) -> int:
-    """The scene with the most pixel rows (a small aggregate read on the driver)."""
-    px = table(spark, root, "band_pixels")
-    return px.groupBy("scene_id").count().orderBy(F.desc("count"), "scene_id").first()[0]
+    """The scene with the largest footprint in the catalogue, the lowest id of several."""
+    box = F.col("footprint")
+    area = (box["xmax"] - box["xmin"]) * (box["ymax"] - box["ymin"])
+    return table(spark, root, "scene_catalog").orderBy(F.desc_nulls_last(area), "scene_id").first()["scene_id"]
 
 
 def export_clipped_raster(spark: SparkSession, root: str, scene_id: int | None = None,

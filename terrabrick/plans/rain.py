@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +56,12 @@ def precipitation_window(spark: SparkSession, root: str, start="2024-01-01",
     g = rain_grid(spark, root)
     brick = table(spark, root, "rain_brick").where(
         (F.col("month_start") >= F.lit(dt.date(s.year, s.month, 1))) & (F.col("month_start") <= F.lit(e)))
-    long = daily_long(brick).where(F.col("date").between(F.lit(s), F.lit(e)))
-    long = long.withColumn("precipitation", valid_rain())
-    has = long.groupBy("px", "py").agg(F.count("precipitation").alias("_n")).where(F.col("_n") > 0)
-    long = long.join(has.select("px", "py"), ["px", "py"], "left_semi")
-    return long.select(
+    # Whether a cell has any value is settled on whole months, before they become days.
+    wet = [valid_rain(f"band_{i}").isNotNull() & (F.date_add("month_start", i - 1) <= F.last_day("month_start"))
+           & F.date_add("month_start", i - 1).between(F.lit(s), F.lit(e)) for i in range(1, 32)]
+    has = brick.where(reduce(or_, wet)).select("px", "py").distinct()
+    long = daily_long(brick.join(has, ["px", "py"], "left_semi")).where(F.col("date").between(F.lit(s), F.lit(e)))
+    return long.withColumn("precipitation", valid_rain()).select(
         g.centre_x("px").alias("x"), g.centre_y("py").alias("y"), "date", "precipitation",
         F.year("date").alias("year"), F.month("date").alias("month"),
         F.dayofmonth("date").alias("day"))
@@ -129,9 +132,10 @@ def rain_at_stations(spark: SparkSession, root: str, start="2024-01-01",
 def monthly_rain_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rain total averaged over each zone's coarse cells (centre rule)."""
     g = rain_grid(spark, root)
-    long = daily_long(table(spark, root, "rain_brick")).withColumn("v", valid_rain())
-    tot = long.groupBy("px", "py", "month_start").agg(
-        F.sum("v").alias("total"), F.count("v").alias("_n")).where(F.col("_n") > 0)
+    days = F.array(*[valid_rain(f"band_{i}").cast("double") for i in range(1, 32)])
+    brick = table(spark, root, "rain_brick").select("px", "py", "month_start", F.array_compact(
+        F.slice(days, 1, F.dayofmonth(F.last_day("month_start")))).alias("days")).where("size(days) > 0")
+    tot = brick.select("px", "py", "month_start", F.aggregate("days", F.lit(0.0), lambda a, v: a + v).alias("total"))
     j = zn.assign_zones(tot, zn.zone_spans(table(spark, root, "admin_zones"), g))
     return j.groupBy("zone_id", "month_start").agg(
         F.avg("total").alias("mean_mm"), F.count(F.lit(1)).alias("n_cells"))

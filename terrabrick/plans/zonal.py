@@ -126,16 +126,18 @@ def catalog_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     rows = (cat.dropDuplicates(["layer_id", "band", "year", "resample_method"])
             .orderBy("layer_id", F.col("band").asc_nulls_first(), F.col("year").asc_nulls_first(),
                      F.col("resample_method").asc_nulls_first()).collect())
-    rejects, found, sources = [], {}, []
+    rejects, found, sources, named = [], {}, [], {}
     for r in rows:
         name = r["layer_id"] if r["band"] is None else f"{r['layer_id']}_{r['band']}"
-        if r["layer_id"] not in with_cells or name in found:
+        entry = (r["layer_id"], r["band"])
+        if r["layer_id"] not in with_cells or named.get(name) == entry:
             continue
-        reason = rejection(r)
+        other = named.get(name)
+        reason = f"layer {other[0]!r} with band {other[1]!r} has the same name" if other else rejection(r)
         if reason:
             rejects.append((name, r["layer_id"], r["band"], r["year"], r["resample_method"], reason))
             continue
-        found[name] = (_method(r), grid_from_row(r))
+        found[name], named[name] = (_method(r), grid_from_row(r)), entry
         sources.append((r["layer_id"], name, r["year"]))
     entries = spark.createDataFrame(sources, "layer_id string, layer string, year int")
     # Copies of a cell and its months meet in the same task, so one shuffle serves both steps.
