@@ -12,7 +12,7 @@ from ..operators import composite as comp
 from ..operators import zones as zn
 from ..operators.pixels import cast_bands, clean_bands, link_quality, select_bands, unique_pixels
 from ..operators.resample import coarsen_mean as coarsen
-from ..operators.scenes import footprint_contains, select_scenes, unique_scenes
+from ..operators.scenes import footprint_contains, unique_scenes
 from ..operators.zonal import zonal_stats
 from ..sources.files import check_raster_format, store_raster
 from ..sources.overviews import build_overviews, read_at_scale
