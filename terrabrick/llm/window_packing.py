@@ -16,30 +16,44 @@ number of windows beside the longest single text.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 import struct
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from . import text as tx
-
 WINDOW = 2048
 # Unfinished windows that a task keeps, at most; each holds up to 4 bytes for a token.
 MOST_OPEN = 4096
 # Bytes of finished pieces that a task sends on at a time.
 BATCH_BYTES = 8 << 20
+# Bytes of texts that are encoded at a time, about; the more there are, the more words repeat.
+TEXT_BYTES = 4 << 20
 # A word table this large, in characters and bytes of ids, is emptied; longer words are not kept.
 TABLE_BYTES = 96 << 20
 LONGEST_WORD = 64
 # Stands between words that are encoded together; it makes one token that no other text makes.
 BETWEEN = "\x01"
 
+# Settings of word-level BPE: lower case, parts of words, and the end of each part's last piece.
+LOWERED = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+SPLIT = [{"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+          "behavior": "Removed", "invert": True},
+         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+PART_END = "</w>"
+# Printable ASCII without the apostrophe, which may belong to the letters after it, and those Latin, Greek and
+# Cyrillic letters whose lower case does not depend on their neighbours.
+PLAIN = "!-&(-~À-ÖØ-öø-įı-žΆΈ-ΊΌΎ-ΡΤ-ώЀ-џ"
+
 # A piece of a document: its id, all tokens of the document, the first one here, and the ids as bytes.
 Piece = tuple[object, int, int, bytes]
 
@@ -48,19 +62,43 @@ class WordIds:
     """Ids of texts, 4 bytes each, from a table of distinct words.
 
     The tokenizer must treat white space as a border, as word-level BPE
-    does; each word is then encoded once and joined from the table.
+    does; each word is then encoded once and joined from the table.  Many
+    words differ only by capitals and punctuation.  If the tokenizer has the
+    usual settings, the table has the parts of plain words in their place.
     """
 
     def __init__(self, tokenizer: bytes):
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.table: dict[str, bytes] = {"": b""}
         self.size = 0
+        settings = json.loads(tokenizer)
+        self.has_parts = (((settings["normalizer"] or {}).get("normalizers"),
+                           (settings["pre_tokenizer"] or {}).get("pretokenizers"),
+                           settings["model"].get("end_of_word_suffix")) == (LOWERED, SPLIT, PART_END))
+        # Tokens that are looked for before a text is split.
+        self.added = "|".join(re.escape(t["content"]) for t in settings["added_tokens"])
+        # For parts, which are in lower case and split already.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        pieces = self.model.get_vocab()
+        self.ends_part = np.zeros(max(pieces.values()) + 1, bool)
+        self.ends_part[[i for piece, i in pieces.items() if piece.endswith(PART_END)]] = True
+
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """Which words have the ids of their parts in lower case."""
+        if not self.has_parts:
+            return pa.repeat(False, len(words))
+        plain = pc.match_substring_regex(words, f"^[{PLAIN}]*$")
+        if self.added:
+            plain = pc.and_not(plain, pc.match_substring_regex(words, self.added, ignore_case=True))
+        return plain
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, encoded as one text with a control character between them."""
@@ -72,20 +110,52 @@ class WordIds:
         data, cuts = ids.tobytes(), [0, *(4 * ends + 4).tolist(), 4 * len(ids) + 4]
         return [data[a:b - 4] for a, b in zip(cuts, cuts[1:])]
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of distinct parts of plain words, encoded as one text and cut where parts end."""
+        ids = np.array(self.model.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        data, ends = ids.tobytes(), 4 * np.flatnonzero(self.ends_part[ids]) + 4
+        return [data[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         if self.size > TABLE_BYTES:
             self.table, self.size = {"": b""}, 0
-        new = list(set().union(*split).difference(self.table))
-        found = dict(zip(new, self._encode(new))) if new else {}
-        self.table |= found
-        ids = [b"".join(map(self.table.__getitem__, words)) for words in split]
-        for w in [w for w in new if len(w) > LONGEST_WORD]:
-            del self.table[w], found[w]
-        self.size += sum(4 * len(w) + len(x) + 150 for w, x in found.items())
+        words, words_of_texts = distinct(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "))
+        # Spaces around the digits and signs of plain words; other words stay whole.
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), r"([0-9]|[^\p{L}0-9]+)", r" \1 ")
+        parts, parts_of_words = distinct(pc.if_else(self._plain(words), spaced, words))
+        names = parts.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in names if p not in self.table]
+        found: dict[str, bytes] = {}
+        if new:
+            plain = self._plain(pa.array(new, pa.large_string())).to_numpy(zero_copy_only=False).tolist()
+            for wanted, encode in ((True, self._encode_parts), (False, self._encode)):
+                if some := [p for p, x in zip(new, plain) if x == wanted]:
+                    found |= zip(some, encode(some), strict=True)
+            self.table |= found
+        ids = joined(joined([self.table[p] for p in names], *parts_of_words), *words_of_texts)
+        for p in [p for p in new if len(p) > LONGEST_WORD]:
+            del self.table[p], found[p]
+        self.size += sum(4 * len(p) + len(x) + 150 for p, x in found.items())
         return ids
 
 
+def distinct(texts: pa.Array) -> tuple[pa.Array, tuple[np.ndarray, np.ndarray]]:
+    """The distinct words between spaces; each word's place among them, and where each text's words begin and end."""
+    words = pc.split_pattern(texts, " ")
+    coded = words.flatten().dictionary_encode()
+    return coded.dictionary, (coded.indices.to_numpy(), words.offsets.to_numpy())
+
+
+def joined(ids: list[bytes], places: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    """The ids at the places between each two borders, one after another."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    length = sizes[places]
+    ends = np.concatenate([[0], np.cumsum(length)])
+    first = (np.cumsum(sizes) - sizes)[places]
+    found = np.frombuffer(b"".join(ids), "<u4")[np.repeat(first - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+    return [found[a:b] for a, b in pairwise((4 * ends[borders]).tolist())]
+
+
 _TABLES: dict[str, WordIds] = {}
 
 
@@ -221,8 +291,9 @@ def pack_windows(documents: DataFrame, tokenizer: bytes, end_id: int = 1, window
 
         packer = WindowPacker(window, most_open, done)
         for batch in batches:
-            for at in range(0, batch.num_rows, tx.ROWS_AT_ONCE):
-                part = batch.slice(at, tx.ROWS_AT_ONCE)
+            at_once = 1 + TEXT_BYTES * batch.num_rows // (1 + batch.column(1).nbytes)
+            for at in range(0, batch.num_rows, at_once):
+                part = batch.slice(at, at_once)
                 texts = [(t or b"").decode(errors="replace") for t in part.column(1).to_pylist()]
                 for doc, ids in zip(part.column(0).to_pylist(), table.encode(texts), strict=True):
                     packer.add(doc, ids + end)

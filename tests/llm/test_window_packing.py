@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from terrabrick.llm.window_packing import WindowPacker, WordIds, best_level, pack_windows
+from terrabrick.llm.window_packing import PLAIN, WindowPacker, WordIds, best_level, pack_windows
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizers")
@@ -99,3 +100,29 @@ def test_reads_invalid_utf8_and_empties_its_table(spark, monkeypatch):
     for i in range(20):
         table.encode([" ".join(f"w{i}x{k}" for k in range(50))])
         assert len(table.table) < 60
+
+
+@needs_tokenizer
+def test_words_that_differ_by_capitals_and_signs_are_encoded_once():
+    table = WordIds(open(TOKENIZER, "rb").read())
+    text = "The (the) THE, the. Été, été 12 21"
+    assert np.frombuffer(table.encode([text])[0], "<u4").tolist() == table.tokenizer.encode(text).ids
+    assert set(table.table) == {"", "the", "été", "(", ")", ",", ".", "1", "2"}
+
+
+@needs_tokenizer
+def test_ids_are_those_of_whole_texts():
+    table = WordIds(open(TOKENIZER, "rb").read())
+    plain = [c for c in map(chr, range(0x3000)) if re.fullmatch(f"[{PLAIN}]", c)]
+    r = random.Random(5)
+    signs = ["'", "'s", "'RE", "’", "“", "…", "\u0301", "\u0338", "İ", "Σ", "ª", "²", "٣", "\t", "\x01", "\xa0", "語", "  ", "\n",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    texts = ["", *[f"a{c}a {c} {c}{c}1{c}" for c in plain]]
+    texts += ["".join(r.choice((r.choice(plain), r.choice(signs), r.choice("ab ,.1"))) for _ in range(60)) for _ in range(3000)]
+    expected = [e.ids for e in table.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in table.encode(texts)] == expected
+    # The same without the table of parts.
+    table = WordIds(open(TOKENIZER, "rb").read())
+    table.has_parts = False
+    assert [np.frombuffer(x, "<u4").tolist() for x in table.encode(texts)] == expected
+    assert table.encode(["", ""]) == [b"", b""]
